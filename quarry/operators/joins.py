@@ -136,6 +136,6 @@ def join_salted(
     if how not in ("inner", "left"):
         raise ValueError("a salted join keeps the salted side whole: use 'inner' or 'left'")
     salted = salt_column(big, salts)
-    copies = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).cast("long"))
+    copies = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")))
     joined = salted.join(copies.hint("merge"), [key, "_salt"], how)
     return joined.drop("_salt")
