@@ -81,6 +81,15 @@ SELECT orderId, customerId, amount FROM ({PARSED_FEED_SQL})
 """
 
 
+def totals_per_customer(
+    records: DataFrame, key: str = "customerId", amount: str = "amount", out: str = "totalAmount"
+) -> DataFrame:
+    """Exact amount total per customer key, sorted ascending by key (code point order for
+    text keys, numeric order for number keys)."""
+    totals = records.groupBy(key).agg(exact_sum(amount).alias(out))
+    return sort_ascending(totals, [key])
+
+
 def customer_totals_from_feed(
     spark: SparkSession, data_dir: str, reject_dir: str | None = None
 ) -> DataFrame:
@@ -91,8 +100,7 @@ def customer_totals_from_feed(
     """
     records, rejects = parse_delimited(_feed(spark, data_dir), ORDER_HEADER, "line", FEED_KEYS, mode="permissive")
     write_parquet(rejects, reject_dir or scratch_dir(spark, "feed-rejects"), mode="overwrite")
-    totals = records.groupBy("customerId").agg(exact_sum("amount").alias("totalAmount"))
-    return sort_ascending(totals, ["customerId"])
+    return totals_per_customer(records)
 
 
 CUSTOMER_TOTALS_FROM_FEED_SQL = f"""

@@ -328,28 +328,41 @@ FROM purchases GROUP BY customer_id
 # -- reports ---------------------------------------------------------------------------------
 
 
-def country_revenue(
-    spark: SparkSession, data_dir: str, threshold: float = 50.0, tax: float = 1.1
+def revenue_by_group(
+    facts: DataFrame,
+    dims: DataFrame,
+    key: str = "customer_id",
+    group: str = "country",
+    amount: str = "amount",
+    threshold: float = 50.0,
+    tax: float = 1.1,
+    out: str = "total_amount",
 ) -> DataFrame:
-    """Taxed revenue per shopper country from purchases above ``threshold``, largest first.
+    """Taxed revenue per dimension group from fact rows above ``threshold``, largest first.
 
-    The filter applies before tax and reaches the Parquet scan. Purchases are summed per
-    customer before the join, so the join meets one row per customer and a customer holding a
-    large share of purchases costs no more than any other; the per-country sum then adds the
-    exact per-customer sums. Countries are compared as stored: case and spaces matter.
+    The filter is strict, applies before tax and reaches the Parquet scan. Facts are summed
+    per join key before the join, so the join meets one row per key and a key holding a large
+    share of the facts costs no more than any other; the per-group sum then adds the exact
+    per-key sums. Groups are compared as stored; ties order by group, null last.
     """
-    purchases = read_dataset(spark, data_dir, "purchases")
-    shoppers = read_dataset(spark, data_dir, "shoppers").select("customer_id", "country")
-    kept = rel.filter_compare(purchases, "amount", threshold, ">").filter(
-        F.col("customer_id").isNotNull()
-    )
-    per_customer = kept.groupBy("customer_id").agg(*exact_sum_partials("amount", factor=tax))
-    per_country = (
-        per_customer.join(shoppers, "customer_id")
-        .groupBy("country")
-        .agg(exact_sum_merge().alias("total_amount"))
+    kept = rel.filter_compare(facts, amount, threshold, ">").filter(F.col(key).isNotNull())
+    per_key = kept.groupBy(key).agg(*exact_sum_partials(amount, factor=tax))
+    per_group = (
+        per_key.join(dims.select(key, group), key)
+        .groupBy(group)
+        .agg(exact_sum_merge().alias(out))
     )
-    return per_country.orderBy(F.col("total_amount").desc(), F.col("country").asc_nulls_last())
+    return per_group.orderBy(F.col(out).desc(), F.col(group).asc_nulls_last())
+
+
+def country_revenue(
+    spark: SparkSession, data_dir: str, threshold: float = 50.0, tax: float = 1.1
+) -> DataFrame:
+    """Revenue per shopper country: purchases above ``threshold``, taxed, joined to their
+    shopper, summed per country as stored, largest first."""
+    purchases = read_dataset(spark, data_dir, "purchases")
+    shoppers = read_dataset(spark, data_dir, "shoppers")
+    return revenue_by_group(purchases, shoppers, "customer_id", "country", "amount", threshold, tax)
 
 
 COUNTRY_REVENUE_SQL = f"""
