@@ -32,15 +32,17 @@ def is_java_double(text: Column | str) -> Column:
 
 
 def parse_java_double(text: Column | str) -> Column:
-    """The double value of text in Java syntax, null when it does not parse.
+    """The double value of trimmed text in Java syntax, null when it does not parse.
 
-    Spark's string-to-double cast is Java's parser, so after the syntax check the value is
-    exactly what ``Double.parseDouble`` returns; the optional suffix is removed first.
+    Spark's string-to-double cast first runs Java's own parser (sign, exponent, hex and
+    ``f``/``d`` suffixes included) and only when that fails accepts spellings of its own such
+    as ``inf`` or ``nan``. Those can only produce NaN or an infinity, so the full syntax check
+    runs just for such results; every other value is exactly ``Double.parseDouble``'s.
     """
     text = _col(text)
-    bare = F.regexp_replace(text, r"[fFdD]$", "")
-    bare = F.when(text.rlike(r"^[+-]?(NaN|Infinity)$"), text).otherwise(bare)
-    return F.when(is_java_double(text), bare.try_cast("double"))
+    value = text.try_cast("double")
+    special = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
+    return F.when(special, F.when(is_java_double(text), value)).otherwise(value)
 
 
 def as_money(amount: Column | str) -> Column:

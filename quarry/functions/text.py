@@ -12,7 +12,7 @@ ASCII_WHITESPACE_RUN = r"[ \t\n\x0B\f\r]+"
 # Characters a normalized word keeps.
 NOT_WORD_CHAR = r"[^a-z0-9]"
 # Characters up to U+0020: the set Java's String.trim removes.
-CONTROL_OR_SPACE = r"[\x00-\x20]"
+CONTROL_AND_SPACE_CHARS = "".join(chr(code) for code in range(0x21))
 
 
 def _col(c: Column | str) -> Column:
@@ -62,6 +62,7 @@ def has_visible_char(line: Column | str) -> Column:
 def trim_control(text: Column | str) -> Column:
     """Strip every character up to U+0020 from both ends, as Java's ``trim`` does.
 
-    Spark's own ``trim`` removes only spaces, so tabs and carriage returns need this form.
+    Spark's one-argument ``trim`` removes only spaces; this form names the whole set of
+    characters to strip, which stays a plain character scan rather than a regex.
     """
-    return F.regexp_replace(_col(text), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.trim(_col(text), F.lit(CONTROL_AND_SPACE_CHARS))

@@ -124,18 +124,39 @@ def join_salted(
     key: str,
     salts: int = 16,
     how: str = "inner",
+    hot_keys: DataFrame | None = None,
 ) -> DataFrame:
-    """Equi-join that spreads every key of ``big`` over ``salts`` shuffle partitions.
+    """Equi-join that spreads keys of ``big`` over ``salts`` shuffle partitions.
 
     Rows of ``big`` get a deterministic salt; each row of ``small`` is copied once per salt
     value, and the join runs on ``(key, salt)``. A key holding a third of ``big`` then lands in
-    ``salts`` partitions instead of one. The cost is ``small`` growing ``salts`` times, so salt
-    the side with the hot keys and keep the copied side the smaller. Valid for inner joins and
-    for left joins that keep ``big``. The rows equal the plain join's.
+    ``salts`` partitions instead of one. Valid for inner joins and for left joins that keep
+    ``big``; the rows equal the plain join's.
+
+    By default every key is salted, which grows ``small`` ``salts`` times. Given ``hot_keys``
+    (a one-column table of the keys worth spreading, such as the top of ``key_skew_profile``),
+    only those keys are salted and copied; all other rows keep salt 0 and their ``small`` rows
+    are not copied. ``hot_keys`` is broadcast, so it must stay small.
     """
     if how not in ("inner", "left"):
         raise ValueError("a salted join keeps the salted side whole: use 'inner' or 'left'")
     salted = salt_column(big, salts)
-    copies = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")))
+    spread = F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")
+    if hot_keys is None:
+        copies = small.withColumn("_salt", F.explode(spread))
+    else:
+        hot = F.broadcast(hot_keys.select(F.col(hot_keys.columns[0]).alias(key)).distinct()
+                          .withColumn("_hot", F.lit(True)))
+        salted = (
+            salted.join(hot, key, "left")
+            .withColumn("_salt", F.when(F.col("_hot"), F.col("_salt")).otherwise(F.lit(0).cast("bigint")))
+            .drop("_hot")
+        )
+        single = F.array(F.lit(0).cast("bigint"))
+        copies = (
+            small.join(hot, key, "left")
+            .withColumn("_salt", F.explode(F.when(F.col("_hot"), spread).otherwise(single)))
+            .drop("_hot")
+        )
     joined = salted.join(copies.hint("merge"), [key, "_salt"], how)
     return joined.drop("_salt")

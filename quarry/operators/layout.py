@@ -19,13 +19,25 @@ def _with_partition_id(df: DataFrame, name: str = "partition_id") -> DataFrame:
     return df.withColumn(name, F.spark_partition_id())
 
 
-def partition_profile(df: DataFrame) -> DataFrame:
-    """Rows in each non-empty partition of ``df`` as it is laid out now."""
-    return (
+def partition_profile(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Rows in each partition of ``df`` as it is laid out now.
+
+    Without ``partitions`` only non-empty partitions appear. With the known partition count,
+    every id from 0 to ``partitions - 1`` appears, empty ones with 0 rows: the counts are
+    joined onto a ``range`` of that many ids, which is tiny and broadcast.
+    """
+    counts = (
         _with_partition_id(df.select(F.lit(1).alias("_one")))
         .groupBy("partition_id")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+    if partitions is None:
+        return counts
+    ids = df.sparkSession.range(partitions).select(F.col("id").cast("int").alias("partition_id"))
+    return (
+        ids.join(F.broadcast(counts), "partition_id", "left")
+        .select("partition_id", F.coalesce(F.col("rows"), F.lit(0).cast("bigint")).alias("rows"))
+    )
 
 
 def repartition_even(df: DataFrame, n: int) -> DataFrame:
@@ -118,3 +130,18 @@ def materialize_once(
     finally:
         stored.unpersist()
     return [spark.read.parquet(p) for p in outputs]
+
+
+def spread_if_narrow(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Deal rows round-robin over ``min_partitions`` when the input has fewer partitions.
+
+    Per-row CPU work such as tokenizing or parsing runs one task per partition, so a table
+    stored as a few large row groups would keep most cores idle. A large input already has
+    more partitions than that and is returned unchanged, with no shuffle. The default width is
+    the session's shuffle partition count.
+    """
+    if min_partitions is None:
+        min_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    if df.rdd.getNumPartitions() < min_partitions:
+        return df.repartition(min_partitions)
+    return df

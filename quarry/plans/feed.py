@@ -1,11 +1,16 @@
 """Jobs over partner CSV export lines: header removal, parsing with rejects, customer totals
-and the whole ingest into a Parquet folder."""
+and the whole ingest into a Parquet folder.
+
+Parsing is per-line CPU work, so an export stored as a few large row groups is spread over
+the shuffle width first; a large export already has enough partitions and is not shuffled.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.functions.numeric import exact_sum
+from quarry.operators.layout import spread_if_narrow
 from quarry.operators.relational import sort_ascending
 from quarry.operators.text import drop_header
 from quarry.session import scratch_dir
@@ -16,7 +21,7 @@ FEED_KEYS = ("file_name", "line_no")
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "feed_lines")
+    return spread_if_narrow(read_dataset(spark, data_dir, "feed_lines"))
 
 
 def feed_without_header(spark: SparkSession, data_dir: str, header: str = ORDER_HEADER) -> DataFrame:

@@ -19,9 +19,10 @@ from quarry.sources.files import read_dataset
 
 
 def purchases_spread_evenly(spark: SparkSession, data_dir: str, n: int = 16) -> DataFrame:
-    """Rows per partition after dealing all purchases round-robin into ``n`` partitions."""
+    """Rows per partition after dealing all purchases round-robin into ``n`` partitions; every
+    partition id appears, an empty one with 0 rows."""
     purchases = read_dataset(spark, data_dir, "purchases")
-    return lay.partition_profile(lay.repartition_even(purchases, n))
+    return lay.partition_profile(lay.repartition_even(purchases, n), n)
 
 
 def customer_partition_report(spark: SparkSession, data_dir: str, n: int = 16) -> DataFrame:
@@ -40,10 +41,10 @@ FROM purchases GROUP BY customer_id
 
 def word_partitions_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalized words dealt into 4 partitions, then merged into 2 with no shuffle; rows per
-    final partition."""
+    final partition, both ids always present."""
     words = normalized_tokens(spark, data_dir).select("word")
     merged = lay.coalesce_partitions(lay.repartition_even(words, 4), 2)
-    return lay.partition_profile(merged)
+    return lay.partition_profile(merged, 2)
 
 
 def amount_ranges(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:

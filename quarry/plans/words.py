@@ -10,17 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import text as txt
+from quarry.operators.layout import spread_if_narrow
 from quarry.sources.files import read_dataset
 
 WORD_KEYS = ["file_name", "line_no"]
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = read_dataset(spark, data_dir, "word_lines")
-    width = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    if lines.rdd.getNumPartitions() < width:
-        lines = lines.repartition(width)
-    return lines
+    return spread_if_narrow(read_dataset(spark, data_dir, "word_lines"))
 
 
 def visible_lines(spark: SparkSession, data_dir: str) -> DataFrame:

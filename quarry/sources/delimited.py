@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.numeric import parse_java_double
@@ -21,15 +21,20 @@ RECORD_FIELDS = ("orderId", "customerId", "amount")
 ORDER_HEADER = "orderId,customerId,amount"
 
 
-def _parse(lines: DataFrame, column: str, names: Sequence[str], amount_field: str) -> DataFrame:
-    parts = F.split(F.col(column), ",", -1)
-    fields = {name: trim_control(F.get(parts, i)) for i, name in enumerate(names)}
-    amount = parse_java_double(fields[amount_field])
-    valid = (F.size(parts) >= len(names)) & amount.isNotNull()
-    record = F.struct(
-        *[fields[n].alias(n) for n in names if n != amount_field], amount.alias(amount_field)
+def _parse(lines: DataFrame, column: str, keys: Sequence[str], names: Sequence[str], amount_field: str) -> DataFrame:
+    # Each step is its own projection, so the split, the trims and the number check run once
+    # per line; Spark does not merge projections when that would repeat such expressions.
+    split = lines.select(*keys, column, F.split(F.col(column), ",", -1).alias("_parts"))
+    fields = split.select(
+        *keys,
+        column,
+        F.size("_parts").alias("_n"),
+        *[trim_control(F.get(F.col("_parts"), i)).alias(n) for i, n in enumerate(names)],
+    )
+    typed = fields.withColumn(amount_field, parse_java_double(amount_field))
+    return typed.withColumn(
+        "_valid", (F.col("_n") >= len(names)) & F.col(amount_field).isNotNull()
     )
-    return lines.withColumn("_valid", valid).withColumn("record", record)
 
 
 def parse_delimited(
@@ -55,7 +60,7 @@ def parse_delimited(
     if header is not None:
         kept = drop_header(kept, header, column)
     kept = kept.filter(has_visible_char(column))
-    parsed = _parse(kept, column, names, amount_field)
+    parsed = _parse(kept, column, list(keys), names, amount_field)
     ordered = [n for n in names if n != amount_field] + [amount_field]
     rejects = parsed.filter(~F.col("_valid")).select(*keys, column)
     if mode == "permissive":
@@ -63,7 +68,7 @@ def parse_delimited(
     else:
         failure = F.raise_error(F.concat(F.lit("malformed line: "), F.col(column)))
         good = parsed.filter(F.when(F.col("_valid"), F.lit(True)).otherwise(failure.cast("boolean")))
-    records = good.select(*keys, *[F.col(f"record.{n}").alias(n) for n in ordered])
+    records = good.select(*keys, *ordered)
     return records, rejects
 
 
@@ -76,8 +81,3 @@ def records_to_table(records: DataFrame, order: Sequence[str], struct: str | Non
     if struct is not None:
         return records.select(*[F.col(f"{struct}.{n}").alias(n) for n in order])
     return records.select(*order)
-
-
-def record_column(names: Sequence[str]) -> Column:
-    """A struct column of the named columns, one record per row."""
-    return F.struct(*[F.col(n) for n in names])

@@ -49,6 +49,18 @@ def test_salted_join_equals_plain_join(skewed, salts):
     assert bag(jn.join_salted(facts, dims, "k", salts, how="left").select(left.columns)) == bag(left)
 
 
+@pytest.mark.parametrize("salts", [1, 5])
+def test_hot_key_salting_equals_plain_join(spark, skewed, salts):
+    facts, dims = skewed
+    hot = spark.createDataFrame([(7,), (3,)], "k long")
+    plain = jn.join_with_strategy(facts, dims, "k")
+    got = jn.join_salted(facts, dims, "k", salts, hot_keys=hot).select(plain.columns)
+    assert bag(got) == bag(plain)
+    left = facts.join(dims, "k", "left")
+    got_left = jn.join_salted(facts, dims, "k", salts, how="left", hot_keys=hot).select(left.columns)
+    assert bag(got_left) == bag(left)
+
+
 def test_salt_is_deterministic(skewed):
     facts, _ = skewed
     first = bag(jn.salt_column(facts, 8))
@@ -90,8 +102,17 @@ def test_each_key_in_one_partition(purchases):
     assert report.agg(F.sum("rows")).first()[0] == purchases.count()
 
 
+def test_reports_list_empty_partitions(spark):
+    two = spark.createDataFrame([("a",), ("b",)], "w string")
+    for _ in range(5):
+        merged = lay.coalesce_partitions(lay.repartition_even(two, 4), 2)
+        report = sorted(tuple(r) for r in lay.partition_profile(merged, 2).collect())
+        assert [pid for pid, _ in report] == [0, 1]
+        assert sum(n for _, n in report) == 2
+
+
 def test_even_spread_is_balanced(purchases):
-    report = lay.partition_profile(lay.repartition_even(purchases, 16)).collect()
+    report = lay.partition_profile(lay.repartition_even(purchases, 16), 16).collect()
     sizes = [r.rows for r in report]
     assert len(sizes) == 16 and sum(sizes) == purchases.count()
     assert max(sizes) <= 1.1 * (sum(sizes) / 16)
