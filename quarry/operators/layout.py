@@ -138,10 +138,10 @@ def spread_if_narrow(df: DataFrame, min_partitions: int | None = None) -> DataFr
     Per-row CPU work such as tokenizing or parsing runs one task per partition, so a table
     stored as a few large row groups would keep most cores idle. A large input already has
     more partitions than that and is returned unchanged, with no shuffle. The default width is
-    the session's shuffle partition count.
+    the number of cores the application has (``defaultParallelism``).
     """
     if min_partitions is None:
-        min_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        min_partitions = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < min_partitions:
         return df.repartition(min_partitions)
     return df

@@ -2,7 +2,7 @@
 and the whole ingest into a Parquet folder.
 
 Parsing is per-line CPU work, so an export stored as a few large row groups is spread over
-the shuffle width first; a large export already has enough partitions and is not shuffled.
+all cores first; a large export already has enough partitions and is not shuffled.
 """
 
 from __future__ import annotations

@@ -1,8 +1,8 @@
 """Jobs over raw text lines: blank-line filter, tokenizers and word counts.
 
 Text tables can arrive as a few very large files that Spark reads as few partitions; the
-tokenizing jobs spread lines over the session's shuffle width first when that is wider, so
-the per-token work and the partial counts run on every core.
+tokenizing jobs spread lines over the application's cores first when there are more cores
+than partitions, so the per-token work and the partial counts run on every core.
 """
 
 from __future__ import annotations

@@ -206,6 +206,7 @@ def test_header_dropped_everywhere_but_variants_stay(spark):
 
 
 def test_parse_trims_control_chars_and_ignores_extra_fields(spark):
+    # Made-up export lines with padding, control characters and extra fields.
     lines = [" 1 , 101 , 2.5 ,x", "\t7,8,12.3e0\r", "9,,1d", "4,5,12,5"]
     parsed, rejects = parse_delimited(_csv_lines(spark, lines), header=None)
     got = [tuple(r)[2:] for r in parsed.orderBy("line_no").collect()]
@@ -215,6 +216,7 @@ def test_parse_trims_control_chars_and_ignores_extra_fields(spark):
 
 @pytest.mark.parametrize("bad", ["1,101", "1,101,abc", "1,101,N/A", "1,101,", "1,101,  ", "1,101,inf", "1,101,1.2.3"])
 def test_malformed_lines(spark, bad):
+    # The bad lines are made up for the test: short rows and amounts that are not numbers.
     df = _csv_lines(spark, ["1,2,3.0", bad])
     records, rejects = parse_delimited(df, header=None, mode="permissive")
     assert records.count() == 1
