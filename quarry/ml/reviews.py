@@ -10,7 +10,13 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import CountVectorizer, IDF, RegexTokenizer, StopWordsRemover
+from pyspark.ml.feature import (
+    IDF,
+    CountVectorizer,
+    RegexTokenizer,
+    StopWordsRemover,
+    UnivariateFeatureSelector,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,11 +62,27 @@ def fit_rating_forest(
     reviews: DataFrame,
     text_col: str = "body",
     label_col: str = "label",
-    trees: int = 40,
-    depth: int = 10,
+    trees: int = 30,
+    depth: int = 12,
+    top_terms: int = 200,
     seed: int = 42,
 ) -> PipelineModel:
-    """Fit text features and a random forest over class indices 0..k-1."""
+    """Fit text features and a random forest over class indices 0..k-1.
+
+    Term counts are narrowed to the ``top_terms`` terms whose counts differ most between the
+    classes (an ANOVA F-test per term), so each tree split chooses among informative terms
+    instead of thousands of mostly-zero ones; that is both more accurate and faster.
+    """
+    features = text_features(text_col, vocab_size=5_000, min_df=5.0, idf=False)
+    features[-1].setOutputCol("_tf")
+    selector = (
+        UnivariateFeatureSelector(
+            featuresCol="_tf", outputCol="features", labelCol=label_col, selectionMode="numTopFeatures"
+        )
+        .setFeatureType("continuous")
+        .setLabelType("categorical")
+        .setSelectionThreshold(top_terms)
+    )
     rf = RandomForestClassifier(
         featuresCol="features",
         labelCol=label_col,
@@ -68,7 +90,5 @@ def fit_rating_forest(
         maxDepth=depth,
         seed=seed,
         featureSubsetStrategy="sqrt",
-        subsamplingRate=1.0,
     )
-    features = text_features(text_col, vocab_size=5_000, min_df=5.0, idf=False)
-    return Pipeline(stages=[*features, rf]).fit(reviews)
+    return Pipeline(stages=[*features, selector, rf]).fit(reviews)
