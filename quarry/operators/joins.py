@@ -13,9 +13,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-# Largest number of rows a side may have to be broadcast on our say-so.
+# Largest number of rows and estimated bytes a side may have to be broadcast on our say-so.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 STRATEGY_HINTS = {
     "broadcast": "broadcast",
@@ -29,20 +31,52 @@ def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
+def _row_bytes(df: DataFrame):
+    """An estimate of each row's in-memory size: text and binary by length, nested values by
+    the length of their JSON form, everything else 8 bytes, plus 8 bytes per field."""
+    parts = []
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        kind = field.dataType
+        if isinstance(kind, (StringType, BinaryType)):
+            size = F.octet_length(c)
+        elif isinstance(kind, (ArrayType, MapType, StructType)):
+            size = F.octet_length(F.to_json(c))
+        else:
+            size = F.lit(8)
+        parts.append(F.coalesce(size, F.lit(0)) + F.lit(8))
+    total = F.lit(16)
+    for part in parts:
+        total = total + part
+    return total
+
+
+def fits_broadcast(
+    df: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
+) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows whose estimated size is within
+    ``max_bytes``.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a large table.
+    The check aggregates at most ``max_rows + 1`` rows, so it stays cheap on a large table.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    probe = df.limit(max_rows + 1).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(_row_bytes(df)).alias("bytes")
+    ).first()
+    return probe["rows"] <= max_rows and (probe["bytes"] or 0) <= max_bytes
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is within ``max_rows``.
+def checked_broadcast(
+    df: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
+) -> DataFrame:
+    """Mark ``df`` for broadcast only when it passes the size check.
 
     A larger table comes back unmarked and Spark plans a shuffled join for it instead.
     """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
 
 
 def join_with_strategy(
@@ -140,6 +174,8 @@ def join_salted(
     """
     if how not in ("inner", "left"):
         raise ValueError("a salted join keeps the salted side whole: use 'inner' or 'left'")
+    if hot_keys is not None and not fits_broadcast(hot_keys, max_rows=100_000):
+        raise ValueError("hot_keys must be a small table of keys (at most 100,000 rows)")
     salted = salt_column(big, salts)
     spread = F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")
     if hot_keys is None:

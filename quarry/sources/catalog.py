@@ -49,7 +49,12 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def analyze_table(spark: SparkSession, name: str, columns: Sequence[str]) -> None:
-    """Compute and store table statistics and column statistics for ``columns``."""
-    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS")
+    """Compute and store table statistics and column statistics for ``columns``.
+
+    One scan does both: the column form also stores the table's size and row count.
+    """
+    if not columns:
+        spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS")
+        return
     cols = ", ".join(f"`{c}`" for c in columns)
     spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR COLUMNS {cols}")

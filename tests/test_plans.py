@@ -121,3 +121,11 @@ def test_text_jobs_spread_single_file_input(spark, small_dir):
     text = plan_text(word_jobs.word_counts(spark, small_dir))
     assert "RoundRobinPartitioning" in text
     assert "partial_count" in text
+
+
+def test_broadcast_check_bounds_bytes(spark):
+    wide = spark.createDataFrame([("x" * 10_000,)] * 20, "t string")
+    assert jn.fits_broadcast(wide, max_rows=100)
+    assert not jn.fits_broadcast(wide, max_rows=100, max_bytes=100_000)
+    assert jn.checked_broadcast(wide, 100, 100_000) is wide
+    assert jn.checked_broadcast(wide, 100) is not wide
