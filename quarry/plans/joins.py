@@ -8,6 +8,8 @@ time, which is what the plain jobs rely on.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,6 +122,37 @@ def purchase_countries_salted(spark: SparkSession, data_dir: str, salts: int = 1
 PURCHASE_COUNTRIES_SALTED_SQL = PURCHASE_COUNTRIES_SQL
 
 
+def hot_keys(df: DataFrame, key: str, min_share: float) -> DataFrame:
+    """The non-null keys holding at least ``min_share`` of all rows, as a small local table.
+
+    At most ``1 / min_share`` keys can reach that share, so the result has a proven size bound
+    before it is ever collected; it is built from an aggregation and a scalar total.
+    """
+    if not 0 < min_share <= 1:
+        raise ValueError("min_share must be in (0, 1]")
+    bound = math.ceil(1 / min_share)
+    total = df.select(F.count(F.lit(1))).scalar()
+    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = counts.filter(F.col("_rows") >= total * F.lit(min_share)).select(key)
+    rows = hot.limit(bound + 1).collect()
+    schema = df.select(key).schema
+    return df.sparkSession.createDataFrame(rows, schema)
+
+
+def purchase_countries_hot_salted(
+    spark: SparkSession, data_dir: str, salts: int = 16, min_share: float = 0.01
+) -> DataFrame:
+    """The purchase-country join salting only customers that hold at least ``min_share`` of
+    the purchase rows; only their shoppers are copied ``salts`` times. Same rows as the plain
+    join, with the copied side growing by at most ``salts / min_share`` rows."""
+    purchases, shoppers = _purchase_shopper_sides(spark, data_dir)
+    hot = hot_keys(purchases, "customer_id", min_share)
+    return jn.join_salted(purchases, shoppers, "customer_id", salts, hot_keys=hot).select(*COUNTRY_COLUMNS)
+
+
+PURCHASE_COUNTRIES_HOT_SALTED_SQL = PURCHASE_COUNTRIES_SQL
+
+
 def purchase_shopper_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase with its shopper's full name, by a sort-merge join."""
     purchases = read_dataset(spark, data_dir, "purchases").select("order_id", "customer_id")

@@ -187,3 +187,13 @@ def test_word_count_head_words(spark, odd_dir):
     assert counts.agg(F.sum("count")).first()[0] == total
     freq = txt.words_by_frequency(counts)
     assert freq.agg(F.sum("n_words")).first()[0] == counts.count()
+
+
+def test_hot_keys_have_their_share(spark, purchases):
+    from quarry.plans.joins import hot_keys
+
+    hot = {r[0] for r in hot_keys(purchases, "customer_id", 0.05).collect()}
+    total = purchases.count()
+    counts = purchases.filter("customer_id IS NOT NULL").groupBy("customer_id").count()
+    expected = {r[0] for r in counts.filter(F.col("count") >= total * 0.05).collect()}
+    assert hot == expected and len(hot) <= 20
