@@ -22,12 +22,14 @@ def build_session(
     shuffle_partitions: int | None = None,
     max_partition_bytes: int | None = None,
     advisory_partition_bytes: int | None = None,
+    checkpoint_dir: str | None = None,
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
     """Create or reuse a session with the web UI off and adaptive execution on.
 
-    The tunables are the ones a pipeline usually sets: shuffle width, input split size and the
-    adaptive target size of shuffle partitions. ``None`` keeps Spark's value.
+    The tunables are the ones a pipeline usually sets: shuffle width, input split size, the
+    adaptive target size of shuffle partitions and the shared scratch folder
+    (``spark.checkpoint.dir``). ``None`` keeps Spark's value.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -44,6 +46,8 @@ def build_session(
         conf["spark.sql.files.maxPartitionBytes"] = str(max_partition_bytes)
     if advisory_partition_bytes is not None:
         conf["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = str(advisory_partition_bytes)
+    if checkpoint_dir is not None:
+        conf[CHECKPOINT_KEY] = checkpoint_dir
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

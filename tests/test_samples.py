@@ -67,11 +67,17 @@ ORDERS_CSV = ["orderId,customerId,amount", "1,101,50.5", "2,101,20.0", "3,102,75
 
 
 def test_customer_totals_routes_agree(spark):
+    from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+
+    from quarry.sources.delimited import records_to_table
+
+    # Route 1: text lines parsed by position; ids stay text.
     parsed, rejects = parse_delimited(_csv_lines(spark, ORDERS_CSV))
     assert rejects.count() == 0
     by_lines = rows(totals_per_customer(parsed))
     assert by_lines == [("101", 70.5), ("102", 80.0), ("103", 10.0)]
 
+    # Route 2: the file read as CSV with inferred types; ids are numbers.
     path = scratch_dir(spark, "orders-csv-sample")
     write_text(spark.createDataFrame([(line,) for line in ORDERS_CSV], "value string").coalesce(1), path)
     inferred = read_csv_inferred(spark, path)
@@ -79,6 +85,22 @@ def test_customer_totals_routes_agree(spark):
     by_csv = rows(totals_per_customer(inferred))
     assert [(str(k), v) for k, v in by_csv] == by_lines
 
+    # Route 3: the inferred table conformed to the order record type, ids as text.
+    record = StructType(
+        [
+            StructField("orderId", StringType()),
+            StructField("customerId", StringType()),
+            StructField("amount", DoubleType()),
+        ]
+    )
+    assert rows(totals_per_customer(rel.conform_schema(inferred, record))) == by_lines
+
+    # Route 4: parsed records held in a struct column, turned into a table in a chosen order.
+    nested = parsed.select(F.struct("amount", "customerId", "orderId").alias("rec"))
+    table = records_to_table(nested, ["orderId", "customerId", "amount"], struct="rec")
+    assert table.columns == ["orderId", "customerId", "amount"]
+    assert rows(totals_per_customer(table)) == by_lines
+
 
 def test_text_keys_sort_as_text_and_numbers_as_numbers(spark):
     parsed, _ = parse_delimited(_csv_lines(spark, ["1,9,1.0", "2,10,2.0"]), header=None)
