@@ -21,6 +21,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import scratch_dir
+
 
 def text_features(
     text_col: str = "body", vocab_size: int = 20_000, min_df: float = 2.0, idf: bool = True
@@ -36,6 +38,18 @@ def text_features(
     return stages
 
 
+def stored_model(model: PipelineModel, reviews: DataFrame, name: str) -> PipelineModel:
+    """Write a fitted pipeline to the scratch folder and load it back.
+
+    The stored model is an artifact other jobs can load. The loaded copy also drops the
+    training summaries, which keep a reference to the session and its training data; scoring
+    with the copy ships only the model's own parameters to the tasks.
+    """
+    path = scratch_dir(reviews.sparkSession, name)
+    model.write().save(path)
+    return PipelineModel.load(path)
+
+
 def fit_sentiment(
     reviews: DataFrame, text_col: str = "body", label_col: str = "label", reg: float = 0.01
 ) -> PipelineModel:
@@ -43,7 +57,8 @@ def fit_sentiment(
     lr = LogisticRegression(
         featuresCol="features", labelCol=label_col, maxIter=50, regParam=reg, elasticNetParam=0.0
     )
-    return Pipeline(stages=[*text_features(text_col), lr]).fit(reviews)
+    model = Pipeline(stages=[*text_features(text_col), lr]).fit(reviews)
+    return stored_model(model, reviews, "sentiment-model")
 
 
 def score_sentiment(model: PipelineModel, reviews: DataFrame, keys: list[str], label_col: str = "label") -> DataFrame:
@@ -91,4 +106,5 @@ def fit_rating_forest(
         seed=seed,
         featureSubsetStrategy="sqrt",
     )
-    return Pipeline(stages=[*features, selector, rf]).fit(reviews)
+    model = Pipeline(stages=[*features, selector, rf]).fit(reviews)
+    return stored_model(model, reviews, "rating-forest-model")

@@ -4,7 +4,6 @@ rows as a built-in counterpart."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.operators import udfs
 from quarry.plans.joins import PRODUCT_CATEGORIES_SQL

@@ -47,3 +47,14 @@ def test_model_jobs_are_repeatable(spark, odd_dir):
     diff = first.exceptAll(again).count() + again.exceptAll(first).count()
     assert diff == 0
     assert {r.prediction for r in first.select("prediction").distinct().collect()} <= {1, 2, 3, 4, 5}
+
+
+def test_scoring_works_after_observed_metrics(spark, split):
+    from quarry.operators.udfs import observe_counts
+
+    train, test = (d.withColumn("label", (F.col("star_rating") >= 4).cast("double")) for d in split)
+    observed, counter = observe_counts(train, "rows")
+    observed.write.format("noop").mode("overwrite").save()
+    assert counter.get["rows"] == train.count()
+    model = fit_sentiment(train, "body", "label")
+    assert score_sentiment(model, test, ["review_id"], "label").count() == test.count()
