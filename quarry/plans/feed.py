@@ -100,11 +100,11 @@ def customer_totals_from_feed(
 ) -> DataFrame:
     """Exact order total per customer id text from the valid export lines, sorted by id.
 
-    Malformed lines are written to ``reject_dir`` (a new scratch folder by default) before
-    the totals are returned; customer ids stay text, so ``'9'`` sorts after ``'10'``.
+    Malformed lines are written to ``reject_dir`` (a new scratch folder by default; a folder
+    passed in must not exist yet) before the totals are returned; customer ids stay text, so ``'9'`` sorts after ``'10'``.
     """
     records, rejects = parse_delimited(_feed(spark, data_dir), ORDER_HEADER, "line", FEED_KEYS, mode="permissive")
-    write_parquet(rejects, reject_dir or scratch_dir(spark, "feed-rejects"), mode="overwrite")
+    write_parquet(rejects, reject_dir or scratch_dir(spark, "feed-rejects"))
     return totals_per_customer(records)
 
 
@@ -122,15 +122,18 @@ def ingest_feed(
     records_dir: str | None = None,
     reject_dir: str | None = None,
 ) -> DataFrame:
-    """Parse the export, overwrite a Parquet folder of valid records and one of rejects.
+    """Parse the export into a Parquet folder of valid records and a folder of rejects.
 
-    Header copies are dropped without being rejected. Returns the records folder as read back;
-    running again over the same input replaces both folders with the same rows.
+    Header copies are dropped without being rejected. Returns the records folder as read back.
+    By default both folders are new ones under the scratch folder, written in overwrite mode,
+    so running again over the same input gives the same rows and never touches earlier output.
+    Folders passed in must not exist yet.
     """
     records, rejects = parse_delimited(_feed(spark, data_dir), ORDER_HEADER, "line", FEED_KEYS, mode="permissive")
     out = records_dir or scratch_dir(spark, "feed-records")
-    write_parquet(records, out, mode="overwrite")
-    write_parquet(rejects, reject_dir or scratch_dir(spark, "feed-rejects"), mode="overwrite")
+    write_parquet(records, out, mode="errorifexists" if records_dir else "overwrite")
+    write_parquet(rejects, reject_dir or scratch_dir(spark, "feed-rejects"),
+                  mode="errorifexists" if reject_dir else "overwrite")
     return spark.read.parquet(out)
 
 

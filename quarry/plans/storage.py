@@ -67,7 +67,7 @@ def review_posts_round_trip(
     """Write review posts as ``fmt`` (orc or parquet) with ``codec`` and read them back."""
     reviews = read_dataset(spark, data_dir, "review_posts")
     path = scratch_dir(spark, f"review-posts-{fmt}-{codec}")
-    write_columnar(reviews, path, fmt, codec)
+    write_columnar(reviews, path, fmt, codec, mode="overwrite")
     return read_columnar(spark, path, fmt)
 
 

@@ -90,7 +90,7 @@ def customer_running_totals(
     totals = tp.running_totals(events, "customer_id", "amount")
     out = scratch_dir(spark, "customer-running-totals")
     tp.complete_to_parquet(totals, out, scratch_dir(spark, "customer-running-totals-checkpoint"))
-    return spark.read.parquet(out).select("customer_id", "records", "total_amount")
+    return tp.read_latest_epoch(spark, out).select("customer_id", "records", "total_amount")
 
 
 CUSTOMER_RUNNING_TOTALS_SQL = f"""

@@ -1,7 +1,8 @@
 """Catalog tables: plain and bucketed saves, reads by name, stored statistics.
 
-Tables are external: each save names its storage folder, so an overwrite replaces exactly
-that folder's files and the table can be re-registered by another session from the same path.
+Tables are external: each save names its storage folder. Replacing an external table drops
+only its catalog entry; its files stay where they are. A managed table with the same name is
+never replaced, since dropping it would delete its files.
 """
 
 from __future__ import annotations
@@ -11,8 +12,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _check_replaceable(spark: SparkSession, name: str) -> None:
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind == "MANAGED":
+            raise ValueError(f"{name} is a managed table; replacing it would delete its files")
+
+
 def save_table(df: DataFrame, name: str, path: str, fmt: str = "parquet") -> None:
-    """Overwrite catalog table ``name`` stored at ``path``."""
+    """Overwrite catalog table ``name``, stored at ``path``.
+
+    Write to a new ``path``, or to the path this run already wrote: the files there are
+    replaced.
+    """
+    _check_replaceable(df.sparkSession, name)
     df.write.mode("overwrite").format(fmt).option("path", path).saveAsTable(name)
 
 
@@ -32,6 +45,7 @@ def save_bucketed(
     ``one_file_per_bucket`` first shuffles rows by bucket so each bucket is one file, which
     puts a hot key's whole bucket into a single task.
     """
+    _check_replaceable(df.sparkSession, name)
     cols = list(bucket_by)
     if one_file_per_bucket:
         df = df.repartition(buckets, *cols)

@@ -1,7 +1,9 @@
 """Text, CSV, Parquet and ORC readers and writers.
 
-Readers return DataFrames; writers take an output path and a save mode. Nothing here collects
-rows: the one callback sink runs on the executors and writes a file per partition.
+Readers return DataFrames; writers take an output path and a save mode. Writers refuse an
+existing path unless the caller asks for another mode, so nothing a caller did not create in
+the same run is replaced by default. Nothing here collects rows: the one callback sink runs on
+the executors and writes a file per partition.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ def read_text(spark: SparkSession, path: str, line_sep: str | None = None) -> Da
     return reader.text(path)
 
 
-def write_text(df: DataFrame, path: str, column: str = "value", mode: str = "overwrite") -> None:
+def write_text(df: DataFrame, path: str, column: str = "value", mode: str = "errorifexists") -> None:
     """Write one string column as text lines, each followed by LF."""
     df.select(F.col(column).cast("string").alias("value")).write.mode(mode).text(path)
 
@@ -67,19 +69,19 @@ def read_csv_strings(spark: SparkSession, path: str, header: bool = False) -> Da
     return spark.read.csv(path, header=header)
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists") -> None:
     """Write CSV that reads back to the same values: spaces kept, null as an empty field,
     an empty string as ``""``, timestamps to the microsecond with their offset."""
     df.write.mode(mode).options(**_CSV_EXACT_WRITE).option("header", header).csv(path)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a Parquet folder."""
     df.write.mode(mode).parquet(path)
 
 
 def write_columnar(
-    df: DataFrame, path: str, fmt: str = "parquet", codec: str = "zstd", mode: str = "overwrite"
+    df: DataFrame, path: str, fmt: str = "parquet", codec: str = "zstd", mode: str = "errorifexists"
 ) -> None:
     """Write Parquet or ORC with a compression codec (zstd, snappy, lz4, zlib, gzip, none)."""
     if fmt not in ("parquet", "orc"):
@@ -92,6 +94,15 @@ def read_columnar(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     return spark.read.format(fmt).load(path)
 
 
+def _filesystem(path: str):
+    import os
+
+    from pyarrow import fs as pafs
+
+    uri = path if "://" in path else "file://" + os.path.abspath(path)
+    return pafs.FileSystem.from_uri(uri)
+
+
 def foreach_partition_to_files(
     df: DataFrame,
     path: str,
@@ -99,29 +110,33 @@ def foreach_partition_to_files(
 ) -> None:
     """Hand every row to ``render`` on the executors and write one text file per partition.
 
-    Each task writes ``part-<partition>.txt`` under ``path`` (a local or shared file system
-    path). A retried or speculative attempt writes a temporary file first and then replaces
-    the partition's file, so every row appears exactly once however often a task runs.
+    ``path`` (a local or shared file system folder) must not exist yet. Each task writes
+    ``part-<partition>.txt`` under it. A retried or speculative attempt writes a temporary file
+    first and then replaces its own partition's file, so every row appears exactly once however
+    often a task runs, and nothing outside the new folder is touched.
     """
+    from pyarrow import fs as pafs
+
     target = path.rstrip("/")
+    filesystem, base = _filesystem(target)
+    if filesystem.get_file_info(base).type != pafs.FileType.NotFound:
+        raise FileExistsError(f"{path} already exists; the callback sink writes a new folder")
+    filesystem.create_dir(base, recursive=True)
 
     def write_partition(rows: Iterable[object]) -> None:
-        import os
         import uuid
 
-        from pyarrow import fs as pafs
         from pyspark import TaskContext
 
         ctx = TaskContext.get()
         pid = ctx.partitionId() if ctx is not None else 0
-        filesystem, base = pafs.FileSystem.from_uri(target if "://" in target else "file://" + os.path.abspath(target))
-        filesystem.create_dir(base, recursive=True)
-        final = f"{base}/part-{pid:05d}.txt"
-        tmp = f"{base}/.part-{pid:05d}-{uuid.uuid4().hex}.tmp"
-        with filesystem.open_output_stream(tmp) as out:
+        task_fs, task_base = _filesystem(target)
+        final = f"{task_base}/part-{pid:05d}.txt"
+        tmp = f"{task_base}/.part-{pid:05d}-{uuid.uuid4().hex}.tmp"
+        with task_fs.open_output_stream(tmp) as out:
             for row in rows:
                 out.write((render(row) + "\n").encode("utf-8"))
-        filesystem.move(tmp, final)
+        task_fs.move(tmp, final)
 
     df.foreachPartition(write_partition)
 

@@ -123,15 +123,20 @@ def append_to_parquet(
 def complete_to_parquet(
     aggregate: DataFrame, path: str, checkpoint: str, timeout_seconds: float | None = None
 ) -> None:
-    """Run a streaming aggregate in complete mode, rewriting ``path`` with the full totals at
-    each trigger; rewriting the same epoch again gives the same folder."""
+    """Run a streaming aggregate in complete mode; each trigger writes the full totals to
+    ``<path>/epoch=<id>``.
 
-    def rewrite(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+    Every epoch lands in its own folder, so readers never see a half-written result and no
+    earlier output is deleted; ``read_latest_epoch`` returns the newest totals. A retried
+    epoch rewrites only its own folder. ``path`` should be a folder this query owns.
+    """
+
+    def write_epoch(batch: DataFrame, epoch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/epoch={epoch_id}")
 
     query = (
         aggregate.writeStream.outputMode("complete")
-        .foreachBatch(rewrite)
+        .foreachBatch(write_epoch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -139,6 +144,13 @@ def complete_to_parquet(
     _finish(query, timeout_seconds)
 
 
+def read_latest_epoch(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the newest epoch folder written by ``complete_to_parquet``."""
+    epochs = spark.read.parquet(path)
+    latest = epochs.select(F.max("epoch")).scalar()
+    return epochs.filter(F.col("epoch") == latest).drop("epoch")
+
+
 def _finish(query, timeout_seconds: float | None) -> None:
     finished = query.awaitTermination(timeout_seconds) if timeout_seconds else query.awaitTermination()
     if finished is False:
