@@ -197,3 +197,26 @@ def test_hot_keys_have_their_share(spark, purchases):
     counts = purchases.filter("customer_id IS NOT NULL").groupBy("customer_id").count()
     expected = {r[0] for r in counts.filter(F.col("count") >= total * 0.05).collect()}
     assert hot == expected and len(hot) <= 20
+
+
+def test_append_sink_takes_new_input_once(spark, odd_dir):
+    from quarry.session import scratch_dir
+
+    records = read_dataset(spark, odd_dir, "order_topic")
+    first, second = records.randomSplit([0.5, 0.5], seed=3)
+    inbox = scratch_dir(spark, "topic-inbox")
+    out, checkpoint = scratch_dir(spark, "topic-out"), scratch_dir(spark, "topic-checkpoint")
+
+    def run():
+        stream = tp.read_topic_stream(spark, "parquet", inbox)
+        tp.append_to_parquet(tp.parse_order_events(stream), out, checkpoint)
+
+    first.write.parquet(inbox)
+    run()
+    assert spark.read.parquet(out).count() == first.count()
+    run()
+    assert spark.read.parquet(out).count() == first.count()
+    second.write.mode("append").parquet(inbox)
+    run()
+    expected = tp.parse_order_events(records)
+    assert bag(spark.read.parquet(out).select(expected.columns)) == bag(expected)
