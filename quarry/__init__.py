@@ -14,3 +14,11 @@ planning and execution to Spark.
 """
 
 __version__ = "0.1.0"
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions and classes of this package that run inside tasks (user functions, per-partition
+# callbacks, table functions) are shipped by value, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -75,7 +75,7 @@ def filter_partitions(df: DataFrame, column: str, threshold: float) -> DataFrame
     return df.mapInArrow(keep, df.schema)
 
 
-@udtf(returnType="pos: int, token: string")
+@udtf(returnType="pos: int, token: string", useArrow=True)
 class SplitWords:
     """Table function: one row per token of a text split at runs of ASCII whitespace."""
 
