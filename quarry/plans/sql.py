@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference queries (DuckDB dialect)."""
+"""SQL fragments shared by the expected-result SQL texts (DuckDB dialect)."""
 
 
 def exact_sum_sql(expr: str, factor: str | None = None) -> str:

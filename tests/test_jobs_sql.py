@@ -1,4 +1,4 @@
-"""Every job with a reference SQL text returns the same rows as DuckDB over the same tables."""
+"""Every job with an expected-result SQL text returns the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Review classifiers judged on held-out reviews against the majority-class baseline."""
+"""Review classifiers measured on held-out reviews against the majority-class baseline."""
 
 from __future__ import annotations
 
