@@ -51,6 +51,18 @@ def _row_bytes(df: DataFrame):
     return total
 
 
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Spark's own size estimate of ``df``'s optimized plan, the figure its broadcast decision
+    uses; ``None`` where Spark has no estimate (it then reports ``spark.sql.defaultSizeInBytes``,
+    as for rows built on the driver)."""
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+    unknown = int(df.sparkSession.conf.get("spark.sql.defaultSizeInBytes", str(2**63 - 1)))
+    return None if size >= unknown else size
+
+
 def fits_broadcast(
     df: DataFrame,
     max_rows: int = DEFAULT_BROADCAST_ROWS,
@@ -59,8 +71,13 @@ def fits_broadcast(
     """True when ``df`` has at most ``max_rows`` rows whose estimated size is within
     ``max_bytes``.
 
-    The check aggregates at most ``max_rows + 1`` rows, so it stays cheap on a large table.
+    A side whose plan Spark already estimates at more than ten times ``max_bytes`` is refused
+    without running anything. Otherwise one small job counts at most ``max_rows + 1`` rows and
+    sums their sizes, so the decision rests on the data rather than on the estimate.
     """
+    estimate = estimated_bytes(df)
+    if estimate is not None and estimate > 10 * max_bytes:
+        return False
     probe = df.limit(max_rows + 1).agg(
         F.count(F.lit(1)).alias("rows"), F.sum(_row_bytes(df)).alias("bytes")
     ).first()

@@ -14,7 +14,7 @@ from quarry.operators import layout as lay
 from quarry.operators.relational import count_by_key, filter_compare
 from quarry.plans.words import normalized_tokens
 from quarry.session import scratch_dir, unique_name
-from quarry.sources.catalog import analyze_table, save_table
+from quarry.sources.catalog import analyze_table, register_table
 from quarry.sources.files import read_dataset
 
 
@@ -91,12 +91,12 @@ def purchase_column_statistics(
 ) -> DataFrame:
     """Store table and column statistics for purchases in the catalog and read them back.
 
-    Row and null counts, minimum and maximum are exact; the distinct count is Spark's
-    HyperLogLog estimate (5% relative error by default). Everything is read from what
-    ``ANALYZE TABLE`` stored, through ``DESCRIBE EXTENDED``.
+    The purchases files are registered as an external catalog table in place, with no copy,
+    and one ``ANALYZE TABLE`` scan computes the statistics. Row and null counts, minimum and
+    maximum are exact; the distinct count is Spark's HyperLogLog estimate (5% relative error by
+    default). Everything is read from what the catalog stored, through ``DESCRIBE EXTENDED``.
     """
-    purchases = read_dataset(spark, data_dir, "purchases")
-    save_table(purchases, table, scratch_dir(spark, table))
+    purchases = register_table(spark, table, f"{data_dir.rstrip('/')}/purchases.parquet")
     analyze_table(spark, table, columns)
     stats_row = spark.sql(f"DESCRIBE EXTENDED {table}").filter(F.col("col_name") == "Statistics")
     row_count = stats_row.select(

@@ -57,6 +57,17 @@ def save_bucketed(
     writer.saveAsTable(name)
 
 
+def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
+    """Register existing files as external catalog table ``name`` without copying them.
+
+    An earlier external table of that name is replaced (only its catalog entry goes); the
+    files at ``path`` are only ever read.
+    """
+    _check_replaceable(spark, name)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    return spark.catalog.createTable(name, path=path, source=fmt)
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a catalog table by name (its bucketing spec comes with it)."""
     return spark.table(name)

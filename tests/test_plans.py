@@ -129,3 +129,13 @@ def test_broadcast_check_bounds_bytes(spark):
     assert not jn.fits_broadcast(wide, max_rows=100, max_bytes=100_000)
     assert jn.checked_broadcast(wide, 100, 100_000) is wide
     assert jn.checked_broadcast(wide, 100) is not wide
+
+
+def test_oversized_side_refused_without_a_job(spark, tables):
+    sc = spark.sparkContext
+    sc.setJobGroup("broadcast-check", "size check")
+    try:
+        assert not jn.fits_broadcast(tables["purchases"], max_bytes=100)
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    assert sc.statusTracker().getJobIdsForGroup("broadcast-check") == []
