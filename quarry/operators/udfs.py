@@ -103,21 +103,29 @@ def flat_map_words(df: DataFrame, key: str, column: str) -> DataFrame:
 
 # -- per-group reduction -----------------------------------------------------------------------
 
-_PARTIAL_SCHEMA = "{key} string, staff long, salaries long, total long, lo int, hi int"
-_FINAL_SCHEMA = (
-    "{key} string, staff long, salaries long, avg_salary double, min_salary int, max_salary int"
-)
-
-
-def group_reduce_stats(df: DataFrame, key: str, value: str) -> DataFrame:
-    """Per-key row count and count, average, minimum and maximum of ``value``, in pandas.
+def group_reduce_stats(
+    df: DataFrame,
+    key: str,
+    value: str,
+    rows_name: str = "rows",
+    count_name: str | None = None,
+    stat_suffix: str | None = None,
+) -> DataFrame:
+    """Per-key row count and count, average, minimum and maximum of an integer ``value``,
+    computed by user code in pandas; the same columns as ``relational.group_stats``.
 
     A user reduction in two phases, like Spark's own partial aggregation: each partition first
     reduces its rows to one partial row per key, then the partial rows of each key (at most one
     per input partition) are combined. No task ever holds a whole key's rows, so a hot key is
-    as cheap as a cold one.
+    as cheap as a cold one. Keys are compared as text; a null key is one group.
     """
-    partial_schema = _PARTIAL_SCHEMA.format(key=key)
+    count_name = count_name or f"{value}_count"
+    suffix = stat_suffix or value
+    partial_schema = f"`{key}` string, n long, c long, total long, lo int, hi int"
+    final_schema = (
+        f"`{key}` string, `{rows_name}` long, `{count_name}` long, `avg_{suffix}` double, "
+        f"`min_{suffix}` int, `max_{suffix}` int"
+    )
 
     def partial(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = []
@@ -126,8 +134,8 @@ def group_reduce_stats(df: DataFrame, key: str, value: str) -> DataFrame:
             parts.append(
                 pd.DataFrame(
                     {
-                        "staff": g.size(),
-                        "salaries": g.count(),
+                        "n": g.size(),
+                        "c": g.count(),
                         "total": g.sum(min_count=1),
                         "lo": g.min(),
                         "hi": g.max(),
@@ -140,35 +148,32 @@ def group_reduce_stats(df: DataFrame, key: str, value: str) -> DataFrame:
         g = merged.groupby(key, dropna=False, sort=False)
         out = pd.DataFrame(
             {
-                "staff": g["staff"].sum(),
-                "salaries": g["salaries"].sum(),
+                "n": g["n"].sum(),
+                "c": g["c"].sum(),
                 "total": g["total"].sum(min_count=1),
                 "lo": g["lo"].min(),
                 "hi": g["hi"].max(),
             }
         ).reset_index()
-        yield out.astype(
-            {"staff": "int64", "salaries": "int64", "total": "Int64", "lo": "Int32", "hi": "Int32"}
-        )
+        yield out.astype({"n": "int64", "c": "int64", "total": "Int64", "lo": "Int32", "hi": "Int32"})
 
     def combine(pdf: pd.DataFrame) -> pd.DataFrame:
-        salaries = int(pdf["salaries"].sum())
+        count = int(pdf["c"].sum())
         total = pdf["total"].sum(min_count=1)
         return pd.DataFrame(
             {
                 key: [pdf[key].iloc[0]],
-                "staff": [int(pdf["staff"].sum())],
-                "salaries": [salaries],
-                "avg_salary": [float(total) / salaries if salaries else None],
-                "min_salary": pd.array([pdf["lo"].min() if salaries else None], dtype="Int32"),
-                "max_salary": pd.array([pdf["hi"].max() if salaries else None], dtype="Int32"),
+                rows_name: [int(pdf["n"].sum())],
+                count_name: [count],
+                f"avg_{suffix}": [float(total) / count if count else None],
+                f"min_{suffix}": pd.array([pdf["lo"].min() if count else None], dtype="Int32"),
+                f"max_{suffix}": pd.array([pdf["hi"].max() if count else None], dtype="Int32"),
             }
         )
 
-    partials = df.select(F.col(key).cast("string").alias(key), value).mapInPandas(
-        partial, partial_schema
-    )
-    return partials.groupBy(key).applyInPandas(combine, _FINAL_SCHEMA.format(key=key))
+    partials = df.select(F.col(key).cast("string").alias(key), F.col(value).cast("int").alias(value))
+    reduced = partials.mapInPandas(partial, partial_schema)
+    return reduced.groupBy(key).applyInPandas(combine, final_schema)
 
 
 # -- shared lookup map -------------------------------------------------------------------------

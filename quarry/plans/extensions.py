@@ -66,7 +66,7 @@ SELECT product_id, CAST(pos AS INTEGER) AS pos, token FROM (
 def department_stats_by_reduction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headcount and salary statistics per department from a user reduction in pandas."""
     staff = read_dataset(spark, data_dir, "staff_roster").select("dept", "salary")
-    return udfs.group_reduce_stats(staff, "dept", "salary")
+    return udfs.group_reduce_stats(staff, "dept", "salary", rows_name="staff", count_name="salaries")
 
 
 DEPARTMENT_STATS_BY_REDUCTION_SQL = SALARY_STATS_PER_DEPARTMENT_SQL

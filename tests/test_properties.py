@@ -160,7 +160,7 @@ def test_udfs_equal_builtins(spark, odd_dir, purchases):
     assert bag(words) == bag(tokens)
 
     staff = read_dataset(spark, odd_dir, "staff_roster")
-    reduced = udfs.group_reduce_stats(staff, "dept", "salary")
+    reduced = udfs.group_reduce_stats(staff, "dept", "salary", rows_name="staff", count_name="salaries")
     builtin = rel.group_stats(staff, "dept", "salary", rows_name="staff", count_name="salaries")
     assert bag(reduced) == bag(builtin)
 
