@@ -25,7 +25,7 @@ from quarry.session import scratch_dir
 
 
 def text_features(
-    text_col: str = "body", vocab_size: int = 20_000, min_df: float = 2.0, idf: bool = True
+    text_col: str = "body", vocab_size: int = 10_000, min_df: float = 2.0, idf: bool = True
 ) -> list:
     """Stages turning a text column into a ``features`` vector."""
     stages = [
@@ -55,7 +55,7 @@ def fit_sentiment(
 ) -> PipelineModel:
     """Fit text features and a logistic regression for a 0/1 label."""
     lr = LogisticRegression(
-        featuresCol="features", labelCol=label_col, maxIter=50, regParam=reg, elasticNetParam=0.0
+        featuresCol="features", labelCol=label_col, maxIter=20, regParam=reg, elasticNetParam=0.0
     )
     model = Pipeline(stages=[*text_features(text_col), lr]).fit(reviews)
     return stored_model(model, reviews, "sentiment-model")
@@ -77,9 +77,9 @@ def fit_rating_forest(
     reviews: DataFrame,
     text_col: str = "body",
     label_col: str = "label",
-    trees: int = 30,
+    trees: int = 20,
     depth: int = 12,
-    top_terms: int = 200,
+    top_terms: int = 100,
     seed: int = 42,
 ) -> PipelineModel:
     """Fit text features and a random forest over class indices 0..k-1.
