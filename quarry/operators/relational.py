@@ -51,12 +51,15 @@ def key_by(df: DataFrame, key: str | Column, value: str | Column) -> DataFrame:
 def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
     """Match columns to a record type by name and cast them to it.
 
-    Other columns are dropped; a record column missing from ``df`` fails at analysis time.
+    ``DataFrame.to`` reorders by name, drops other columns and casts where the types are
+    compatible (numbers and text to text, numbers to wider numbers; never text to numbers). It
+    would fill a missing nullable column with nulls, so missing record columns are refused
+    first.
     """
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"columns missing for the record type: {missing}")
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.to(schema)
 
 
 def band_column(
