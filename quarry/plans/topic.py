@@ -82,14 +82,30 @@ ORDER_EVENTS_APPENDED_SQL = ORDER_EVENTS_FROM_STREAM_SQL
 
 
 def customer_running_totals(
-    spark: SparkSession, data_dir: str, fmt: str = "parquet", options: dict[str, str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Records and exact amount total per parsed customer id over the topic stream, in
-    complete mode: every trigger rewrites the full totals. Equals the batch aggregate."""
+    complete mode: every trigger rewrites the full totals. Equals the batch aggregate.
+
+    The state is split over ``state_partitions`` parts, by default one per core of the
+    application, which keeps per-trigger state commits proportional to the cluster.
+    """
     events = tp.parse_order_events(_topic_stream(spark, data_dir, fmt, options))
     totals = tp.running_totals(events, "customer_id", "amount")
     out = scratch_dir(spark, "customer-running-totals")
-    tp.complete_to_parquet(totals, out, scratch_dir(spark, "customer-running-totals-checkpoint"))
+    if state_partitions is None:
+        try:
+            state_partitions = spark.sparkContext.defaultParallelism
+        except Exception:
+            state_partitions = None
+    tp.complete_to_parquet(
+        totals, out, scratch_dir(spark, "customer-running-totals-checkpoint"),
+        state_partitions=state_partitions,
+    )
     return tp.read_latest_epoch(spark, out).select("customer_id", "records", "total_amount")
 
 

@@ -121,7 +121,11 @@ def append_to_parquet(
 
 
 def complete_to_parquet(
-    aggregate: DataFrame, path: str, checkpoint: str, timeout_seconds: float | None = None
+    aggregate: DataFrame,
+    path: str,
+    checkpoint: str,
+    timeout_seconds: float | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Run a streaming aggregate in complete mode; each trigger writes the full totals to
     ``<path>/epoch=<id>``.
@@ -129,18 +133,30 @@ def complete_to_parquet(
     Every epoch lands in its own folder, so readers never see a half-written result and no
     earlier output is deleted; ``read_latest_epoch`` returns the newest totals. A retried
     epoch rewrites only its own folder. ``path`` should be a folder this query owns.
+
+    The aggregation state is split into ``state_partitions`` parts (default: the session's
+    shuffle partition count). A stream copies the session settings when it starts and its
+    checkpoint keeps the count from then on, so the setting is changed only around the start.
     """
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/epoch={epoch_id}")
 
-    query = (
-        aggregate.writeStream.outputMode("complete")
-        .foreachBatch(write_epoch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    spark = aggregate.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    if state_partitions is not None:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        query = (
+            aggregate.writeStream.outputMode("complete")
+            .foreachBatch(write_epoch)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.set(key, previous)
     _finish(query, timeout_seconds)
 
 
