@@ -220,3 +220,9 @@ def test_append_sink_takes_new_input_once(spark, odd_dir):
     run()
     expected = tp.parse_order_events(records)
     assert bag(spark.read.parquet(out).select(expected.columns)) == bag(expected)
+
+
+def test_streaming_totals_leave_session_settings_alone(spark, odd_dir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    topic_jobs.customer_running_totals(spark, odd_dir, state_partitions=3).count()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
