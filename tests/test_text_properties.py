@@ -6,7 +6,6 @@ import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from quarry.functions.numeric import parse_java_double
 from quarry.functions.text import (
