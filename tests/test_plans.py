@@ -139,3 +139,24 @@ def test_oversized_side_refused_without_a_job(spark, tables):
     finally:
         sc.setLocalProperty("spark.jobGroup.id", None)
     assert sc.statusTracker().getJobIdsForGroup("broadcast-check") == []
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "orders.country_revenue",
+        "orders.customers_in_both_years",
+        "words.normalized_word_counts",
+        "feed.parsed_feed",
+        "joins.purchase_countries_salted",
+        "layouts.hot_customers",
+    ],
+)
+def test_core_jobs_stay_in_generated_code(spark, small_dir, job):
+    import importlib
+
+    module, name = job.split(".")
+    df = getattr(importlib.import_module(f"quarry.plans.{module}"), name)(spark, small_dir)
+    text = final_plan(df)
+    assert "WholeStageCodegen" in df._jdf.queryExecution().executedPlan().treeString() or "*(" in text
+    assert "Python" not in text and "MapInPandas" not in text
