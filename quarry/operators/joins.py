@@ -13,7 +13,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    ByteType,
+    IntegerType,
+    LongType,
+    MapType,
+    ShortType,
+    StringType,
+    StructType,
+)
+
+_INTEGRAL = (ByteType, ShortType, IntegerType, LongType)
 
 # Largest number of rows and estimated bytes a side may have to be broadcast on our say-so.
 DEFAULT_BROADCAST_ROWS = 1_000_000
@@ -116,6 +128,23 @@ def join_with_strategy(
     return left.join(right, _keys(key), how)
 
 
+def align_key_types(
+    left: DataFrame, right: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Give integral key columns of both sides the same type (``bigint``) where they differ.
+
+    Hash partitioning and bucketing hash a value by its type, so an ``int`` key and a
+    ``bigint`` key with equal values land in different partitions, and the join would have to
+    shuffle again. Equal types keep the layouts compatible.
+    """
+    for k in keys:
+        lt, rt = left.schema[k].dataType, right.schema[k].dataType
+        if lt != rt and isinstance(lt, _INTEGRAL) and isinstance(rt, _INTEGRAL):
+            left = left.withColumn(k, F.col(k).cast("bigint"))
+            right = right.withColumn(k, F.col(k).cast("bigint"))
+    return left, right
+
+
 def join_copartitioned(
     left: DataFrame,
     right: DataFrame,
@@ -126,10 +155,11 @@ def join_copartitioned(
     """Hash-partition both sides on the key into the same count, then join.
 
     Both inputs then already satisfy the join's required distribution, so the sort-merge join
-    adds no exchange of its own. Both key columns must have the same type, since the hash of
-    an ``int`` differs from that of a ``bigint``.
+    adds no exchange of its own. Integral keys of different widths are first widened to
+    ``bigint`` on both sides, since the hash of an ``int`` differs from that of a ``bigint``.
     """
     keys = _keys(key)
+    left, right = align_key_types(left, right, keys)
     lp = left.repartition(partitions, *keys)
     rp = right.repartition(partitions, *keys)
     return lp.join(rp.hint("merge"), keys, how)

@@ -59,7 +59,9 @@ def write_bucketed_pair(
     right_name: str,
 ) -> tuple[DataFrame, DataFrame]:
     """Overwrite two catalog tables bucketed and sorted on ``key`` with the same bucket count,
-    each in a new scratch folder, and read them back by name."""
+    each in a new scratch folder, and read them back by name. Integral keys of different
+    widths are stored as ``bigint`` on both sides so the buckets line up."""
+    left, right = jn.align_key_types(left, right, [key])
     save_bucketed(left, left_name, scratch_dir(spark, left_name), buckets, [key], [key])
     save_bucketed(right, right_name, scratch_dir(spark, right_name), buckets, [key], [key])
     return read_table(spark, left_name), read_table(spark, right_name)

@@ -160,3 +160,11 @@ def test_core_jobs_stay_in_generated_code(spark, small_dir, job):
     text = final_plan(df)
     assert "WholeStageCodegen" in df._jdf.queryExecution().executedPlan().treeString() or "*(" in text
     assert "Python" not in text and "MapInPandas" not in text
+
+
+def test_copartitioned_join_with_mixed_integer_keys(spark):
+    left = spark.createDataFrame([(i, i % 7) for i in range(50)], "id long, k int")
+    right = spark.createDataFrame([(k, f"v{k}") for k in range(7)], "k long, v string")
+    joined = jn.join_copartitioned(left, right, "k", 4)
+    assert plan_text(joined).count("Exchange hashpartitioning") == 2
+    assert joined.count() == 50
