@@ -270,7 +270,10 @@ def purchases_with_pair_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase with the row count and exact amount of its (customer, product) pair.
 
     The totals are grouped on both columns and joined back on both; the totals come out of
-    their aggregation already partitioned on the pair, so only the purchases are shuffled.
+    their aggregation already partitioned on the pair, so only the purchases are shuffled. A
+    window over the pair would need one shuffle less, but it would put all rows of a hot pair
+    into one task; with the join, adaptive execution splits a skewed partition of purchases
+    against the single totals row of its pair.
     """
     purchases = read_dataset(spark, data_dir, "purchases").select(
         "order_id", "customer_id", "product_id", "amount"
