@@ -28,6 +28,19 @@ def drop_header(df: DataFrame, header: str, column: str = "line") -> DataFrame:
     return df.filter(F.col(column) != F.lit(header))
 
 
+def drop_first_line_copies(
+    df: DataFrame, column: str = "line", order: tuple[str, ...] = ("file_name", "line_no")
+) -> DataFrame:
+    """Drop every row equal to the first line, the first by ``order`` (file, then line).
+
+    For inputs whose header is not known in advance: the first line is found by a scalar
+    subquery that Spark evaluates once, so nothing passes through the driver, and "first" is
+    defined by the ordering columns rather than by whichever partition happens to come first.
+    """
+    first = df.select(F.min_by(F.col(column), F.struct(*[F.col(c) for c in order]))).scalar()
+    return df.filter(F.col(column) != first)
+
+
 def _explode_tokens(df: DataFrame, keys: list[str], tokens, name: str) -> DataFrame:
     return df.select(*keys, F.posexplode(tokens).alias("_pos", name)).select(
         *keys, (F.col("_pos") + 1).cast("int").alias("pos"), name

@@ -330,3 +330,14 @@ def test_exact_sum_is_order_independent(spark):
     assert one == many == 1.5
     special = spark.createDataFrame([(1.0,), (float("inf"),)], "v double").agg(exact_sum("v")).first()[0]
     assert special == float("inf")
+
+
+def test_first_line_copies_dropped(spark):
+    # Made-up export lines in two files; the first file's first line is the header.
+    df = spark.createDataFrame(
+        [("b.csv", 1, "orderId,customerId,amount"), ("a.csv", 2, "1,2,3.0"), ("a.csv", 1, "orderId,customerId,amount"),
+         ("b.csv", 2, "4,5,6.0"), ("a.csv", 3, "orderId,customerId,amount ")],
+        "file_name string, line_no bigint, line string",
+    )
+    kept = sorted(r.line for r in txt.drop_first_line_copies(df).collect())
+    assert kept == ["1,2,3.0", "4,5,6.0", "orderId,customerId,amount "]
