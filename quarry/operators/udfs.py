@@ -183,10 +183,13 @@ def lookup_map(dim: DataFrame, key: str, value: str, max_rows: int = LOOKUP_MAX_
     """A map literal ``key -> value`` built from a small table, shipped with every task.
 
     The table's size is checked first; a larger table raises, and the caller should join.
+    Keys must be unique: a map holds one value per key, where a join would repeat rows.
     """
     if not fits_broadcast(dim, max_rows):
         raise ValueError(f"lookup table has more than {max_rows} rows; join it instead")
     pairs = dim.select(key, value).filter(F.col(key).isNotNull()).collect()
+    if len({k for k, _ in pairs}) != len(pairs):
+        raise ValueError(f"lookup keys in {key!r} are not unique; join the table instead")
     if not pairs:
         key_type = dim.schema[key].dataType.simpleString()
         value_type = dim.schema[value].dataType.simpleString()

@@ -226,3 +226,9 @@ def test_streaming_totals_leave_session_settings_alone(spark, odd_dir):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     topic_jobs.customer_running_totals(spark, odd_dir, state_partitions=3).count()
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_lookup_map_refuses_repeated_keys(spark):
+    dim = spark.createDataFrame([(1, "a"), (1, "b")], "id int, name string")
+    with pytest.raises(ValueError):
+        udfs.lookup_map(dim, "id", "name")
