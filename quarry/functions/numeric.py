@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from quarry.functions.text import trim_control
+
 # Money is summed as a decimal with this many fraction digits, then turned into a double once.
 MONEY_SCALE = 10
 MONEY_TYPE = DecimalType(28, MONEY_SCALE)
@@ -27,22 +29,23 @@ def _col(c: Column | str) -> Column:
 
 
 def is_java_double(text: Column | str) -> Column:
-    """True when already-trimmed text parses as a Java double."""
+    """True when text, already trimmed, is in the syntax ``Double.parseDouble`` accepts."""
     return _col(text).rlike(JAVA_DOUBLE_PATTERN)
 
 
 def parse_java_double(text: Column | str) -> Column:
-    """The double value of trimmed text in Java syntax, null when it does not parse.
+    """The double value of text as ``Double.parseDouble`` reads it, null when it does not parse.
 
-    Spark's string-to-double cast first runs Java's own parser (sign, exponent, hex and
-    ``f``/``d`` suffixes included) and only when that fails accepts spellings of its own such
-    as ``inf`` or ``nan``. Those can only produce NaN or an infinity, so the full syntax check
-    runs just for such results; every other value is exactly ``Double.parseDouble``'s.
+    Java's parser first trims characters up to U+0020, then accepts a sign, digits with an
+    optional point and exponent, hex forms and ``f``/``d`` suffixes, ``NaN`` and ``Infinity``.
+    Spark's string-to-double cast runs that same parser and only when it fails accepts
+    spellings of its own such as ``inf`` or ``nan``. Those can only produce NaN or an infinity,
+    so the full syntax check runs just for such results.
     """
     text = _col(text)
     value = text.try_cast("double")
     special = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
-    return F.when(special, F.when(is_java_double(text), value)).otherwise(value)
+    return F.when(special, F.when(is_java_double(trim_control(text)), value)).otherwise(value)
 
 
 def as_money(amount: Column | str) -> Column:

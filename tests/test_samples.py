@@ -250,13 +250,15 @@ def test_malformed_lines(spark, bad):
 def test_java_double_forms(spark):
     from quarry.functions.numeric import parse_java_double
 
-    texts = ["12", "-1.5", "+.5", "5.", "1e3", "1E-2", "2.5f", "NaN", "-Infinity", "0x1p3", "1_0", "e5", ".", "1e", "inf", "nan"]
+    texts = ["12", "-1.5", "+.5", "5.", "1e3", "1E-2", "2.5f", "NaN", "-Infinity", "0x1p3", "1_0", "e5", ".", "1e", "inf", "nan",
+             "0 ", " NaN ", "\tInfinity", " inf"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = {r.t: r.v for r in df.select("t", parse_java_double("t").alias("v")).collect()}
     assert got["12"] == 12.0 and got["-1.5"] == -1.5 and got["+.5"] == 0.5 and got["5."] == 5.0
     assert got["1e3"] == 1000.0 and got["1E-2"] == 0.01 and got["2.5f"] == 2.5 and got["0x1p3"] == 8.0
     assert got["NaN"] != got["NaN"] and got["-Infinity"] == float("-inf")
-    for t in ["1_0", "e5", ".", "1e", "inf", "nan"]:
+    assert got["0 "] == 0.0 and got[" NaN "] != got[" NaN "] and got["\tInfinity"] == float("inf")
+    for t in ["1_0", "e5", ".", "1e", "inf", "nan", " inf"]:
         assert got[t] is None
 
 

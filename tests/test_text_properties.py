@@ -93,7 +93,9 @@ JAVA_DECIMAL = re.compile(r"[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][
 
 
 def java_decimal_value(text: str):
-    """Double.parseDouble for the decimal forms (hex forms are checked separately)."""
+    """Double.parseDouble for the decimal forms (hex forms are checked separately): the text
+    is trimmed of characters up to U+0020 first, as Java does."""
+    text = java_trim(text)
     if not JAVA_DECIMAL.fullmatch(text):
         return "invalid"
     body = re.sub(r"[fFdD]$", "", text) if not text.lstrip("+-").startswith(("NaN", "Infinity")) else text
@@ -105,7 +107,7 @@ def java_decimal_value(text: str):
 def test_java_double_parsing_matches_python(spark, texts):
     rows = _frame(spark, texts).select("i", "t", parse_java_double("t").alias("v")).orderBy("i").collect()
     for text, row in zip(texts, rows):
-        if text.lstrip("+-").lower().startswith("0x"):
+        if java_trim(text).lstrip("+-").lower().startswith("0x"):
             continue
         expected = java_decimal_value(text)
         if expected == "invalid":
