@@ -116,3 +116,19 @@ def test_java_double_parsing_matches_python(spark, texts):
             assert row.v != row.v, text
         else:
             assert row.v == expected, text
+
+
+MONEY = st.lists(st.integers(-10**11, 10**11).map(lambda cents: cents / 100), min_size=1, max_size=60)
+
+
+@settings(max_examples=15, deadline=None)
+@given(MONEY, st.integers(1, 7))
+def test_exact_sum_equals_decimal_sum_under_any_partitioning(spark, values, parts):
+    from decimal import Decimal
+
+    from quarry.functions.numeric import exact_sum
+
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    expected = float(sum(Decimal(repr(v)) for v in values))
+    assert df.repartition(parts).agg(exact_sum("v")).first()[0] == expected
+    assert df.coalesce(1).agg(exact_sum("v")).first()[0] == expected
