@@ -25,6 +25,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
+    VariantType,
 )
 
 from quarry.functions.numeric import exact_sum
@@ -80,16 +81,40 @@ def decode_topic(records: DataFrame) -> DataFrame:
     """Key and value as text; a Kafka source delivers them as bytes."""
     out = records
     for c in ("key", "value"):
-        if isinstance(records.schema[c].dataType, BinaryType):
+        if c in records.columns and isinstance(records.schema[c].dataType, BinaryType):
             out = out.withColumn(c, F.col(c).cast("string"))
     return out
 
 
+def _json_text_field(value) -> object:
+    """A JSON value kept only when it is a string (its decoded text), else null."""
+    return F.when(F.schema_of_variant(value) == F.lit("STRING"), F.variant_get(value, "$", "string"))
+
+
 def parse_order_events(records: DataFrame, schema: StructType = ORDER_EVENT_SCHEMA) -> DataFrame:
-    """``partition, offset`` and the JSON fields of each record's value, one row per record."""
-    parsed = F.from_json(F.col("value"), schema, {"mode": "PERMISSIVE"})
+    """``partition, offset`` and the JSON fields of each record's value, one row per record.
+
+    One ``from_json`` pass parses every value. Numeric fields are read as their declared type,
+    which already gives null for strings, words and other JSON types. Text and timestamp fields
+    are read as variants first and kept only when the JSON value is a string: Spark would
+    otherwise render a number or object into a text field as its JSON text, and read a number
+    into a timestamp as epoch seconds.
+    """
+    textual = {f.name for f in schema.fields if isinstance(f.dataType, (StringType, TimestampType))}
+    parse_schema = StructType(
+        [StructField(f.name, VariantType()) if f.name in textual else f for f in schema.fields]
+    )
+    parsed = F.from_json(F.col("value"), parse_schema, {"mode": "PERMISSIVE"})
+    fields = []
+    for f in schema.fields:
+        c = F.col(f"e.{f.name}")
+        if f.name in textual:
+            c = _json_text_field(c)
+            if isinstance(f.dataType, TimestampType):
+                c = c.try_cast("timestamp")
+        fields.append(c.alias(f.name))
     return decode_topic(records).select("partition", "offset", parsed.alias("e")).select(
-        "partition", "offset", *[F.col(f"e.{f.name}").alias(f.name) for f in schema.fields]
+        "partition", "offset", *fields
     )
 
 

@@ -343,3 +343,31 @@ def test_first_line_copies_dropped(spark):
     )
     kept = sorted(r.line for r in txt.drop_first_line_copies(df).collect())
     assert kept == ["1,2,3.0", "4,5,6.0", "orderId,customerId,amount "]
+
+
+def test_topic_value_parsing_rules(spark):
+    import datetime as dt
+
+    from quarry.streaming.topic import parse_order_events
+
+    # Made-up topic values: good, wrongly typed, truncated and empty.
+    values = [
+        '{"order_id":1,"customer_id":2,"product_id":3,"quantity":4,"amount":5.5,"currency":"USD","status":"paid","event_ts":"2025-01-01T04:06:41Z"}',
+        '{"order_id":"1","quantity":"three","amount":"12.5","status":5,"currency":true,"event_ts":1700000000}',
+        '{"order_id":7,"quantity":2.0,"amount":3,"status":{"a":1},"currency":"U\\"S\\u00e9"}',
+        '{"order_id":8,"amount":12',
+        "",
+    ]
+    records = spark.createDataFrame([(0, i, v) for i, v in enumerate(values)], "partition int, offset bigint, value string")
+    got = {r.offset: r for r in parse_order_events(records).collect()}
+    assert len(got) == 5
+    good = got[0]
+    assert (good.order_id, good.customer_id, good.product_id, good.quantity, good.amount) == (1, 2, 3, 4, 5.5)
+    assert (good.currency, good.status) == ("USD", "paid")
+    assert good.event_ts.astimezone(dt.timezone.utc) == dt.datetime(2025, 1, 1, 4, 6, 41, tzinfo=dt.timezone.utc)
+    typed = got[1]
+    assert all(getattr(typed, c) is None for c in ["order_id", "quantity", "amount", "status", "currency", "event_ts"])
+    mixed = got[2]
+    assert (mixed.order_id, mixed.quantity, mixed.amount, mixed.status, mixed.currency) == (7, None, 3.0, None, 'U"Sé')
+    for broken in (got[3], got[4]):
+        assert all(v is None for k, v in broken.asDict().items() if k not in ("partition", "offset"))
