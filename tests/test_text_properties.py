@@ -132,3 +132,48 @@ def test_exact_sum_equals_decimal_sum_under_any_partitioning(spark, values, part
     expected = float(sum(Decimal(repr(v)) for v in values))
     assert df.repartition(parts).agg(exact_sum("v")).first()[0] == expected
     assert df.coalesce(1).agg(exact_sum("v")).first()[0] == expected
+
+
+LINE_CHARS = st.sampled_from(list("0123456789,. \t\r-+eEdfxXpNaI/"))
+LINES = st.lists(
+    st.one_of(
+        st.text(LINE_CHARS, max_size=16),
+        st.sampled_from(["orderId,customerId,amount", "orderId,customerId,amount\r", " 1 , 2 , 3.5 ", "1,2,NaN", "1,2,Infinity,x"]),
+    ),
+    min_size=1,
+    max_size=40,
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(LINES)
+def test_delimited_parsing_matches_python(spark, lines):
+    from quarry.sources.delimited import parse_delimited
+
+    df = spark.createDataFrame(
+        [("f", i + 1, line) for i, line in enumerate(lines)], "file_name string, line_no bigint, line string"
+    )
+    records, rejects = parse_delimited(df, mode="permissive")
+    got_records = {r.line_no: (r.orderId, r.customerId, r.amount) for r in records.collect()}
+    got_rejects = {r.line_no for r in rejects.collect()}
+
+    want_records, want_rejects = {}, set()
+    for i, line in enumerate(lines, start=1):
+        if line == "orderId,customerId,amount" or all(ord(c) <= 0x20 for c in line):
+            continue
+        parts = line.split(",")
+        value = java_decimal_value(parts[2]) if len(parts) >= 3 else "invalid"
+        if java_trim(parts[2] if len(parts) >= 3 else "").lstrip("+-").lower().startswith("0x"):
+            continue
+        if value == "invalid":
+            want_rejects.add(i)
+        else:
+            want_records[i] = (java_trim(parts[0]), java_trim(parts[1]), value)
+    hex_lines = {i for i, line in enumerate(lines, start=1)
+                 if len(line.split(",")) >= 3 and java_trim(line.split(",")[2]).lstrip("+-").lower().startswith("0x")}
+    assert got_rejects - hex_lines == want_rejects
+    for i, want in want_records.items():
+        have = got_records[i]
+        assert have[:2] == want[:2]
+        assert (have[2] != have[2] and want[2] != want[2]) or have[2] == want[2]
+    assert set(got_records) - hex_lines == set(want_records)
