@@ -232,3 +232,21 @@ def test_lookup_map_refuses_repeated_keys(spark):
     dim = spark.createDataFrame([(1, "a"), (1, "b")], "id int, name string")
     with pytest.raises(ValueError):
         udfs.lookup_map(dim, "id", "name")
+
+
+def test_stream_state_width_is_recorded_in_the_checkpoint(spark, odd_dir):
+    import json
+    import os
+
+    from quarry.session import scratch_dir
+
+    events = tp.parse_order_events(tp.read_topic_stream(spark, "parquet", odd_dir, {"pathGlobFilter": "order_topic.parquet"}))
+    out, checkpoint = scratch_dir(spark, "width-out"), scratch_dir(spark, "width-checkpoint")
+    tp.complete_to_parquet(tp.running_totals(events), out, checkpoint, state_partitions=3)
+    local = checkpoint.replace("file:", "")
+    with open(os.path.join(local, "offsets", "0")) as fh:
+        meta = json.loads(fh.read().splitlines()[1])
+    assert meta["conf"]["spark.sql.shuffle.partitions"] == "3"
+    assert tp.read_latest_epoch(spark, out).count() == tp.running_totals(
+        tp.parse_order_events(read_dataset(spark, odd_dir, "order_topic"))
+    ).count()
