@@ -168,3 +168,14 @@ def test_copartitioned_join_with_mixed_integer_keys(spark):
     joined = jn.join_copartitioned(left, right, "k", 4)
     assert plan_text(joined).count("Exchange hashpartitioning") == 2
     assert joined.count() == 50
+
+
+def test_spreading_leaves_wide_inputs_alone(spark):
+    from quarry.operators.layout import spread_if_narrow
+
+    wide = spark.range(1000).repartition(16)
+    assert spread_if_narrow(wide, 8) is wide
+    narrow = spark.range(1000).coalesce(1)
+    spread = spread_if_narrow(narrow, 8)
+    assert spread.rdd.getNumPartitions() == 8
+    assert "RoundRobinPartitioning(8)" in plan_text(spread)
