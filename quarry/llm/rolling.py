@@ -139,13 +139,16 @@ def sliding_min(a: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(a[: len(a) - rest], a[rest:]) if rest else a
 
 
-def grouped_windows(ranges: Ranges, bounds: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+def grouped_windows(
+    ranges: Ranges, bounds: np.ndarray, window: int, longest: int = 1 << 40
+) -> tuple[np.ndarray, ...]:
     """Cut all windows of ``window`` symbols that lie in one row into runs with the same key.
 
     A window's key is the smallest fingerprint of the half-length pieces in it, so equal windows
     have equal keys wherever they stand. Neighbouring windows mostly share theirs, so there are
     about 13 times fewer runs than windows of 50. Returns first window, number of windows, key,
-    and the fingerprint of all symbols that the run's windows cover.
+    and the fingerprint of all symbols that the run's windows cover. Runs over ``longest`` windows,
+    as in a text that repeats one symbol, are cut into several.
     """
     piece = (window + 1) // 2
     pieces = ranges.windows(piece)
@@ -166,6 +169,10 @@ def grouped_windows(ranges: Ranges, bounds: np.ndarray, window: int) -> tuple[np
     last[:-1] &= (key[1:] != key[:-1]) | ~whole[1:]
     start = np.flatnonzero(new)
     stop = np.flatnonzero(last) + 1
+    if len(start) and (parts := (stop - start + longest - 1) // longest).max() > 1:
+        end = np.repeat(stop, parts)
+        start = np.repeat(start, parts) + longest * (np.arange(len(end)) - np.repeat(np.cumsum(parts) - parts, parts))
+        stop = np.minimum(start + longest, end)
     return start, stop - start, key[start], ranges.of(start, stop - 1 + window)
 
 

@@ -23,7 +23,10 @@ from pyspark.sql import functions as F
 
 from quarry.llm import rolling, tables
 
-_RUNS = "doc_id long, start long, passages long, half long, whole long"
+# A run's first byte and number of passages in one number, as hundreds of millions of runs are
+# sorted: place = start * _MOST + passages - 1.
+_MOST = 1 << 12
+_RUNS = "doc_id long, place long, half long, whole long"
 
 
 def _half_ranks(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -32,14 +35,14 @@ def _half_ranks(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
             ids = batch.column("doc_id").to_numpy()
             for first, stop, data, bounds in rolling.slices(batch.column("text")):
                 ranges = rolling.Ranges(rolling.byte_codes(data))
-                start, count, half, whole = rolling.grouped_windows(ranges, bounds, length)
+                start, count, half, whole = rolling.grouped_windows(ranges, bounds, length, _MOST)
                 row = np.searchsorted(bounds, start, side="right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(x)
-                        for x in (ids[first + row], start - bounds[row], count, half.view(np.int64), whole.view(np.int64))
+                        for x in (ids[first + row], (start - bounds[row]) * _MOST + count - 1, half.view(np.int64), whole.view(np.int64))
                     ],
-                    ["doc_id", "start", "passages", "half", "whole"],
+                    ["doc_id", "place", "half", "whole"],
                 )
 
     return run
@@ -88,10 +91,21 @@ def repeated_runs(docs: DataFrame, length: int = 50) -> DataFrame:
         .withColumn("shared", F.min("doc_id").over(same_half) < F.max("doc_id").over(same_half))
         .withColumn("texts_differ", F.min("whole").over(same_half) < F.max("whole").over(same_half))
         .where("shared AND (repeats OR texts_differ)")
-        .drop("shared", "texts_differ"),
+        .select(
+            "doc_id",
+            F.floor(F.col("place") / _MOST).alias("start"),
+            (F.col("place") % _MOST + 1).alias("passages"),
+            F.expr("if(repeats, null, half)").alias("half"),
+            F.expr("if(repeats, whole, null)").alias("whole"),
+        ),
         "half-ranks",
     )
-    unsure = ranked.where("NOT repeats").groupBy("doc_id").agg(F.collect_list(F.struct("start", "passages", "half")).alias("runs"))
+    unsure = tables.stored(
+        ranked.where("half IS NOT NULL")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("start", "passages", "half")).alias("runs")),
+        "unsure-runs",
+    )
     passage = Window.partitionBy("half", "rank")
     single = (
         texts.join(unsure, "doc_id")
@@ -102,7 +116,7 @@ def repeated_runs(docs: DataFrame, length: int = 50) -> DataFrame:
         .where("doc_id > first")
         .select("doc_id", (F.col("start") + F.col("at")).alias("start"), F.lit(1).cast("long").alias("passages"), F.col("rank").alias("whole"))
     )
-    return ranked.where("repeats").select("doc_id", "start", "passages", "whole").unionByName(tables.stored(single, "pair-ranks"))
+    return ranked.where("half IS NULL").select("doc_id", "start", "passages", "whole").unionByName(tables.stored(single, "pair-ranks"))
 
 
 def _cut(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

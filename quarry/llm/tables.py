@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,13 +24,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared scratch folder and read it back.
 
     This cuts the lineage, so a lost executor costs only the tasks after this point. The shuffle
-    files that led here are no longer needed; Spark's cleaner deletes them once the JVM has
-    collected the plan's objects, which is asked for here as large jobs can fill a disk first.
+    files that led here are no longer needed; Spark's cleaner deletes them once Python and the JVM
+    have collected the plan's objects, which is asked for here as large jobs can fill a disk first.
     """
     spark = df.sparkSession
     path = scratch_dir(spark, name)
     df.write.parquet(path)
     schema = df.schema
     del df
+    gc.collect()
     spark.sparkContext._jvm.System.gc()
     return spark.read.schema(schema).parquet(path)
