@@ -64,12 +64,9 @@ def slices(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int, in
     Yields first row, row after the last, the bytes, and the row bounds within them. A null text
     is empty. A longer single text is one slice.
     """
-    if pa.types.is_large_string(column.type) or pa.types.is_large_binary(column.type):
-        width = np.int64
-    else:
-        width = np.int32
+    width = np.int64 if pa.types.is_large_string(column.type) else np.int32
     if column.null_count:
-        column = column.fill_null("" if pa.types.is_string(column.type) or width is np.int64 else b"")
+        column = column.fill_null("")
     n = len(column)
     if not n:
         return
