@@ -119,7 +119,7 @@ def repeated_runs(docs: DataFrame, length: int = 50) -> DataFrame:
     return ranked.where("half IS NULL").select("doc_id", "start", "passages", "whole").unionByName(tables.stored(single, "pair-ranks"))
 
 
-def _cut(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _cut(length: int, as_text: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.column("row")
@@ -143,13 +143,16 @@ def _cut(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
                 left = np.concatenate([[0], np.cumsum(~gone)])
                 kept = data[~gone].tobytes()
                 at = left[bounds]
+                kept = [kept[a:b] for a, b in zip(at[:-1], at[1:])]
+                if as_text:
+                    kept = [x.decode(errors="ignore") for x in kept]
                 yield pa.RecordBatch.from_arrays(
                     [
                         rows.slice(first, stop - first),
                         pa.array(np.diff(bounds)),
                         pa.array(np.diff(bounds) - np.diff(at)),
                         pa.array(np.diff(rises[bounds])),
-                        pa.array([kept[a:b] for a, b in zip(at[:-1], at[1:])], pa.binary()),
+                        pa.array(kept, pa.string() if as_text else pa.binary()),
                     ],
                     ["row", "n_bytes", "n_removed", "n_spans", "kept"],
                 )
@@ -157,12 +160,13 @@ def _cut(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
     return run
 
 
-def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, as_text: bool = False) -> DataFrame:
     """Cut every byte covered by a passage that also starts in a document with a smaller id.
 
     ``docs`` needs ``doc_id`` and ``text``; any other columns may follow. Returns one row per input
     row: ``row`` (the input row), ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and
-    ``kept`` (the remaining bytes; a cut may fall inside a character). Passages are judged on the
+    ``kept`` (the remaining bytes; with ``as_text`` a string, without characters that a cut went
+    through). Passages are judged on the
     input, not on what is left. A null text is empty. Rows without an id lose nothing and take
     nothing from others; rows that share an id do not count against each other. An empty table
     gives an empty result.
@@ -173,7 +177,10 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     return (
         whole_rows.join(runs, "id", "left")
         .select("row", "runs")
-        .mapInArrow(_cut(length), f"row {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
+        .mapInArrow(
+            _cut(length, as_text),
+            f"row {kind}, n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}",
+        )
     )
 
 
