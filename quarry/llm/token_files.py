@@ -26,11 +26,15 @@ _BLOCK_IDS = 1 << 18
 _BLOCKS = "shard int, block int, doc_ids array<long>, sizes array<long>, bits binary, marks array<long>"
 _CUTS = np.zeros(256, bool)
 _CUTS[[0x20, 0x0A]] = True
+# Between an ASCII letter and one of these marks there is always a token bound.
+_LETTERS, _MARKS = np.zeros((2, 256), bool)
+_LETTERS[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
+_MARKS[list(b",.;:!?")] = True
 
 
 class _Encoder:
-    """Token ids of many texts. No token spans white space, so texts are cut at spaces and line
-    ends, and each distinct piece is encoded once while it stays in the cache."""
+    """Token ids of many texts. Texts are cut where no token can span: at spaces and line ends, and
+    before punctuation. Each distinct piece is encoded once while it stays in the cache."""
 
     def __init__(self, vocabulary: str, cached: int = 400_000):
         from tokenizers import Tokenizer
@@ -39,7 +43,9 @@ class _Encoder:
 
     def ids(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and each row's bounds among them."""
-        start, stop, rows = rolling.words(data, bounds, _CUTS)
+        breaks = np.flatnonzero(_LETTERS[data[:-1]] & _MARKS[data[1:]]) + 1
+        start, stop, _ = rolling.words(data, np.union1d(bounds, breaks), _CUTS)
+        rows = np.searchsorted(start, bounds)
         if not len(start):
             return np.zeros(0, np.uint32), np.zeros(len(bounds), np.int64)
         ends = np.concatenate([[0], np.cumsum(stop - start)]).astype(np.int32)
