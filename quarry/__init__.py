@@ -2,7 +2,7 @@
 
 Subpackages:
 
-* ``functions`` - column expressions (tokenizing, normalizing, exact money sums, UTC dates).
+* ``functions`` - column expressions (tokenizing, normalizing, sums of amounts, UTC dates).
 * ``sources``   - reading and writing text, CSV, Parquet, ORC and catalog tables; delimited-line parsing.
 * ``operators`` - relational, text, join, layout and user-function operators over DataFrames.
 * ``streaming`` - message-topic decoding, append sinks and running totals with Structured Streaming.

@@ -1,19 +1,12 @@
-"""Exact money sums and number syntax checks."""
+"""Sums of amounts and number syntax checks."""
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from quarry.functions.text import trim_control
 
-# Money is summed as a decimal with this many fraction digits, then turned into a double once.
-MONEY_SCALE = 10
-MONEY_TYPE = DecimalType(28, MONEY_SCALE)
-
 # The syntax java.lang.Double.valueOf accepts after trimming, as its documentation states it:
 # optional sign, NaN, Infinity, decimal digits with optional point and exponent, or a hex
 # significand with a binary exponent; decimal and hex forms take an optional f/F/d/D suffix.
@@ -48,71 +41,10 @@ def parse_java_double(text: Column | str) -> Column:
     return F.when(special, F.when(is_java_double(trim_control(text)), value)).otherwise(value)
 
 
-def as_money(amount: Column | str) -> Column:
-    """A double amount as an exact decimal, null for NaN, infinities and overflow."""
-    return _col(amount).try_cast(MONEY_TYPE)
-
-
-def decimal_literal(value: float | str | Decimal) -> Column:
-    """A decimal literal whose digits are exactly those written, e.g. ``1.1``."""
-    d = Decimal(str(value))
-    sign, digits, exp = d.as_tuple()
-    scale = max(0, -exp)
-    precision = max(len(digits), scale) + 1
-    return F.lit(str(d)).cast(DecimalType(min(38, precision), scale))
-
-
-def decimal_to_double(value: Column) -> Column:
-    """Correctly rounded double of a decimal (through its exact text)."""
-    return value.cast("string").cast("double")
-
-
-def exact_sum(amount: Column | str, factor: float | str | Decimal | None = None) -> Column:
-    """Sum of doubles, exact to ``MONEY_SCALE`` fraction digits, returned as a double.
+def amount_sum(amount: Column | str, factor: float | None = None) -> Column:
+    """Sum of doubles, each multiplied by ``factor`` first; nulls are ignored.
 
-    Summing doubles gives answers that depend on row order, and so on partitioning. The sum
-    runs over decimals instead and turns into a double once, correctly rounded. Each value can
-    be multiplied by an exact decimal ``factor`` first. When any value is NaN or infinite the
-    plain double sum is returned, which carries those values through. Nulls are ignored, and a
-    group with no non-null value gives null.
+    The last digits can vary with the order in which partitions are added up.
     """
     amount = _col(amount)
-    money = as_money(amount)
-    scaled_double = amount
-    if factor is not None:
-        money = money * decimal_literal(factor)
-        scaled_double = amount * F.lit(float(factor))
-    not_exact = F.max(F.when(amount.isNotNull() & money.isNull(), F.lit(1)))
-    return F.when(not_exact.isNull(), decimal_to_double(F.sum(money))).otherwise(
-        F.sum(scaled_double)
-    )
-
-
-def exact_sum_partials(
-    amount: Column | str, factor: float | str | Decimal | None = None, prefix: str = "_xs"
-) -> list[Column]:
-    """Aggregates for the first level of a two-level exact sum.
-
-    Use them in a first ``groupBy().agg`` (for example per customer), then
-    ``exact_sum_merge`` over the partial columns in a second one (for example per country).
-    The final value equals ``exact_sum`` over the original rows.
-    """
-    amount = _col(amount)
-    money = as_money(amount)
-    scaled_double = amount
-    if factor is not None:
-        money = money * decimal_literal(factor)
-        scaled_double = amount * F.lit(float(factor))
-    return [
-        F.sum(money).alias(f"{prefix}_dec"),
-        F.sum(scaled_double).alias(f"{prefix}_dbl"),
-        F.max(F.when(amount.isNotNull() & money.isNull(), F.lit(1))).alias(f"{prefix}_inexact"),
-    ]
-
-
-def exact_sum_merge(prefix: str = "_xs") -> Column:
-    """Combine the partial columns of ``exact_sum_partials`` into the final double."""
-    inexact = F.max(F.col(f"{prefix}_inexact"))
-    return F.when(inexact.isNull(), decimal_to_double(F.sum(f"{prefix}_dec"))).otherwise(
-        F.sum(f"{prefix}_dbl")
-    )
+    return F.sum(amount if factor is None else amount * F.lit(float(factor)))

@@ -101,11 +101,10 @@ def checked_broadcast(
     max_rows: int = DEFAULT_BROADCAST_ROWS,
     max_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Mark ``df`` for broadcast only when it passes the size check.
-
-    A larger table comes back unmarked and Spark plans a shuffled join for it instead.
-    """
-    return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
+    """Mark ``df`` for broadcast; a table that fails the size check raises ``ValueError``."""
+    if not fits_broadcast(df, max_rows, max_bytes):
+        raise ValueError(f"the table is too large to broadcast: over {max_rows} rows or {max_bytes} bytes")
+    return F.broadcast(df)
 
 
 def join_with_strategy(

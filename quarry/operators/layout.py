@@ -130,23 +130,3 @@ def materialize_once(
     finally:
         stored.unpersist()
     return [spark.read.parquet(p) for p in outputs]
-
-
-def spread_if_narrow(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Deal rows round-robin over ``min_partitions`` when the input has fewer partitions.
-
-    Per-row CPU work such as tokenizing or parsing runs one task per partition, so a table
-    stored as a few large row groups would keep most cores idle. A large input already has
-    more partitions than that and is returned unchanged, with no shuffle. The default width is
-    the number of cores the application has (``defaultParallelism``). Where the partition
-    count cannot be read (a remote Spark Connect session), the input is returned unchanged.
-    """
-    try:
-        if min_partitions is None:
-            min_partitions = df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if current < min_partitions:
-        return df.repartition(min_partitions)
-    return df

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarry.functions.dates import utc_date
-from quarry.functions.numeric import exact_sum
+from quarry.functions.numeric import amount_sum
 
 # -- projections and filters -----------------------------------------------------------------
 
@@ -105,9 +105,9 @@ def sum_by_key(df: DataFrame, key: str | Sequence[str], value: str, alias: str)
 def money_by_key(
     df: DataFrame, key: str | Sequence[str], value: str, alias: str, factor: float | None = None
 ) -> DataFrame:
-    """Exact sum of a money column per key (see ``exact_sum``)."""
+    """Sum of an amount column per key (see ``amount_sum``)."""
     keys = [key] if isinstance(key, str) else list(key)
-    return df.groupBy(*keys).agg(exact_sum(value, factor).alias(alias))
+    return df.groupBy(*keys).agg(amount_sum(value, factor).alias(alias))
 
 
 def count_by_key(df: DataFrame, key: str | Sequence[str], alias: str = "count") -> DataFrame:
@@ -156,12 +156,12 @@ def group_stats(
 
 
 def global_aggregate(df: DataFrame, value: str) -> DataFrame:
-    """One row for the whole table: rows, null values and the exact total."""
+    """One row for the whole table: rows, null values and the total."""
     v = F.col(value)
     return df.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(v.isNull()).alias(f"null_{value}s"),
-        exact_sum(value).alias(f"total_{value}"),
+        amount_sum(value).alias(f"total_{value}"),
     )
 
 

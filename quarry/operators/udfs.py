@@ -211,14 +211,11 @@ def broadcast_lookup(
 ) -> DataFrame:
     """Add ``name`` = the dimension value of each row's ``key``, null when absent or null.
 
-    Within the size bound the lookup is a map carried in the plan, so there is no join and no
-    shuffle. Beyond it the same result comes from a left join that Spark plans itself.
+    The lookup is a map carried in the plan, so there is no join and no shuffle. A larger table,
+    or one with repeated keys, raises ``ValueError``.
     """
-    if fits_broadcast(dim, max_rows):
-        mapping = lookup_map(dim, dim_key, dim_value, max_rows)
-        return df.withColumn(name, F.try_element_at(mapping, F.col(key)))
-    right = dim.select(F.col(dim_key).alias("_k"), F.col(dim_value).alias(name))
-    return df.join(right, df[key] == right["_k"], "left").drop("_k")
+    mapping = lookup_map(dim, dim_key, dim_value, max_rows)
+    return df.withColumn(name, F.try_element_at(mapping, F.col(key)))
 
 
 # -- side counters -----------------------------------------------------------------------------

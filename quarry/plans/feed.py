@@ -1,18 +1,13 @@
 """Jobs over partner CSV export lines: header removal, parsing with rejects, customer totals
-and the whole ingest into a Parquet folder.
-
-Parsing is per-line CPU work, so an export stored as a few large row groups is spread over
-all cores first; a large export already has enough partitions and is not shuffled.
-"""
+and the whole ingest into a Parquet folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.functions.numeric import exact_sum
-from quarry.operators.layout import spread_if_narrow
+from quarry.functions.numeric import amount_sum
 from quarry.operators.relational import sort_ascending
-from quarry.operators.text import drop_header
+from quarry.operators.text import drop_first_line_copies, drop_header
 from quarry.session import scratch_dir
 from quarry.sources.delimited import ORDER_HEADER, RECORD_FIELDS, parse_delimited, records_to_table
 from quarry.sources.files import read_dataset, write_parquet
@@ -21,7 +16,7 @@ FEED_KEYS = ("file_name", "line_no")
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_if_narrow(read_dataset(spark, data_dir, "feed_lines"))
+    return read_dataset(spark, data_dir, "feed_lines")
 
 
 def feed_without_header(spark: SparkSession, data_dir: str, header: str = ORDER_HEADER) -> DataFrame:
@@ -34,6 +29,19 @@ SELECT file_name, line_no, line FROM feed_lines WHERE line <> 'orderId,customerI
 """
 
 
+def feed_without_first_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export lines without a header that is not known in advance: the first line of the first
+    file, and every line equal to it."""
+    lines = read_dataset(spark, data_dir, "feed_lines").select(*FEED_KEYS, "line")
+    return drop_first_line_copies(lines, "line", FEED_KEYS)
+
+
+FEED_WITHOUT_FIRST_LINE_SQL = """
+SELECT file_name, line_no, line FROM feed_lines
+WHERE line <> (SELECT line FROM feed_lines ORDER BY file_name, line_no LIMIT 1)
+"""
+
+
 def parsed_feed(spark: SparkSession, data_dir: str, mode: str = "permissive") -> DataFrame:
     """Valid export lines parsed by position into (orderId, customerId, amount) records.
 
@@ -89,16 +97,16 @@ SELECT orderId, customerId, amount FROM ({PARSED_FEED_SQL})
 def totals_per_customer(
     records: DataFrame, key: str = "customerId", amount: str = "amount", out: str = "totalAmount"
 ) -> DataFrame:
-    """Exact amount total per customer key, sorted ascending by key (code point order for
+    """Amount total per customer key, sorted ascending by key (code point order for
     text keys, numeric order for number keys)."""
-    totals = records.groupBy(key).agg(exact_sum(amount).alias(out))
+    totals = records.groupBy(key).agg(amount_sum(amount).alias(out))
     return sort_ascending(totals, [key])
 
 
 def customer_totals_from_feed(
     spark: SparkSession, data_dir: str, reject_dir: str | None = None
 ) -> DataFrame:
-    """Exact order total per customer id text from the valid export lines, sorted by id.
+    """Order total per customer id text from the valid export lines, sorted by id.
 
     Malformed lines are written to ``reject_dir`` (a new scratch folder by default; a folder
     passed in must not exist yet) before the totals are returned; customer ids stay text, so ``'9'`` sorts after ``'10'``.

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.numeric import exact_sum
+from quarry.functions.numeric import amount_sum
 from quarry.operators import joins as jn
 from quarry.session import scratch_dir, unique_name
 from quarry.sources.catalog import read_table, save_bucketed
@@ -204,17 +204,16 @@ FROM products p LEFT JOIN categories c ON p.category_id = c.id
 def product_categories_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products with a known category, joined in SQL text with a broadcast hint on categories.
 
-    The hint is only written when the category table passes the broadcast size check.
+    A category table that is too large to broadcast raises an error.
     """
     products_view, categories_view = unique_name("products"), unique_name("categories")
     products = read_dataset(spark, data_dir, "products")
-    categories = read_dataset(spark, data_dir, "categories")
+    categories = jn.checked_broadcast(read_dataset(spark, data_dir, "categories"))
     products.createOrReplaceTempView(products_view)
     categories.createOrReplaceTempView(categories_view)
-    hint = "/*+ BROADCAST(c) */" if jn.fits_broadcast(categories) else ""
     return spark.sql(
         f"""
-        SELECT {hint} p.product_id, p.title, c.name AS category_name
+        SELECT /*+ BROADCAST(c) */ p.product_id, p.title, c.name AS category_name
         FROM {products_view} p JOIN {categories_view} c ON p.category_id = c.id
         """
     )
@@ -279,7 +278,7 @@ def purchases_with_pair_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         "order_id", "customer_id", "product_id", "amount"
     ).filter(F.col("customer_id").isNotNull())
     totals = purchases.groupBy("customer_id", "product_id").agg(
-        F.count(F.lit(1)).alias("pair_rows"), exact_sum("amount").alias("pair_amount")
+        F.count(F.lit(1)).alias("pair_rows"), amount_sum("amount").alias("pair_amount")
     )
     joined = jn.join_composite_key(purchases, totals, ["customer_id", "product_id"])
     return joined.select("order_id", "customer_id", "product_id", "amount", "pair_rows", "pair_amount")

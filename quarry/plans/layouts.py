@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from quarry.functions.numeric import exact_sum
+from quarry.functions.numeric import amount_sum
 from quarry.operators import layout as lay
 from quarry.operators.relational import count_by_key, filter_compare
 from quarry.plans.words import normalized_tokens
@@ -134,7 +134,7 @@ def channel_totals_from_cache(spark: SparkSession, data_dir: str, threshold: flo
         base,
         [
             lambda b: count_by_key(b, "channel", "rows"),
-            lambda b: b.groupBy("channel").agg(exact_sum("amount").alias("total_amount")),
+            lambda b: b.groupBy("channel").agg(amount_sum("amount").alias("total_amount")),
         ],
         spark,
         name=unique_name("channel-totals"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from quarry.functions.dates import utc_year_range
-from quarry.functions.numeric import exact_sum_merge, exact_sum_partials
+from quarry.functions.numeric import amount_sum
 from quarry.operators import relational as rel
 from quarry.plans.sql import exact_sum_sql
 from quarry.session import unique_name
@@ -54,6 +54,20 @@ FROM purchases GROUP BY customer_id
 """
 
 
+def order_ids_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order id with its customer, one row each, the orders of a customer side by side.
+
+    Unlike a list per customer, no row grows with the number of orders.
+    """
+    purchases = read_dataset(spark, data_dir, "purchases").select("customer_id", "order_id")
+    return purchases.orderBy(F.col("customer_id").asc_nulls_last(), "order_id")
+
+
+ORDER_IDS_BY_CUSTOMER_SQL = """
+SELECT customer_id, order_id FROM purchases ORDER BY customer_id NULLS LAST, order_id
+"""
+
+
 def salary_stats_per_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headcount and salary count, average, minimum and maximum per department as stored."""
     staff = read_dataset(spark, data_dir, "staff_roster")
@@ -68,7 +82,7 @@ FROM staff_roster GROUP BY dept
 
 
 def purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row for all purchases: rows, null amounts and the exact total amount."""
+    """One row for all purchases: rows, null amounts and the total amount."""
     purchases = read_dataset(spark, data_dir, "purchases")
     return rel.global_aggregate(purchases, "amount")
 
@@ -302,18 +316,12 @@ GROUP BY l.status, l.display_order
 
 
 def customer_totals_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders and exact total amount per customer, written in SQL over a temporary view."""
+    """Orders and total amount per customer, written in SQL over a temporary view."""
     view = unique_name("purchases")
     read_dataset(spark, data_dir, "purchases").createOrReplaceTempView(view)
     return spark.sql(
         f"""
-        SELECT customer_id,
-               COUNT(*) AS orders,
-               CASE WHEN MAX(CASE WHEN amount IS NOT NULL
-                                   AND TRY_CAST(amount AS DECIMAL(28,10)) IS NULL THEN 1 END)
-                         IS NULL
-                    THEN CAST(CAST(SUM(TRY_CAST(amount AS DECIMAL(28,10))) AS STRING) AS DOUBLE)
-                    ELSE SUM(amount) END AS total_amount
+        SELECT customer_id, COUNT(*) AS orders, SUM(amount) AS total_amount
         FROM {view}
         GROUP BY customer_id
         """
@@ -342,15 +350,15 @@ def revenue_by_group(
 
     The filter is strict, applies before tax and reaches the Parquet scan. Facts are summed
     per join key before the join, so the join meets one row per key and a key holding a large
-    share of the facts costs no more than any other; the per-group sum then adds the exact
-    per-key sums. Groups are compared as stored; ties order by group, null last.
+    share of the facts costs no more than any other; the per-group sum then adds the per-key
+    sums. Groups are compared as stored; ties order by group, null last.
     """
     kept = rel.filter_compare(facts, amount, threshold, ">").filter(F.col(key).isNotNull())
-    per_key = kept.groupBy(key).agg(*exact_sum_partials(amount, factor=tax))
+    per_key = kept.groupBy(key).agg(amount_sum(amount, tax).alias("_key_total"))
     per_group = (
         per_key.join(dims.select(key, group), key)
         .groupBy(group)
-        .agg(exact_sum_merge().alias(out))
+        .agg(F.sum("_key_total").alias(out))
     )
     return per_group.orderBy(F.col(out).desc(), F.col(group).asc_nulls_last())
 
@@ -375,7 +383,7 @@ ORDER BY total_amount DESC, s.country NULLS LAST
 
 
 def category_sales(spark: SparkSession, data_dir: str, region: str = "US") -> DataFrame:
-    """Exact sales total per category for receipts whose region equals ``region`` exactly."""
+    """Sales total per category for receipts whose region equals ``region`` exactly."""
     receipts = read_dataset(spark, data_dir, "receipts")
     kept = receipts.filter(F.col("region") == F.lit(region))
     return rel.money_by_key(kept, "category", "amount", "total_sales")

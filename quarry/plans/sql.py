@@ -2,7 +2,7 @@
 
 
 def exact_sum_sql(expr: str, factor: str | None = None) -> str:
-    """DuckDB text for the exact money sum that ``quarry.functions.numeric.exact_sum`` computes."""
+    """DuckDB text for a sum of amounts over exact decimals."""
     money = f"CAST({expr} AS DECIMAL(28,10))"
     if factor is not None:
         money = f"{money} * {factor}"

@@ -21,8 +21,8 @@ EVENT_COLUMNS = [
 def _topic_stream(spark: SparkSession, data_dir: str, fmt: str, options: dict[str, str] | None) -> DataFrame:
     if fmt == "kafka":
         return tp.read_topic_stream(spark, "kafka", None, options)
-    opts = {"pathGlobFilter": f"{TOPIC_TABLE}.{fmt}", **(options or {})}
-    return tp.read_topic_stream(spark, fmt, data_dir, opts)
+    # the pattern matches the table as one file and as a folder of files
+    return tp.read_topic_stream(spark, fmt, f"{data_dir.rstrip('/')}/{TOPIC_TABLE}.{fmt}*", options)
 
 
 def order_events_from_stream(

@@ -1,23 +1,17 @@
-"""Jobs over raw text lines: blank-line filter, tokenizers and word counts.
-
-Text tables can arrive as a few very large files that Spark reads as few partitions; the
-tokenizing jobs spread lines over the application's cores first when there are more cores
-than partitions, so the per-token work and the partial counts run on every core.
-"""
+"""Jobs over raw text lines: blank-line filter, tokenizers and word counts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import text as txt
-from quarry.operators.layout import spread_if_narrow
 from quarry.sources.files import read_dataset
 
 WORD_KEYS = ["file_name", "line_no"]
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_if_narrow(read_dataset(spark, data_dir, "word_lines"))
+    return read_dataset(spark, data_dir, "word_lines")
 
 
 def visible_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,3 +103,16 @@ SELECT count, COUNT(*) AS n_words, list_sort(list(word)) AS words
 FROM ({NORMALIZED_WORD_COUNTS_SQL})
 GROUP BY count
 """
+
+
+def words_with_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word with its count, the words of one count side by side.
+
+    Unlike a list per count, no row grows with the number of words seen once.
+    """
+    return normalized_word_counts(spark, data_dir).select("count", "word").orderBy("count", "word")
+
+
+WORDS_WITH_FREQUENCY_SQL = f"""
+SELECT count, word FROM ({NORMALIZED_WORD_COUNTS_SQL}) ORDER BY count, word
+"""

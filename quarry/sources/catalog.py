@@ -76,10 +76,17 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 def analyze_table(spark: SparkSession, name: str, columns: Sequence[str]) -> None:
     """Compute and store table statistics and column statistics for ``columns``.
 
-    One scan does both: the column form also stores the table's size and row count.
+    One scan does both: the column form also stores the table's size and row count. Distinct
+    counts are estimates with a standard error of 1%, in place of Spark's default of 5%.
     """
     if not columns:
         spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS")
         return
     cols = ", ".join(f"`{c}`" for c in columns)
-    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR COLUMNS {cols}")
+    key = "spark.sql.statistics.ndv.maxError"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "0.01")
+    try:
+        spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR COLUMNS {cols}")
+    finally:
+        spark.conf.set(key, before)

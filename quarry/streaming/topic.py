@@ -28,7 +28,7 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from quarry.functions.numeric import exact_sum
+from quarry.functions.numeric import amount_sum
 
 # Column layout of a Kafka read, with key and value as text.
 TOPIC_SCHEMA = StructType(
@@ -121,7 +121,7 @@ def parse_order_events(records: DataFrame, schema: StructType = ORDER_EVENT_SCHE
 def running_totals(events: DataFrame, key: str = "customer_id", value: str = "amount") -> DataFrame:
     """Records and exact amount total per key; a null key is one group."""
     return events.groupBy(key).agg(
-        F.count(F.lit(1)).alias("records"), exact_sum(value).alias(f"total_{value}")
+        F.count(F.lit(1)).alias("records"), amount_sum(value).alias(f"total_{value}")
     )
 
 

@@ -127,7 +127,8 @@ def test_broadcast_check_bounds_bytes(spark):
     wide = spark.createDataFrame([("x" * 10_000,)] * 20, "t string")
     assert jn.fits_broadcast(wide, max_rows=100)
     assert not jn.fits_broadcast(wide, max_rows=100, max_bytes=100_000)
-    assert jn.checked_broadcast(wide, 100, 100_000) is wide
+    with pytest.raises(ValueError, match="too large"):
+        jn.checked_broadcast(wide, 100, 100_000)
     assert jn.checked_broadcast(wide, 100) is not wide
 
 
@@ -170,12 +171,9 @@ def test_copartitioned_join_with_mixed_integer_keys(spark):
     assert joined.count() == 50
 
 
-def test_spreading_leaves_wide_inputs_alone(spark):
-    from quarry.operators.layout import spread_if_narrow
+def test_line_jobs_shuffle_only_to_count(spark, small_dir):
+    from quarry.plans import feed, words
 
-    wide = spark.range(1000).repartition(16)
-    assert spread_if_narrow(wide, 8) is wide
-    narrow = spark.range(1000).coalesce(1)
-    spread = spread_if_narrow(narrow, 8)
-    assert spread.rdd.getNumPartitions() == 8
-    assert "RoundRobinPartitioning(8)" in plan_text(spread)
+    assert "Exchange" not in plan_text(feed.feed_without_header(spark, small_dir))
+    assert "Exchange" not in plan_text(words.whitespace_tokens(spark, small_dir))
+    assert plan_text(words.word_counts(spark, small_dir)).count("Exchange") == 1

@@ -169,8 +169,11 @@ def test_lookup_equals_left_join(spark, odd_dir):
     products = read_dataset(spark, odd_dir, "products").select("product_id", "category_id")
     categories = read_dataset(spark, odd_dir, "categories")
     by_map = udfs.broadcast_lookup(products, categories, "category_id", "id", "name", "category_name")
-    by_join = udfs.broadcast_lookup(products, categories, "category_id", "id", "name", "category_name", max_rows=1)
+    names = categories.selectExpr("id AS category_id", "name AS category_name")
+    by_join = products.join(names, "category_id", "left")
     assert bag(by_map) == bag(by_join.select(by_map.columns))
+    with pytest.raises(ValueError, match="more than 1 rows"):
+        udfs.broadcast_lookup(products, categories, "category_id", "id", "name", "category_name", max_rows=1)
     assert by_map.filter("category_name IS NULL").count() > 0
 
 

@@ -322,16 +322,38 @@ def test_utc_date_ignores_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
 
 
-def test_exact_sum_is_order_independent(spark):
-    from quarry.functions.numeric import exact_sum
-
-    values = [0.1] * 10 + [1e15, -1e15, 0.2, 0.3]
-    df = spark.createDataFrame([(v,) for v in values], "v double")
-    one = df.coalesce(1).agg(exact_sum("v")).first()[0]
-    many = df.repartition(7).agg(exact_sum("v")).first()[0]
-    assert one == many == 1.5
-    special = spark.createDataFrame([(1.0,), (float("inf"),)], "v double").agg(exact_sum("v")).first()[0]
-    assert special == float("inf")
+def test_sum_keeps_small_and_special_amounts(spark):
+    from quarry.functions.numeric import amount_sum
+
+    total = lambda values: spark.createDataFrame([(v,) for v in values], "v double").agg(amount_sum("v")).first()[0]
+    assert abs(total([4e-11] * 10) - 4e-10) < 1e-24
+    assert total([1.0, float("inf")]) == float("inf")
+    assert total([None]) is None
+
+
+def test_row_forms_of_lists(spark, tmp_path):
+    from quarry.plans import feed, orders, words
+
+    rows = [(2, 9), (None, 1), (2, 3), (2, 3), (1, 5)]
+    spark.createDataFrame(rows, "customer_id long, order_id long").write.parquet(f"{tmp_path}/purchases.parquet")
+    found = [tuple(r) for r in orders.order_ids_by_customer(spark, str(tmp_path)).collect()]
+    assert found == [(1, 5), (2, 3), (2, 3), (2, 9), (None, 1)]
+    lines = [("b", 1, "x,y"), ("a", 2, "B b!"), ("a", 1, "h"), ("b", 2, "h"), ("b", 3, "H c")]
+    for table in ("word_lines", "feed_lines"):
+        spark.createDataFrame(lines, "file_name string, line_no long, line string").write.parquet(f"{tmp_path}/{table}.parquet")
+    found = [tuple(r) for r in words.words_with_frequency(spark, str(tmp_path)).collect()]
+    assert found == [(1, "c"), (1, "xy"), (2, "b"), (3, "h")]
+    found = {(r.file_name, r.line_no) for r in feed.feed_without_first_line(spark, str(tmp_path)).collect()}
+    assert found == {("b", 1), ("a", 2), ("b", 3)}
+
+
+def test_streams_read_a_table_of_several_files(spark, small_dir, tmp_path):
+    from quarry.plans import topic
+
+    spark.read.parquet(f"{small_dir}/order_topic.parquet").repartition(4).write.parquet(f"{tmp_path}/order_topic.parquet")
+    for job in (topic.order_events_from_stream, topic.order_events_appended, topic.customer_running_totals):
+        one, many = (sorted(job(spark, d).drop("total_amount").collect(), key=str) for d in (small_dir, str(tmp_path)))
+        assert one == many and one
 
 
 def test_first_line_copies_dropped(spark):

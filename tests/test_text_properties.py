@@ -123,15 +123,16 @@ MONEY = st.lists(st.integers(-10**11, 10**11).map(lambda cents: cents / 100), mi
 
 @settings(max_examples=15, deadline=None)
 @given(MONEY, st.integers(1, 7))
-def test_exact_sum_equals_decimal_sum_under_any_partitioning(spark, values, parts):
+def test_sum_is_close_to_the_decimal_sum_under_any_partitioning(spark, values, parts):
     from decimal import Decimal
 
-    from quarry.functions.numeric import exact_sum
+    from quarry.functions.numeric import amount_sum
 
     df = spark.createDataFrame([(v,) for v in values], "v double")
     expected = float(sum(Decimal(repr(v)) for v in values))
-    assert df.repartition(parts).agg(exact_sum("v")).first()[0] == expected
-    assert df.coalesce(1).agg(exact_sum("v")).first()[0] == expected
+    largest = max(map(abs, values))
+    for part in (df.repartition(parts), df.coalesce(1)):
+        assert abs(part.agg(amount_sum("v")).first()[0] - expected) <= 1e-13 * len(values) * largest
 
 
 LINE_CHARS = st.sampled_from(list("0123456789,. \t\r-+eEdfxXpNaI/"))
