@@ -47,6 +47,8 @@ class Pieces:
             raise ValueError("a model without byte pieces can't restore every text")
         self.longest = max(map(len, self.ids))
         self.cuts = all(SPACE not in p.lstrip(SPACE) and "\n" not in p for p in self.ids)
+        inner = {b for p in self.ids for a, b in zip(p, p[1:]) if a.isalpha()}
+        self.marks = frozenset(",.;:!?") - inner  # no piece has them right after a letter
         self.cached, self.known, self.pairs = cached, {}, {}
 
     def _fits(self, left: str, right: str) -> bool:
@@ -115,14 +117,16 @@ class Pieces:
             return []
         text, out, known = self.prefix + text.replace(" ", SPACE), [], self.known
         for part in _PARTS.findall(text) if self.cuts else [text]:
-            ids = known.get(part)
-            if ids is None:
-                ids = self._of(part)
-                if len(part) < 64:
-                    if len(known) > self.cached:
-                        known.clear()
-                    known[part] = ids
-            out += ids
+            mark = self.cuts and part[-1] in self.marks and part[-2:-1].isalpha()
+            for text in (part[:-1], part[-1]) if mark else (part,):
+                ids = known.get(text)
+                if ids is None:
+                    ids = self._of(text)
+                    if len(text) < 64:
+                        if len(known) > self.cached:
+                            known.clear()
+                        known[text] = ids
+                out += ids
         return out
 
     def decode(self, ids: list[int]) -> str:

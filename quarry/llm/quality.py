@@ -187,7 +187,7 @@ def _view(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", *((F.col(c) if c in docs.columns else F.lit(None)).cast(kinds[c]).alias(c) for c in _VIEW))
 
 
-def fit(docs: DataFrame, labels: DataFrame, labelled: int = 8000, unlabelled: int = 3000) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, labelled: int = 5000, unlabelled: int = 2000) -> Model:
     """Train on at most so many labelled and unlabelled documents, the first by a hash of the id.
 
     ``labels`` has ``doc_id``, ``quality`` (1 is good) and ``toxic`` (1 is toxic); rows with nulls
