@@ -105,7 +105,7 @@ class Model:
     edges: np.ndarray = field(default_factory=lambda: np.zeros((10, _BINS - 1)))
     page: np.ndarray = field(default_factory=lambda: np.zeros(10 * _BINS + 2 * _NAMES + 1))
     scales: tuple[tuple[float, float], tuple[float, float]] = ((0.0, 0.0), (0.0, 0.0))
-    prior: float = -9.0  # with no labels, all documents are taken as good
+    prior: float = 9.0  # with no labels, all documents are taken as good
 
     def page_matrix(self, page: np.ndarray, names: np.ndarray) -> np.ndarray:
         out = np.zeros((len(page), len(self.page)), np.float32)
