@@ -8,14 +8,15 @@ agree in a place with a probability of their similarity, with the concentration
 hashes. Sets that agree in all 4 places of one of 32 bands share a bucket; at a similarity of 0.8
 all bands fail together for one pair in 20 million.
 
-Large buckets are not expanded into pairs. Each bucket's members are first compared with its most
-connected member, on full sets. Only members that are still apart from most of their bucket are
-then compared with the rest of it, after a look at the sketches.
+Large buckets are not expanded into pairs. Every bucket has a leader, its most connected member. A
+document is first compared on full sets with at most two of its buckets' leaders, if the sketches
+are alike. Only members that are still apart from most of their bucket are then compared with the
+rest of it, again after a look at the sketches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ SHINGLE = 4
 # Places that must agree before two members of a bucket are compared in full. Pairs of similarity
 # 0.8 agree in 102 on average, and in fewer than 70 once in over 10**10 cases.
 _LEAST_PLACES = 70
+_PAIRS = "a long, b long, places long"
 _SALTS = np.random.default_rng(9).integers(0, 1 << 63, 2 * PLACES, dtype=np.uint64)
 
 
@@ -99,19 +101,34 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first, stop, data, bounds in rolling.slices(batch.column("text")):
-            values, ends = shingles(data, bounds)
-            sets = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, stop - first), sets], ["id", "set"])
-
-
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose sketches agree in enough places."""
+    """Pairs whose sketches agree in enough places, and in how many."""
     for batch in batches:
         x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, PLACES) for c in ("sketch_a", "sketch_b"))
-        yield batch.select(["a", "b"]).filter(pa.array((x == y).sum(axis=1) >= _LEAST_PLACES))
+        places = (x == y).sum(axis=1)
+        pairs = pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(places)], ["a", "b", "places"])
+        yield pairs.filter(pa.array(places >= _LEAST_PLACES))
+
+
+def _linked(similarity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs whose texts' full sets have at least ``similarity`` percent in common."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, 100):
+                part = batch.slice(i, 100)
+                (x, at), (y, to) = (
+                    shingles(data, bounds)
+                    for c in ("text_a", "text_b")
+                    for _, _, data, bounds in rolling.slices(part.column(c), 1 << 40)
+                )
+                common = np.array(
+                    [len(np.intersect1d(x[at[k] : at[k + 1]], y[to[k] : to[k + 1]], assume_unique=True)) for k in range(part.num_rows)]
+                )
+                union = np.diff(at) + np.diff(to) - common
+                yield part.select(["a", "b"]).filter(pa.array(100 * common >= similarity * union))
+
+    return run
 
 
 def _ordered(a: str, b: str) -> tuple[Column, Column]:
@@ -119,14 +136,16 @@ def _ordered(a: str, b: str) -> tuple[Column, Column]:
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
-    """Those pairs whose full sets have at least ``similarity`` percent in common."""
+    """Those pairs whose full sets have at least ``similarity`` percent in common.
+
+    The texts travel, as they are smaller than their sets.
+    """
     pairs = tables.stored(pairs.distinct(), "near-pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = tables.stored(texts.join(ids, "doc_id").mapInArrow(_sets, "id long, set array<long>"), "shingle-sets")
-    side = lambda c: sets.select(F.col("id").alias(c), F.col("set").alias(f"set_{c}"))
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - common
-    return tables.stored(pairs.join(side("a"), "a").join(side("b"), "b").where(100 * common >= similarity * union).select("a", "b"), "near-links")
+    needed = tables.stored(texts.join(ids, "doc_id"), "near-texts")
+    side = lambda c: needed.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
+    return tables.stored(both.mapInArrow(_linked(similarity), "a long, b long"), "near-links")
 
 
 def near_duplicates(docs: DataFrame, similarity: int = 80) -> DataFrame:
@@ -151,8 +170,17 @@ def near_duplicates(docs: DataFrame, similarity: int = 80) -> DataFrame:
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = tables.stored(members.join(sizes, "bucket"), "buckets")
     known = members.groupBy("id").agg(F.sum("size").alias("known"))
-    leaders = members.join(known, "id").groupBy("bucket").agg(F.max_by("id", F.struct("known", -F.col("id"))).alias("leader"))
-    links = _confirmed(members.join(leaders, "bucket").where("id <> leader").select(*_ordered("id", "leader")), texts, similarity)
+    leaders = members.join(known, "id").groupBy("bucket").agg(F.max(F.struct("known", (-F.col("id")).alias("minus"))).alias("leader"))
+    star = members.join(leaders, "bucket").select("id", "leader.known", (-F.col("leader.minus")).alias("leader")).where("id <> leader").distinct()
+    sketches = lambda c: classes.select(F.col("id").alias(c), F.col("of.sketch").alias(f"sketch_{c}"))
+    known = star.select("leader", "known").distinct().withColumnRenamed("leader", "b")
+    near = star.select(F.col("id").alias("a"), F.col("leader").alias("b")).join(sketches("a"), "a").join(sketches("b"), "b")
+    near = near.mapInArrow(_alike, _PAIRS).join(known, "b")
+    # each member meets its most connected leader and the one most like it
+    first = near.groupBy("a").agg(
+        F.array(F.max_by("b", F.struct("known", "b")), F.max_by("b", F.struct("places", "b"))).alias("b")
+    ).select("a", F.explode("b").alias("b"))
+    links = _confirmed(first.select(*_ordered("a", "b")), texts, similarity)
 
     # members that are apart from the largest part of their bucket
     parts = members.join(components(links), "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("part"))
@@ -162,7 +190,7 @@ def near_duplicates(docs: DataFrame, similarity: int = 80) -> DataFrame:
     side = lambda c: parts.select("bucket", F.col("id").alias(c), F.col("part").alias(f"part_{c}"), F.col("sketch").alias(f"sketch_{c}"))
     apart = side("a").join(parts.select("bucket", "largest").distinct(), "bucket").where("part_a <> largest")
     rest = apart.join(side("b"), "bucket").where("part_a <> part_b").select("a", "b", "sketch_a", "sketch_b")
-    alike = rest.mapInArrow(_alike, "a long, b long").select(*_ordered("a", "b"))
+    alike = rest.mapInArrow(_alike, _PAIRS).select(*_ordered("a", "b"))
     links = links.unionByName(_confirmed(alike, texts, similarity))
 
     same = rows.join(classes.select(*marks, "id"), marks).select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
