@@ -30,6 +30,7 @@ _CUTS[[0x20, 0x0A]] = True
 _LETTERS, _MARKS = np.zeros((2, 256), bool)
 _LETTERS[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
 _MARKS[list(b",.;:!?")] = True
+_BETWEEN = "|"
 
 
 class _Encoder:
@@ -40,6 +41,31 @@ class _Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.cached, self.known = Tokenizer.from_str(vocabulary), cached, {}
+        self.between = self.encoded([_BETWEEN])[0]
+
+    def encoded(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, pieces: list[str]) -> None:
+        """Put the ids of new pieces into the cache.
+
+        A call for each piece costs more than its ids do, so a thousand are encoded as one text,
+        with a mark between them whose id shows where each ends. Pieces with that mark in them go
+        alone, as do all if the mark is not one id.
+        """
+        alone = pieces
+        if len(self.between) == 1:
+            alone = [x for x in pieces if _BETWEEN in x]
+            plain = [x for x in pieces if _BETWEEN not in x]
+            groups = [plain[i : i + 1000] for i in range(0, len(plain), 1000)]
+            for group, ids in zip(groups, self.encoded([f" {_BETWEEN} ".join([*group, ""]) for group in groups])):
+                ends = np.flatnonzero(ids == self.between[0])
+                if len(ends) != len(group):
+                    alone += group
+                    continue
+                text = ids.tobytes()
+                self.known.update((x, text[4 * a + 4 : 4 * b]) for x, a, b in zip(group, [-1, *ends[:-1].tolist()], ends.tolist()))
+        self.known.update(zip(alone, (x.tobytes() for x in self.encoded(alone))))
 
     def ids(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and each row's bounds among them."""
@@ -54,9 +80,7 @@ class _Encoder:
         distinct = pieces.dictionary.to_pylist()
         if len(self.known) > self.cached:
             self.known.clear()
-        new = [x for x in distinct if x not in self.known]
-        for x, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[x] = np.array(found.ids, np.uint32).tobytes()
+        self.learn([x for x in distinct if x not in self.known])
         found = [self.known[x] for x in distinct]
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         flat, first = np.frombuffer(b"".join(found), np.uint32), np.cumsum(sizes) - sizes
@@ -269,6 +293,8 @@ def token_file_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_dir(spark, "token-files")
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     write_files(tables.stored(encode(docs, vocabulary, end_id=2), "token-ids"), path)
-    return with_starts(spark, path, read_files(spark, path)).select(
-        "doc_id", "start", F.expr("length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    # digests, not the ids themselves, meet the starts
+    digests = read_files(spark, path).select(
+        "shard", "block", "place", "doc_id", F.expr("length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+    return with_starts(spark, path, digests).select("doc_id", "start", "n_tokens", "ids_crc32")
