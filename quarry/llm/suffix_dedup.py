@@ -26,7 +26,9 @@ from quarry.llm import rolling, tables
 # A run's first byte and number of passages in one number, as hundreds of millions of runs are
 # sorted: place = start * _MOST + passages - 1.
 _MOST = 1 << 12
-_RUNS = "doc_id long, place long, half long, whole long"
+# The half-passage's rank has 48 bits and comes last, so that its empty bytes and the next row's head
+# are compressed together. Halves that share a rank by chance only add rows to the second sort.
+_RUNS = "doc_id long, place long, whole long, half long"
 
 
 def _half_ranks(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -40,9 +42,9 @@ def _half_ranks(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(x)
-                        for x in (ids[first + row], (start - bounds[row]) * _MOST + count - 1, half.view(np.int64), whole.view(np.int64))
+                        for x in (ids[first + row], (start - bounds[row]) * _MOST + count - 1, whole.view(np.int64), (half >> np.uint64(16)).view(np.int64))
                     ],
-                    ["doc_id", "place", "half", "whole"],
+                    ["doc_id", "place", "whole", "half"],
                 )
 
     return run
