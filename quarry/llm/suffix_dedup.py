@@ -109,16 +109,18 @@ def repeated_runs(docs: DataFrame, length: int = 50) -> DataFrame:
         "unsure-runs",
     )
     passage = Window.partitionBy("half", "rank")
-    single = (
+    # given away whole: a name for it here would keep its shuffles on disk
+    single = tables.stored(
         texts.join(unsure, "doc_id")
         .mapInArrow(_pair_ranks(length), "doc_id long, start long, half long, ranks array<long>")
         .repartition("half")
         .select("doc_id", "start", "half", F.posexplode("ranks").alias("at", "rank"))
         .withColumn("first", F.min("doc_id").over(passage))
         .where("doc_id > first")
-        .select("doc_id", (F.col("start") + F.col("at")).alias("start"), F.lit(1).cast("long").alias("passages"), F.col("rank").alias("whole"))
+        .select("doc_id", (F.col("start") + F.col("at")).alias("start"), F.lit(1).cast("long").alias("passages"), F.col("rank").alias("whole")),
+        "pair-ranks",
     )
-    return ranked.where("half IS NULL").select("doc_id", "start", "passages", "whole").unionByName(tables.stored(single, "pair-ranks"))
+    return ranked.where("half IS NULL").select("doc_id", "start", "passages", "whole").unionByName(single)
 
 
 def _cut(length: int, as_text: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
