@@ -1,7 +1,7 @@
 """Near-duplicate documents by fast similarity sketching, banding and exact verification.
 
-A document's set is its distinct 4-word shingles. Documents with equal sets form a class, and only
-one of each class goes on. Its sketch has 128 places, filled in rounds: a round throws each shingle
+A document's set is its distinct shingles, runs of a given number of words. Documents with equal sets
+form a class, and only one of each class goes on. Its sketch has 128 places, filled in rounds: a round throws each shingle
 into one hashed place, and a place keeps the least value of the first round that reached it. From
 round 128 on, round i puts all shingles into place i - 128, so that no place stays empty. Two sets
 agree in a place with a probability of their similarity, with the concentration of independent
@@ -27,7 +27,6 @@ from quarry.llm import rolling, tables
 from quarry.llm.components import components
 
 PLACES, BANDS = 128, 32
-SHINGLE = 4
 # Places that must agree before two members of a bucket are compared in full. Pairs of similarity
 # 0.8 agree in 102 on average, and in fewer than 70 once in over 10**10 cases.
 _LEAST_PLACES = 70
@@ -35,16 +34,17 @@ _PAIRS = "a long, b long, places long"
 _SALTS = np.random.default_rng(9).integers(0, 1 << 63, 2 * PLACES, dtype=np.uint64)
 
 
-def shingles(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of each text, sorted within it, and each text's bounds among them."""
+def shingles(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ``length``-word shingles of each text, sorted within it, and each text's bounds among
+    them."""
     data = rolling.lower_ascii(data)
     start, stop, rows = rolling.words(data, bounds, rolling.SPACES)
     ranges = rolling.Ranges(rolling.word_codes(data, start, stop))
-    all_windows = ranges.windows(SHINGLE)
+    all_windows = ranges.windows(length)
     sets = []
     for a, b in zip(rows[:-1], rows[1:]):
-        if b - a >= SHINGLE:
-            x = np.sort(all_windows[a : b - SHINGLE + 1])
+        if b - a >= length:
+            x = np.sort(all_windows[a : b - length + 1])
             sets.append(x[np.append(True, x[1:] != x[:-1])])
         else:
             sets.append(ranges.of(np.array([a]), np.array([b])) if b > a else np.zeros(0, np.uint64))
@@ -76,29 +76,32 @@ def sketch(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out.reshape(n, PLACES)
 
 
-def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first, stop, data, bounds in rolling.slices(batch.column("text")):
-            values, ends = shingles(data, bounds)
-            places = sketch(values, ends)
-            bands = places.reshape(-1, BANDS, PLACES // BANDS)
-            keys = np.zeros(bands.shape[:2], np.uint64) + np.arange(BANDS, dtype=np.uint64)
-            for i in range(bands.shape[2]):
-                keys = rolling.mix(keys * np.uint64(31) ^ bands[:, :, i])
-            sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(rolling.mix(values ^ salt))]) for salt in _SALTS[:2]]
-            marks = [np.diff(s[ends]).view(np.int64) for s in sums]
-            coarse = (places >> np.uint64(20)).astype(np.uint8)
-            n = stop - first
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id").slice(first, n),
-                    pa.array(np.diff(ends)),
-                    *map(pa.array, marks),
-                    pa.ListArray.from_arrays(pa.array(np.arange(0, n * BANDS + 1, BANDS, dtype=np.int32)), pa.array(keys.ravel().view(np.int64))),
-                    pa.array([x.tobytes() for x in coarse], pa.binary()),
-                ],
-                ["doc_id", "n_shingles", "mark1", "mark2", "bands", "sketch"],
-            )
+def _sketched(shingle: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, stop, data, bounds in rolling.slices(batch.column("text")):
+                values, ends = shingles(data, bounds, shingle)
+                places = sketch(values, ends)
+                bands = places.reshape(-1, BANDS, PLACES // BANDS)
+                keys = np.zeros(bands.shape[:2], np.uint64) + np.arange(BANDS, dtype=np.uint64)
+                for i in range(bands.shape[2]):
+                    keys = rolling.mix(keys * np.uint64(31) ^ bands[:, :, i])
+                sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(rolling.mix(values ^ salt))]) for salt in _SALTS[:2]]
+                marks = [np.diff(s[ends]).view(np.int64) for s in sums]
+                coarse = (places >> np.uint64(20)).astype(np.uint8)
+                n = stop - first
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("doc_id").slice(first, n),
+                        pa.array(np.diff(ends)),
+                        *map(pa.array, marks),
+                        pa.ListArray.from_arrays(pa.array(np.arange(0, n * BANDS + 1, BANDS, dtype=np.int32)), pa.array(keys.ravel().view(np.int64))),
+                        pa.array([x.tobytes() for x in coarse], pa.binary()),
+                    ],
+                    ["doc_id", "n_shingles", "mark1", "mark2", "bands", "sketch"],
+                )
+
+    return run
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +113,7 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pairs.filter(pa.array(places >= _LEAST_PLACES))
 
 
-def _linked(similarity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _linked(similarity: int, shingle: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Pairs whose texts' full sets have at least ``similarity`` percent in common."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +121,7 @@ def _linked(similarity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
             for i in range(0, batch.num_rows, 100):
                 part = batch.slice(i, 100)
                 (x, at), (y, to) = (
-                    shingles(data, bounds)
+                    shingles(data, bounds, shingle)
                     for c in ("text_a", "text_b")
                     for _, _, data, bounds in rolling.slices(part.column(c), 1 << 40)
                 )
@@ -135,7 +138,7 @@ def _ordered(a: str, b: str) -> tuple[Column, Column]:
     return F.least(a, b).alias("a"), F.greatest(a, b).alias("b")
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: int, shingle: int) -> DataFrame:
     """Those pairs whose full sets have at least ``similarity`` percent in common.
 
     The texts travel, as they are smaller than their sets.
@@ -145,21 +148,21 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: int) -> DataFrame
     needed = tables.stored(texts.join(ids, "doc_id"), "near-texts")
     side = lambda c: needed.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
-    return tables.stored(both.mapInArrow(_linked(similarity), "a long, b long"), "near-links")
+    return tables.stored(both.mapInArrow(_linked(similarity, shingle), "a long, b long"), "near-links")
 
 
-def near_duplicates(docs: DataFrame, similarity: int = 80) -> DataFrame:
-    """Components of documents linked by shingle sets with ``similarity`` percent in common.
+def near_duplicates(docs: DataFrame, similarity: int = 80, shingle: int = 5) -> DataFrame:
+    """Components of documents whose sets of shingles have ``similarity`` percent in common.
 
     Words are separated by spaces and the controls from tab to carriage return; A-Z are
-    lower-cased. A text with fewer than 4 words is one shingle. Returns ``doc_id``, ``n_shingles``
-    and ``component_id`` (the smallest id reachable) for each row of ``docs``. Null, empty and
-    wordless texts are linked with nothing. Rows that share an id are one document in the graph. A
-    row without an id is left alone and has no component.
+    lower-cased. A shingle has ``shingle`` words; a text with fewer is one shingle. Returns
+    ``doc_id``, ``n_shingles`` and ``component_id`` (the smallest id reachable) for each row of
+    ``docs``. Null, empty and wordless texts are linked with nothing. Rows that share an id are one
+    document in the graph. A row without an id is left alone and has no component.
     """
     texts = tables.identified_texts(docs)
     all_rows = tables.stored(
-        texts.mapInArrow(_sketched, "doc_id long, n_shingles long, mark1 long, mark2 long, bands array<long>, sketch binary"), "sketches"
+        texts.mapInArrow(_sketched(shingle), "doc_id long, n_shingles long, mark1 long, mark2 long, bands array<long>, sketch binary"), "sketches"
     )
     rows = all_rows.where("doc_id IS NOT NULL AND n_shingles > 0")
     marks = ["mark1", "mark2"]
@@ -180,7 +183,7 @@ def near_duplicates(docs: DataFrame, similarity: int = 80) -> DataFrame:
     first = near.groupBy("a").agg(
         F.array(F.max_by("b", F.struct("known", "b")), F.max_by("b", F.struct("places", "b"))).alias("b")
     ).select("a", F.explode("b").alias("b"))
-    links = _confirmed(first.select(*_ordered("a", "b")), texts, similarity)
+    links = _confirmed(first.select(*_ordered("a", "b")), texts, similarity, shingle)
 
     # members that are apart from the largest part of their bucket
     parts = members.join(components(links), "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("part"))
@@ -191,20 +194,20 @@ def near_duplicates(docs: DataFrame, similarity: int = 80) -> DataFrame:
     apart = side("a").join(parts.select("bucket", "largest").distinct(), "bucket").where("part_a <> largest")
     rest = apart.join(side("b"), "bucket").where("part_a <> part_b").select("a", "b", "sketch_a", "sketch_b")
     alike = rest.mapInArrow(_alike, _PAIRS).select(*_ordered("a", "b"))
-    links = links.unionByName(_confirmed(alike, texts, similarity))
+    links = links.unionByName(_confirmed(alike, texts, similarity, shingle))
 
     same = rows.join(classes.select(*marks, "id"), marks).select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
     found = components(links.unionByName(same)).withColumnRenamed("id", "doc_id")
     return all_rows.join(found, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
-def one_of_each(docs: DataFrame, similarity: int = 80) -> DataFrame:
+def one_of_each(docs: DataFrame, similarity: int = 80, shingle: int = 5) -> DataFrame:
     """The rows of ``docs`` that have the smallest id of their component, or no id."""
-    gone = near_duplicates(docs, similarity).where("doc_id <> component_id").select(F.col("doc_id").alias("gone")).distinct()
+    gone = near_duplicates(docs, similarity, shingle).where("doc_id <> component_id").select(F.col("doc_id").alias("gone")).distinct()
     return docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The near-duplicate component of every document; the first document of each is kept."""
-    found = near_duplicates(tables.read(spark, data_dir, "documents"))
+    """The near-duplicate component of every document, by 4-word shingles; the first document of each is kept."""
+    found = near_duplicates(tables.read(spark, data_dir, "documents"), shingle=4)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))

@@ -22,3 +22,10 @@ def test_stages_take_odd_rows(spark, data_root):
             stage(spark, table, f"{data_root}/odd").collect()
     cut = {(r.doc_id, r.text) for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
     assert (5, "xy") in cut and (4, "é" * 60) in cut
+
+
+def test_near_duplicates_are_judged_by_five_words(spark):
+    words = [f"w{i}" for i in range(44)]
+    texts = [" ".join(words), " ".join([*words[:22], "other", *words[23:]])]  # 82% alike by 4 words, 78% by 5
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert corpus_pipeline.drop_near_duplicates(spark, docs, "").count() == 2

@@ -10,9 +10,9 @@ from quarry.llm.components import components
 from quarry.llm.minhash_dedup import near_duplicates, one_of_each, sketch
 
 
-def shingle_set(text):
+def shingle_set(text, n):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return {tuple(words[i : i + 4]) for i in range(max(len(words) - 3, 1))} if words else set()
+    return {tuple(words[i : i + n]) for i in range(max(len(words) - n + 1, 1))} if words else set()
 
 
 def smallest_reachable(nodes, links):
@@ -43,9 +43,10 @@ def made_up_docs():
     return docs + [(-3, None), (-2, ""), (-1, " \t"), (5000, docs[0][1].upper()), docs[1]]
 
 
-def test_components_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize("shingle", [4, 5])
+def test_components_equal_those_of_all_pairs(spark, shingle):
     docs = made_up_docs()
-    sets = {i: shingle_set(t) for i, t in docs}
+    sets = {i: shingle_set(t, shingle) for i, t in docs}
     ids = sorted(sets)
     links = [
         (a, b) for k, a in enumerate(ids) for b in ids[k + 1 :]
@@ -53,8 +54,8 @@ def test_components_equal_those_of_all_pairs(spark):
     ]
     label = smallest_reachable(ids, links)
     df = spark.createDataFrame([(i, t, 1) for i, t in [*docs, (None, docs[0][1])]], "doc_id long, text string, sketch int").repartition(5)
-    got = sorted((tuple(r) for r in near_duplicates(df).collect()), key=str)
-    expected = [(i, len(sets[i]), label[i]) for i, _ in docs] + [(None, len(shingle_set(docs[0][1])), None)]
+    got = sorted((tuple(r) for r in near_duplicates(df, shingle=shingle).collect()), key=str)
+    expected = [(i, len(sets[i]), label[i]) for i, _ in docs] + [(None, len(shingle_set(docs[0][1], shingle)), None)]
     assert got == sorted(expected, key=str)
 
 
