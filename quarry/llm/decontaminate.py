@@ -49,7 +49,7 @@ def _pairs(codes: np.ndarray) -> np.ndarray:
 class _Block:
     """The windows of some benchmark items, ready for lookup."""
 
-    def __init__(self, items: list[tuple[str, str]], window: int):
+    def __init__(self, items: list[tuple[str | None, str]], window: int):
         column = pa.array([text for _, text in items], pa.string())
         self.names = np.array([name for name, _ in items], object)
         self.window = window
@@ -146,9 +146,10 @@ def find_benchmark(docs: DataFrame, items: DataFrame, window: int = 10, block_by
     has to occur whole. ``items`` needs ``item_id`` and ``text``; they are read in blocks of about
     ``block_bytes``. Returns one row per document: ``row`` (the input row, with any extra columns),
     ``matches`` (item, first word and number of words of each longest match), ``n_words`` and
-    ``n_hit`` (words inside a match). Null texts have no words; items without an id are skipped.
+    ``n_hit`` (words inside a match). Null texts have no words; a match with an item that has no id
+    counts like any other, and its item is null.
     """
-    items = items.where("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("string"), "text")
+    items = items.where("text IS NOT NULL").select(F.col("item_id").cast("string"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / block_bytes))
     found = docs.select(
@@ -166,10 +167,11 @@ def find_benchmark(docs: DataFrame, items: DataFrame, window: int = 10, block_by
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of each document that repeat 10 or more consecutive benchmark words, and from which
-    items; the item ids, sorted and joined by commas, are given as SHA-256."""
+    items; the item ids, sorted and joined by commas, are given as SHA-256. Items without an id count
+    as words only."""
     docs = tables.read(spark, data_dir, "documents").select("doc_id", "text")
     found = find_benchmark(docs, tables.read(spark, data_dir, "benchmark"))
-    items = F.array_sort(F.array_distinct("matches.item"))
+    items = F.array_sort(F.array_compact(F.array_distinct("matches.item")))
     return found.select(
         "row.doc_id",
         "n_words",

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from quarry.llm.decontaminate import find_benchmark
+from quarry.llm.decontaminate import contaminated_documents, find_benchmark
 
 
 def split(text):
@@ -17,9 +17,9 @@ def expected(docs, items, window):
     windows = []
     for item, text in items:
         words = split(text)
-        if item is not None and words:
+        if words:
             n = min(window, len(words))
-            windows += [(str(item), words[i : i + n]) for i in range(len(words) - n + 1)]
+            windows += [(item, words[i : i + n]) for i in range(len(words) - n + 1)]
     out = []
     for doc_id, text in docs:
         words = split(text)
@@ -28,7 +28,7 @@ def expected(docs, items, window):
             for i in range(len(words) - len(w) + 1):
                 if words[i : i + len(w)] == w:
                     hit.update(range(i, i + len(w)))
-                    found.add(item)
+                    found.add(str(item))
         out.append((doc_id, len(words), len(hit), sorted(found)))
     return sorted(out, key=str)
 
@@ -46,7 +46,7 @@ def test_finds_every_window(spark, block_bytes):
     docs += [(None, docs[3][1]), (3, docs[5][1]), (60, None), (61, ""), (62, " ;; ")]
     df = spark.createDataFrame([(i, t, 1) for i, t in docs], "doc_id long, text string, matches long").repartition(3)
     found = find_benchmark(df, spark.createDataFrame(items, "item_id long, text string"), block_bytes=block_bytes)
-    got = [(r.row.doc_id, r.n_words, r.n_hit, sorted({m.item for m in r.matches})) for r in found.collect()]
+    got = [(r.row.doc_id, r.n_words, r.n_hit, sorted({str(m.item) for m in r.matches})) for r in found.collect()]
     assert sorted(got, key=str) == expected(docs, items, 10)
 
 
@@ -57,6 +57,14 @@ def test_reports_the_longest_match(spark):
     assert find_benchmark(docs, items).first().matches == [("7", 2, 20)]
 
 
+def test_items_without_an_id_count_as_words_only(spark, tmp_path):
+    text = " ".join(f"w{i}" for i in range(12))
+    spark.createDataFrame([(1, f"x {text}")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(None, text)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = contaminated_documents(spark, str(tmp_path)).first()
+    assert (found.n_hit, found.n_items, found.contaminated) == (12, 0, True)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
