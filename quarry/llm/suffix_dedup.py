@@ -1,9 +1,9 @@
-"""Removal of repeated passages, exact to the byte, by distributed prefix doubling.
+"""Removal of repeated passages, exact to the byte, by fingerprints of half and whole passages.
 
-A passage repeats if its ``length`` bytes also start in a document with a smaller id. As in
-suffix sorting by doubling, positions are ranked by the first half of the passage, those whose
-rank no other document shares drop out, and the rest are ranked by pairs of halves, that is by
-the whole passage. Spark sorts the ranks; two things keep the sorts small:
+A passage repeats if its ``length`` bytes also start in a document with a smaller id. Positions are
+grouped by the fingerprint of a half-passage in them, those whose half no other document shares
+drop out, and the rest are grouped by the fingerprint of the whole passage. Fingerprints are taken
+from the text and serve as ranks. Spark sorts them; two things keep the sorts small:
 
 - In the first sort one row stands for a run of neighbouring positions whose passages contain the
   same least half-passage (about every 13th position). Where a run's whole text also occurs in an
