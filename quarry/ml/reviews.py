@@ -1,9 +1,8 @@
 """Classifiers over review text.
 
-Features come from the body text only: a regex tokenizer, stop words removed, term counts over
-a vocabulary learned from the data, and inverse document frequency weights. Fitting is
-distributed: the vocabulary and document frequencies are aggregations, logistic regression
-and random forests train with tree aggregations over the partitions.
+Features come from the body text only: a regex tokenizer, stop words removed, counts of all
+terms hashed into a fixed number of features, and inverse document frequency weights. Fitting is
+distributed: document frequencies are an aggregation, logistic regression and random forests train with tree aggregations over the partitions.
 """
 
 from __future__ import annotations
@@ -12,10 +11,9 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import (
     IDF,
-    CountVectorizer,
+    HashingTF,
     RegexTokenizer,
     StopWordsRemover,
-    UnivariateFeatureSelector,
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -24,14 +22,12 @@ from pyspark.sql import functions as F
 from quarry.session import scratch_dir
 
 
-def text_features(
-    text_col: str = "body", vocab_size: int = 10_000, min_df: float = 2.0, idf: bool = True
-) -> list:
-    """Stages turning a text column into a ``features`` vector."""
+def text_features(text_col: str = "body", size: int = 1 << 18, idf: bool = True) -> list:
+    """Stages turning a text column into a ``features`` vector of ``size`` numbers."""
     stages = [
         RegexTokenizer(inputCol=text_col, outputCol="_tokens", pattern=r"[^\p{L}\p{N}']+", toLowercase=True),
         StopWordsRemover(inputCol="_tokens", outputCol="_terms"),
-        CountVectorizer(inputCol="_terms", outputCol="_tf" if idf else "features", vocabSize=vocab_size, minDF=min_df),
+        HashingTF(inputCol="_terms", outputCol="_tf" if idf else "features", numFeatures=size),
     ]
     if idf:
         stages.append(IDF(inputCol="_tf", outputCol="features"))
@@ -79,32 +75,21 @@ def fit_rating_forest(
     label_col: str = "label",
     trees: int = 20,
     depth: int = 12,
-    top_terms: int = 100,
+    size: int = 1 << 10,
     seed: int = 42,
 ) -> PipelineModel:
     """Fit text features and a random forest over class indices 0..k-1.
 
-    Term counts are narrowed to the ``top_terms`` terms whose counts differ most between the
-    classes (an ANOVA F-test per term), so each tree split chooses among informative terms
-    instead of thousands of mostly-zero ones; that is both more accurate and faster.
+    All terms count, hashed into ``size`` features; training holds every feature of a review in
+    memory. Each split looks at a third of the features, as most are zero in most reviews.
     """
-    features = text_features(text_col, vocab_size=5_000, min_df=5.0, idf=False)
-    features[-1].setOutputCol("_tf")
-    selector = (
-        UnivariateFeatureSelector(
-            featuresCol="_tf", outputCol="features", labelCol=label_col, selectionMode="numTopFeatures"
-        )
-        .setFeatureType("continuous")
-        .setLabelType("categorical")
-        .setSelectionThreshold(top_terms)
-    )
     rf = RandomForestClassifier(
         featuresCol="features",
         labelCol=label_col,
         numTrees=trees,
         maxDepth=depth,
         seed=seed,
-        featureSubsetStrategy="sqrt",
+        featureSubsetStrategy="onethird",
     )
-    model = Pipeline(stages=[*features, selector, rf]).fit(reviews)
+    model = Pipeline(stages=[*text_features(text_col, size, idf=False), rf]).fit(reviews)
     return stored_model(model, reviews, "rating-forest-model")

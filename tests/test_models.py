@@ -41,6 +41,13 @@ def test_forest_beats_majority_on_held_out(split):
     assert accuracy >= _majority_share(test, "label")
 
 
+def test_terms_of_a_single_review_count(spark):
+    reviews = spark.createDataFrame([("good lamp", 1.0), ("bad lamp", 0.0), ("sturdy", 1.0)], "body string, label double")
+    for fit in (fit_sentiment, fit_rating_forest):
+        scored = fit(reviews, "body", "label").transform(reviews)
+        assert all(r.features.numNonzeros() == len(r.body.split()) for r in scored.collect())
+
+
 def test_model_jobs_are_repeatable(spark, odd_dir):
     first = models.review_rating_forest(spark, odd_dir)
     again = models.review_rating_forest(spark, odd_dir)
