@@ -7,7 +7,8 @@ neighbours are found by brute force over all vectors, and visits are widened unt
 reached often enough. Nearness is the cosine.
 
 Equal vectors are filed once, with the smallest ids that a result can need, so a vector that very
-many rows share costs no more than others. Large leaves are split over several tasks.
+many rows share costs no more than others. Large leaves, and the
+queries that meet in one, are split over several tasks.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ SAMPLE = 20_000
 LEAF = 400
 TRIALS = 200
 _CHUNK = 20_000
+_GROUP = ["leaf", "chunk", "block"]
 
 
 def matrix(column: pa.Array) -> np.ndarray:
@@ -150,6 +152,17 @@ def _calibrated(tree: Tree, trials: np.ndarray, true: pa.Table, recall: float) -
     return int(np.sort(places)[min(int(np.ceil(recall * len(places))), len(places)) - 1])
 
 
+def _dealt(routed: DataFrame, filed: DataFrame, most: int = _CHUNK) -> tuple[DataFrame, DataFrame]:
+    """Split each leaf's vectors into chunks and its queries into blocks of about ``most`` rows, and
+    copy both so that every block meets every chunk once."""
+    count = lambda rows, name: rows.groupBy("leaf").agg(F.ceil(F.count("*") / most).alias(name))
+    sizes = count(filed, "chunks").join(count(routed, "blocks"), "leaf")
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    routed = routed.join(sizes, "leaf").withColumn("block", F.pmod(F.xxhash64("query_id"), "blocks")).withColumn("chunk", each("chunks"))
+    filed = filed.join(sizes, "leaf").withColumn("chunk", F.pmod(F.xxhash64("v"), "chunks")).withColumn("block", each("blocks"))
+    return routed.select(*_GROUP, "query_id", "q"), filed.select(*_GROUP, "v", "ids")
+
+
 def search(rows: DataFrame, queries: DataFrame, k: int = 5, recall: float = 0.97) -> DataFrame:
     """The ``k`` nearest rows found for each query.
 
@@ -182,10 +195,8 @@ def search(rows: DataFrame, queries: DataFrame, k: int = 5, recall: float = 0.97
             yield pa.RecordBatch.from_arrays([batch.column("vec_id"), batch.column("v"), pa.array(leaves, pa.list_(pa.int64()))], ["query_id", "q", "leaves"])
 
     filed = tables.stored(distinct.mapInArrow(file, "leaf long, v array<double>, ids array<long>"), "filed-vectors")
-    chunks = filed.groupBy("leaf").agg(F.ceil(F.count("*") / _CHUNK).alias("chunks"))
-    filed = filed.join(chunks, "leaf").withColumn("chunk", F.pmod(F.xxhash64("v"), "chunks"))
     routed = asked.mapInArrow(route, "query_id long, q array<double>, leaves array<long>").select("query_id", "q", F.explode("leaves").alias("leaf"))
-    routed = routed.join(chunks, "leaf").withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
+    routed, filed = _dealt(tables.stored(routed, "routed-queries"), filed)
 
     def compare(queries: pa.Table, vectors: pa.Table) -> pa.Table:
         if not len(queries) or not len(vectors):
@@ -197,9 +208,8 @@ def search(rows: DataFrame, queries: DataFrame, k: int = 5, recall: float = 0.97
         return pa.table({"query_id": queries["query_id"].take(pa.array(query)), "score": score, "ids": vectors["ids"].take(near)})
 
     found = (
-        routed.select("leaf", "chunk", "query_id", "q")
-        .groupBy("leaf", "chunk")
-        .cogroup(filed.select("leaf", "chunk", "v", "ids").groupBy("leaf", "chunk"))
+        routed.groupBy(*_GROUP)
+        .cogroup(filed.groupBy(*_GROUP))
         .applyInArrow(compare, "query_id long, score double, ids array<long>")
         .select("query_id", "score", F.explode("ids").alias("vec_id"))
         .where("vec_id <> query_id")

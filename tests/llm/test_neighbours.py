@@ -35,6 +35,16 @@ def test_recall_and_order(spark, monkeypatch):
             assert abs(r.score - a @ b / np.linalg.norm(a) / np.linalg.norm(b)) < 1e-12
 
 
+def test_queries_of_one_leaf_are_split(spark):
+    routed = spark.range(1000).selectExpr("id AS query_id", "array(1D) AS q", "3L AS leaf")
+    filed = spark.range(300).selectExpr("3L AS leaf", "array(double(id)) AS v", "array(id) AS ids")
+    queries, vectors = neighbours._dealt(routed, filed, 100)
+    group = ["leaf", "chunk", "block"]
+    assert max(r["count"] for side in (queries, vectors) for r in side.groupBy(group).count().collect()) < 200
+    met = queries.join(vectors, group).select("query_id", "ids")
+    assert met.count() == met.distinct().count() == 300_000
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (1, [2.0, 0.1]), (2, None), (3, [0.0, 0.0]), (4, [nan, 1.0]), (5, [None, 1.0]), (6, [inf, 0.0]), (7, [-1.0, 0.0]), (None, [1.0, 0.0]), (0, [1.0, 0.0]), (100, [0.0, 0.0]), (8, [])]
