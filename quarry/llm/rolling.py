@@ -179,3 +179,18 @@ def cover(start: np.ndarray, stop: np.ndarray, n: int) -> np.ndarray:
     np.add.at(marks, start, 1)
     np.add.at(marks, stop, -1)
     return np.cumsum(marks[:-1]) > 0
+
+
+def joined_words(
+    data: np.ndarray, start: np.ndarray, stop: np.ndarray, rows: np.ndarray, keep: np.ndarray
+) -> list[str]:
+    """The kept words of each row, joined by single spaces."""
+    # every kept word with the byte after it, which becomes a space
+    size = (stop - start + 1)[keep]
+    ends = np.append(0, np.cumsum(size))
+    take = np.repeat(start[keep] - ends[:-1], size) + np.arange(ends[-1])
+    text = np.append(data, np.uint8(0x20))[take]
+    text[ends[1:] - 1] = 0x20
+    text = text.tobytes()
+    at = ends[np.append(0, np.cumsum(keep))[rows]]
+    return [text[a : max(a, b - 1)].decode() for a, b in zip(at[:-1], at[1:])]
