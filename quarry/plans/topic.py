@@ -21,8 +21,8 @@ EVENT_COLUMNS = [
 def _topic_stream(spark: SparkSession, data_dir: str, fmt: str, options: dict[str, str] | None) -> DataFrame:
     if fmt == "kafka":
         return tp.read_topic_stream(spark, "kafka", None, options)
-    # the pattern matches the table as one file and as a folder of files
-    return tp.read_topic_stream(spark, fmt, f"{data_dir.rstrip('/')}/{TOPIC_TABLE}.{fmt}*", options)
+    # a stream takes a single file only as a pattern; this one matches the exact name
+    return tp.read_topic_stream(spark, fmt, f"{data_dir.rstrip('/')}/[{TOPIC_TABLE[0]}]{TOPIC_TABLE[1:]}.{fmt}", options)
 
 
 def order_events_from_stream(
@@ -49,6 +49,14 @@ def order_events_appended(
     return spark.read.parquet(out).select(*EVENT_COLUMNS)
 
 
+def _cores(spark: SparkSession) -> int | None:
+    """Parallel tasks of the application, where the session tells."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return None
+
+
 _FIELD = "json_extract(j, '$.{0}')"
 _TYPE = "json_type(j, '$.{0}')"
 
@@ -62,8 +70,7 @@ def _json_text(name: str) -> str:
     return f"CASE WHEN {_TYPE.format(name)} = 'VARCHAR' THEN json_extract_string(j, '$.{name}') END AS {name}"
 
 
-ORDER_EVENTS_FROM_STREAM_SQL = f"""
-SELECT partition, "offset",
+_EVENT_FIELDS_SQL = f"""
        {_json_field("order_id", "BIGINT", ("BIGINT", "UBIGINT"))},
        {_json_field("customer_id", "BIGINT", ("BIGINT", "UBIGINT"))},
        {_json_field("product_id", "BIGINT", ("BIGINT", "UBIGINT"))},
@@ -73,6 +80,10 @@ SELECT partition, "offset",
        {_json_text("status")},
        CASE WHEN {_TYPE.format("event_ts")} = 'VARCHAR'
             THEN TRY_CAST(json_extract_string(j, '$.event_ts') AS TIMESTAMPTZ) END AS event_ts
+"""
+
+ORDER_EVENTS_FROM_STREAM_SQL = f"""
+SELECT partition, "offset", {_EVENT_FIELDS_SQL}
 FROM (SELECT partition, "offset",
              CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS j
       FROM order_topic)
@@ -97,14 +108,9 @@ def customer_running_totals(
     events = tp.parse_order_events(_topic_stream(spark, data_dir, fmt, options))
     totals = tp.running_totals(events, "customer_id", "amount")
     out = scratch_dir(spark, "customer-running-totals")
-    if state_partitions is None:
-        try:
-            state_partitions = spark.sparkContext.defaultParallelism
-        except Exception:
-            state_partitions = None
     tp.complete_to_parquet(
         totals, out, scratch_dir(spark, "customer-running-totals-checkpoint"),
-        state_partitions=state_partitions,
+        state_partitions=state_partitions or _cores(spark),
     )
     return tp.read_latest_epoch(spark, out).select("customer_id", "records", "total_amount")
 
@@ -117,6 +123,37 @@ GROUP BY customer_id
 """
 
 
+def daily_orders(
+    spark: SparkSession,
+    data_dir: str,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+    out: str | None = None,
+    state_partitions: int | None = None,
+) -> DataFrame:
+    """Events and amount per UTC day and status over the order topic stream, by event time.
+
+    Copies of an event that its producer sent again count once, and a late event counts on its own
+    day. Events without a readable time are set aside in ``<out>/unreadable``. With ``out`` given, a
+    further call goes on from the state saved there and adds only what the topic got since.
+    """
+    out = (out or scratch_dir(spark, "daily-orders")).rstrip("/")
+    records = _topic_stream(spark, data_dir, fmt, options)
+    tp.add_up_daily_totals(records, out, f"{out}/checkpoint", state_partitions=state_partitions or _cores(spark))
+    return tp.read_daily_totals(spark, out)
+
+
+DAILY_ORDERS_SQL = f"""
+SELECT CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS event_date, status, COUNT(*) AS events,
+       CAST(CAST(SUM(CAST(amount AS DECIMAL(28,10))) AS VARCHAR) AS DOUBLE) AS total_amount
+FROM (SELECT {_EVENT_FIELDS_SQL}
+      FROM (SELECT CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS j
+            FROM (SELECT DISTINCT value FROM order_topic)))
+WHERE event_ts IS NOT NULL
+GROUP BY ALL
+"""
+
+
 def priced_events_with_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic records whose parsed amount is usable, with rows seen and rows kept counted as
     observed metrics of the same run.

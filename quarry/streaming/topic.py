@@ -14,7 +14,10 @@ picks up only new input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
@@ -28,8 +31,11 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+from quarry.functions.dates import utc_date
 from quarry.functions.numeric import amount_sum
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Column layout of a Kafka read, with key and value as text.
 TOPIC_SCHEMA = StructType(
     [
@@ -58,6 +64,9 @@ ORDER_EVENT_SCHEMA = StructType(
 )
 
 
+DAILY_TOTALS = "event_date date, status string, events bigint, total_amount double"
+
+
 def read_topic_stream(
     spark: SparkSession,
     fmt: str,
@@ -86,36 +95,48 @@ def decode_topic(records: DataFrame) -> DataFrame:
     return out
 
 
-def _json_text_field(value) -> object:
+def _json_text_field(value: Column) -> Column:
     """A JSON value kept only when it is a string (its decoded text), else null."""
     return F.when(F.schema_of_variant(value) == F.lit("STRING"), F.variant_get(value, "$", "string"))
 
 
-def parse_order_events(records: DataFrame, schema: StructType = ORDER_EVENT_SCHEMA) -> DataFrame:
-    """``partition, offset`` and the JSON fields of each record's value, one row per record.
+# A date with a time, and an offset if there is one.
+ISO_TIME = r"^(\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?)(Z|[+-]\d\d:?\d\d)?$"
+
+
+def parse_iso_time(text: Column) -> Column:
+    """The timestamp of ISO-8601 text, in UTC where it names no offset. Times without a date, and
+    dates without a time, are null."""
+    time, offset = F.regexp_extract(text, ISO_TIME, 1), F.regexp_extract(text, ISO_TIME, 4)
+    return F.concat(time, F.when(offset == "", "Z").otherwise(offset)).try_cast("timestamp")
+
+
+def parse_order_events(
+    records: DataFrame, schema: StructType = ORDER_EVENT_SCHEMA, keep: Sequence[str] = ("partition", "offset")
+) -> DataFrame:
+    """The columns ``keep`` and the JSON fields of each record's value, one row per record.
 
     One ``from_json`` pass parses every value. Numeric fields are read as their declared type,
     which already gives null for strings, words and other JSON types. Text and timestamp fields
     are read as variants first and kept only when the JSON value is a string: Spark would
     otherwise render a number or object into a text field as its JSON text, and read a number
-    into a timestamp as epoch seconds.
+    into a timestamp as epoch seconds. Texts such as ``"NaN"`` are no numbers.
     """
     textual = {f.name for f in schema.fields if isinstance(f.dataType, (StringType, TimestampType))}
     parse_schema = StructType(
         [StructField(f.name, VariantType()) if f.name in textual else f for f in schema.fields]
     )
-    parsed = F.from_json(F.col("value"), parse_schema, {"mode": "PERMISSIVE"})
+    parsed = F.from_json(F.col("value"), parse_schema, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
     fields = []
     for f in schema.fields:
         c = F.col(f"e.{f.name}")
         if f.name in textual:
             c = _json_text_field(c)
             if isinstance(f.dataType, TimestampType):
-                c = c.try_cast("timestamp")
+                c = parse_iso_time(c)
         fields.append(c.alias(f.name))
-    return decode_topic(records).select("partition", "offset", parsed.alias("e")).select(
-        "partition", "offset", *fields
-    )
+    keys = list(keep)
+    return decode_topic(records).select(*keys, parsed.alias("e")).select(*keys, *fields)
 
 
 def running_totals(events: DataFrame, key: str = "customer_id", value: str = "amount") -> DataFrame:
@@ -145,6 +166,27 @@ def append_to_parquet(
     _finish(query, timeout_seconds)
 
 
+@contextmanager
+def stream_settings(spark: SparkSession, state_partitions: int | None, state_on_disk: bool = False) -> Iterator[None]:
+    """Settings of a query that starts within the block; the session's own come back afterwards.
+
+    ``state_on_disk`` keeps the state in RocksDB, so that it can outgrow the executors' memory.
+    """
+    settings = {}
+    if state_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    if state_on_disk:
+        settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def complete_to_parquet(
     aggregate: DataFrame,
     path: str,
@@ -167,12 +209,7 @@ def complete_to_parquet(
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/epoch={epoch_id}")
 
-    spark = aggregate.sparkSession
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    if state_partitions is not None:
-        spark.conf.set(key, str(state_partitions))
-    try:
+    with stream_settings(aggregate.sparkSession, state_partitions):
         query = (
             aggregate.writeStream.outputMode("complete")
             .foreachBatch(write_epoch)
@@ -180,8 +217,6 @@ def complete_to_parquet(
             .trigger(availableNow=True)
             .start()
         )
-    finally:
-        spark.conf.set(key, previous)
     _finish(query, timeout_seconds)
 
 
@@ -192,6 +227,65 @@ def read_latest_epoch(spark: SparkSession, path: str) -> DataFrame:
     return epochs.filter(F.col("epoch") == latest).drop("epoch")
 
 
+def distinct_events(records: DataFrame) -> DataFrame:
+    """One record for each distinct value text, however often and wherever it was sent.
+
+    In a stream, the digests of all values seen are kept as state, as a copy may arrive at any time.
+    """
+    digest = F.unhex(F.sha2(F.col("value").cast("binary"), 256))
+    return decode_topic(records).select("value").withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
+
+
+def daily_totals(events: DataFrame) -> DataFrame:
+    """Events and their amount total for each UTC date of the event time and each status."""
+    return events.groupBy(utc_date("event_ts").alias("event_date"), "status").agg(
+        F.count(F.lit(1)).alias("events"), amount_sum("amount").alias("total_amount")
+    )
+
+
+def add_up_daily_totals(
+    records: DataFrame, path: str, checkpoint: str, timeout_seconds: float | None = None, state_partitions: int | None = None
+) -> None:
+    """Add all new records of a topic stream to the daily totals in ``path``, then stop.
+
+    Each trigger writes two things, in folders of its own that a repeated trigger replaces: the
+    totals of the events that it saw first (``totals/epoch=<id>``), and those whose event time can't
+    be read (``unreadable/epoch=<id>``, one row each with their ``value``). ``read_daily_totals``
+    adds the triggers up. So a late event costs one more row, and no total is written again.
+    ``path`` should be a folder that this query owns.
+    """
+
+    def write_epoch(batch: DataFrame, epoch_id: int) -> None:
+        batch.persist()
+        try:
+            readable = batch.where("event_ts IS NOT NULL")
+            daily_totals(readable).write.mode("overwrite").parquet(f"{path}/totals/epoch={epoch_id}")
+            unreadable = batch.where("event_ts IS NULL").select("value")
+            unreadable.write.mode("overwrite").parquet(f"{path}/unreadable/epoch={epoch_id}")
+        finally:
+            batch.unpersist()
+
+    path = path.rstrip("/")
+    fields = StructType([f for f in ORDER_EVENT_SCHEMA if f.name in ("status", "amount", "event_ts")])
+    events = distinct_events(records)
+    parsed = parse_order_events(events, fields, keep=["value"])
+    with stream_settings(records.sparkSession, state_partitions, state_on_disk=True):
+        query = (
+            parsed.writeStream.outputMode("append")
+            .foreachBatch(write_epoch)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+    _finish(query, timeout_seconds)
+
+
+def read_daily_totals(spark: SparkSession, path: str) -> DataFrame:
+    """The totals that ``add_up_daily_totals`` has gathered in ``path`` so far."""
+    parts = spark.read.schema(DAILY_TOTALS).parquet(f"{path.rstrip('/')}/totals")
+    return parts.groupBy("event_date", "status").agg(F.sum("events").alias("events"), F.sum("total_amount").alias("total_amount"))
+
+
 def _finish(query, timeout_seconds: float | None) -> None:
     finished = query.awaitTermination(timeout_seconds) if timeout_seconds else query.awaitTermination()
     if finished is False:
