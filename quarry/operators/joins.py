@@ -242,3 +242,24 @@ def join_salted(
         )
     joined = salted.join(copies.hint("merge"), [key, "_salt"], how)
     return joined.drop("_salt")
+
+
+def latest_before(
+    left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str, order: Sequence[str] = (), value: str = "latest"
+) -> DataFrame:
+    """Add to each row of ``left`` the latest row of ``right`` that isn't after it, as struct ``value``.
+
+    ``key`` must be unique in ``left``. Rows of ``right`` with the same time are told apart by the
+    columns ``order``, the highest counting. The struct is null where there is no such row. A key with
+    very many rows in ``right`` is split by adaptive execution, and each part gives its latest row.
+    """
+    by = F.struct(right_time, *order, *(c for c in right.columns if c not in (key, right_time, *order)))
+    events = right.select(F.col(key), by.alias("_event"))
+    found = (
+        left.select(key, left_time)
+        .join(events, key)
+        .where(F.col(f"_event.{right_time}") <= F.col(left_time))
+        .groupBy(key)
+        .agg(F.max("_event").alias(value))
+    )
+    return left.join(found, key, "left")

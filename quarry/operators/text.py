@@ -106,3 +106,20 @@ def words_by_frequency(counts: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list("word")).alias("words"))
         .select("count", F.size("words").cast("bigint").alias("n_words"), "words")
     )
+
+
+def word_weights(lines: DataFrame, document: str, column: str = "line") -> DataFrame:
+    """How much each normalized word says about each document.
+
+    The weight is ``count * ln((N + 1) / (files + 1))``, for a word's ``count`` in the document, the
+    ``files`` that have it, and all ``N`` documents, those without words included; a word that all
+    have weighs nothing. Words are counted once, by document. How many documents have a word is then
+    a count of these rows, so very frequent words are no larger groups than others.
+    """
+    tokens = lines.select(document, F.explode(split_whitespace(column)).alias("t"))
+    words = tokens.select(document, normalize_word("t").alias("word")).where(F.col("word") != F.lit(""))
+    counts = words.groupBy(document, "word").agg(F.count(F.lit(1)).alias("count"))
+    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    total = lines.select(F.count_distinct(document)).scalar()
+    weight = F.col("count") * F.log((total + 1) / (F.col("files") + 1))
+    return counts.join(files, "word").select(document, "word", "count", "files", weight.alias("weight"))

@@ -292,3 +292,33 @@ FROM purchases p JOIN (
   FROM purchases WHERE customer_id IS NOT NULL GROUP BY customer_id, product_id) t
 ON p.customer_id = t.customer_id AND p.product_id = t.product_id
 """
+
+# -- purchases to the log of order changes ---------------------------------------------------
+
+
+def order_status_at_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order with the status it had in the log of changes when it was ingested, next to the
+    status that was exported; shows exports that ran ahead of the log or behind it."""
+    orders = (
+        read_dataset(spark, data_dir, "purchases")
+        .select("order_id", "ingested_ts", F.col("status").alias("exported_status"))
+        .dropDuplicates(["order_id"])
+    )
+    changes = read_dataset(spark, data_dir, "order_changes").where("status IS NOT NULL")
+    changes = changes.select("order_id", "changed_ts", "change_id", "status")
+    return jn.latest_before(orders, changes, "order_id", "ingested_ts", "changed_ts", ["change_id"]).select(
+        "order_id",
+        "ingested_ts",
+        "exported_status",
+        F.col("latest.status").alias("logged_status"),
+        F.col("latest.changed_ts").alias("logged_ts"),
+    )
+
+
+ORDER_STATUS_AT_INGEST_SQL = """
+SELECT o.order_id, any_value(ingested_ts) AS ingested_ts, any_value(o.status) AS exported_status,
+       max_by(c.status, (changed_ts, change_id)) AS logged_status, max(changed_ts) AS logged_ts
+FROM (SELECT DISTINCT order_id, ingested_ts, status FROM purchases) o
+LEFT JOIN order_changes c ON c.order_id = o.order_id AND c.status IS NOT NULL AND changed_ts <= ingested_ts
+GROUP BY o.order_id
+"""

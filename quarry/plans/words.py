@@ -116,3 +116,22 @@ def words_with_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 WORDS_WITH_FREQUENCY_SQL = f"""
 SELECT count, word FROM ({NORMALIZED_WORD_COUNTS_SQL}) ORDER BY count, word
 """
+
+
+def file_word_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each file is about: its normalized words, weighted up the more often it has them and
+    down the more files do."""
+    return txt.word_weights(_lines(spark, data_dir), "file_name", "line")
+
+
+FILE_WORD_WEIGHTS_SQL = r"""
+WITH counts AS (
+  SELECT file_name, word, COUNT(*) AS count FROM (
+    SELECT file_name, regexp_replace(lower(token), '[^a-z0-9]', '', 'g') AS word FROM (
+      SELECT file_name, unnest(string_split_regex(line, '[ \t\n\x0B\f\r]+')) AS token FROM word_lines))
+  WHERE word <> '' GROUP BY file_name, word),
+spread AS (SELECT word, COUNT(*) AS files FROM counts GROUP BY word)
+SELECT file_name, word, count, files,
+       count * ln(((SELECT COUNT(DISTINCT file_name) FROM word_lines) + 1) / (files + 1)) AS weight
+FROM counts JOIN spread USING (word)
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def _check_replaceable(spark: SparkSession, name: str) -> None:
@@ -57,6 +58,21 @@ def save_bucketed(
     writer.saveAsTable(name)
 
 
+def register_partitioned(
+    spark: SparkSession, name: str, path: str, schema: StructType, partition_by: Sequence[str], fmt: str = "parquet"
+) -> DataFrame:
+    """Register the folders at ``path``, such as ``day=2025-01-01``, as external catalog table
+    ``name``. The path must be there, but may have no such folders. An earlier external table is replaced as in ``register_table``.
+    """
+    _check_replaceable(spark, name)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parts = ", ".join(f"`{c}`" for c in partition_by)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING {fmt} PARTITIONED BY ({parts}) LOCATION '{path}'")
+    spark.catalog.recoverPartitions(name)
+    return spark.table(name)
+
+
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
     """Register existing files as external catalog table ``name`` without copying them.
 

@@ -6,10 +6,10 @@ import inspect
 
 import pytest
 
-from quarry.plans import extensions, feed, joins, layouts, orders, storage, topic, words
+from quarry.plans import categories, customers, extensions, feed, joins, layouts, mart, orders, storage, topic, words
 from tests.oracle import assert_same_rows
 
-MODULES = [orders, words, feed, joins, layouts, storage, topic, extensions]
+MODULES = [orders, words, feed, joins, layouts, storage, topic, extensions, mart, categories, customers]
 ORDERED = {"shoppers_by_id", "receipts_by_amount", "largest_purchases", "country_revenue", "customer_totals_from_feed", "order_ids_by_customer", "words_with_frequency"}
 
 
@@ -25,7 +25,7 @@ PAIRS = list(_pairs())
 
 
 def test_pairs_found():
-    assert len(PAIRS) >= 65
+    assert len(PAIRS) >= 73
 
 
 @pytest.mark.parametrize("fn, sql", PAIRS)

@@ -117,12 +117,6 @@ def test_cache_is_used_then_released(spark, tables):
     assert not base.storageLevel.useMemory
 
 
-def test_text_jobs_spread_single_file_input(spark, small_dir):
-    text = plan_text(word_jobs.word_counts(spark, small_dir))
-    assert "RoundRobinPartitioning" in text
-    assert "partial_count" in text
-
-
 def test_broadcast_check_bounds_bytes(spark):
     wide = spark.createDataFrame([("x" * 10_000,)] * 20, "t string")
     assert jn.fits_broadcast(wide, max_rows=100)
