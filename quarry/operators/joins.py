@@ -201,7 +201,7 @@ def salt_column(df: DataFrame, salts: int, name: str = "_salt") -> DataFrame:
 def join_salted(
     big: DataFrame,
     small: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     salts: int = 16,
     how: str = "inner",
     hot_keys: DataFrame | None = None,
@@ -214,7 +214,7 @@ def join_salted(
     ``big``; the rows equal the plain join's.
 
     By default every key is salted, which grows ``small`` ``salts`` times. Given ``hot_keys``
-    (a one-column table of the keys worth spreading, such as the top of ``key_skew_profile``),
+    (a table of the keys worth spreading, such as the top of ``key_skew_profile``),
     only those keys are salted and copied; all other rows keep salt 0 and their ``small`` rows
     are not copied. ``hot_keys`` is broadcast, so it must stay small.
     """
@@ -222,25 +222,25 @@ def join_salted(
         raise ValueError("a salted join keeps the salted side whole: use 'inner' or 'left'")
     if hot_keys is not None and not fits_broadcast(hot_keys, max_rows=100_000):
         raise ValueError("hot_keys must be a small table of keys (at most 100,000 rows)")
+    keys = _keys(key)
     salted = salt_column(big, salts)
     spread = F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")
     if hot_keys is None:
         copies = small.withColumn("_salt", F.explode(spread))
     else:
-        hot = F.broadcast(hot_keys.select(F.col(hot_keys.columns[0]).alias(key)).distinct()
-                          .withColumn("_hot", F.lit(True)))
+        hot = F.broadcast(hot_keys.toDF(*keys).distinct().withColumn("_hot", F.lit(True)))
         salted = (
-            salted.join(hot, key, "left")
+            salted.join(hot, keys, "left")
             .withColumn("_salt", F.when(F.col("_hot"), F.col("_salt")).otherwise(F.lit(0).cast("bigint")))
             .drop("_hot")
         )
         single = F.array(F.lit(0).cast("bigint"))
         copies = (
-            small.join(hot, key, "left")
+            small.join(hot, keys, "left")
             .withColumn("_salt", F.explode(F.when(F.col("_hot"), spread).otherwise(single)))
             .drop("_hot")
         )
-    joined = salted.join(copies.hint("merge"), [key, "_salt"], how)
+    joined = salted.join(copies.hint("merge"), [*keys, "_salt"], how)
     return joined.drop("_salt")
 
 
@@ -250,8 +250,8 @@ def latest_before(
     """Add to each row of ``left`` the latest row of ``right`` that isn't after it, as struct ``value``.
 
     ``key`` must be unique in ``left``. Rows of ``right`` with the same time are told apart by the
-    columns ``order``, the highest counting. The struct is null where there is no such row. A key with
-    very many rows in ``right`` is split by adaptive execution, and each part gives its latest row.
+    columns ``order``, the highest counting. The struct is null where there is no such row. One task
+    reads all rows of a key, but keeps only the latest.
     """
     by = F.struct(right_time, *order, *(c for c in right.columns if c not in (key, right_time, *order)))
     events = right.select(F.col(key), by.alias("_event"))

@@ -4,13 +4,14 @@ and the whole ingest into a Parquet folder."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from quarry.functions.numeric import amount_sum
-from quarry.operators.relational import sort_ascending
+from quarry.operators.relational import conform_schema, sort_ascending
 from quarry.operators.text import drop_first_line_copies, drop_header
 from quarry.session import scratch_dir
-from quarry.sources.delimited import ORDER_HEADER, RECORD_FIELDS, parse_delimited, records_to_table
-from quarry.sources.files import read_dataset, write_parquet
+from quarry.sources.delimited import ORDER_HEADER, RECORD_FIELDS, parse_delimited, records_to_table, store_parsed
+from quarry.sources.files import read_dataset
 
 FEED_KEYS = ("file_name", "line_no")
 
@@ -103,16 +104,14 @@ def totals_per_customer(
     return sort_ascending(totals, [key])
 
 
-def customer_totals_from_feed(
-    spark: SparkSession, data_dir: str, reject_dir: str | None = None
-) -> DataFrame:
+def customer_totals_from_feed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Order total per customer id text from the valid export lines, sorted by id.
 
-    Malformed lines are written to ``reject_dir`` (a new scratch folder by default; a folder
-    passed in must not exist yet) before the totals are returned; customer ids stay text, so ``'9'`` sorts after ``'10'``.
+    The parsed lines are stored in ``out`` (a new scratch folder by default; a folder passed in must
+    not exist yet), malformed ones apart, and the totals come from there. Customer ids stay text, so
+    ``'9'`` sorts after ``'10'``.
     """
-    records, rejects = parse_delimited(_feed(spark, data_dir), ORDER_HEADER, "line", FEED_KEYS, mode="permissive")
-    write_parquet(rejects, reject_dir or scratch_dir(spark, "feed-rejects"))
+    records, _ = store_parsed(_feed(spark, data_dir), out or scratch_dir(spark, "feed"))
     return totals_per_customer(records)
 
 
@@ -124,25 +123,37 @@ GROUP BY customerId ORDER BY customerId
 """
 
 
-def ingest_feed(
-    spark: SparkSession,
-    data_dir: str,
-    records_dir: str | None = None,
-    reject_dir: str | None = None,
-) -> DataFrame:
-    """Parse the export into a Parquet folder of valid records and a folder of rejects.
+def ingest_feed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Parse the export into a Parquet folder: valid records in ``<out>/valid=true``, malformed lines
+    in ``<out>/valid=false``.
 
-    Header copies are dropped without being rejected. Returns the records folder as read back.
-    By default both folders are new ones under the scratch folder, written in overwrite mode,
-    so running again over the same input gives the same rows and never touches earlier output.
-    Folders passed in must not exist yet.
+    Header copies are dropped without being rejected. Returns the records as read back. By default
+    each run writes a new folder under the scratch folder, so running again over the same input gives
+    the same rows and never touches earlier output. A folder passed in must not exist yet.
     """
-    records, rejects = parse_delimited(_feed(spark, data_dir), ORDER_HEADER, "line", FEED_KEYS, mode="permissive")
-    out = records_dir or scratch_dir(spark, "feed-records")
-    write_parquet(records, out, mode="errorifexists" if records_dir else "overwrite")
-    write_parquet(rejects, reject_dir or scratch_dir(spark, "feed-rejects"),
-                  mode="errorifexists" if reject_dir else "overwrite")
-    return spark.read.parquet(out)
+    records, _ = store_parsed(_feed(spark, data_dir), out or scratch_dir(spark, "feed"))
+    return records
 
 
 INGEST_FEED_SQL = PARSED_FEED_SQL
+
+
+# The record type of an order: ids as text.
+ORDER_RECORD = StructType(
+    [StructField("orderId", StringType()), StructField("customerId", StringType()), StructField("amount", DoubleType())]
+)
+
+
+def customer_totals_compared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order total per customer by two routes side by side: over the table conformed to the order
+    record type, and over the table made from the parsed records. Both must agree."""
+    records, _ = store_parsed(_feed(spark, data_dir), scratch_dir(spark, "feed"))
+    typed = totals_per_customer(conform_schema(records, ORDER_RECORD), out="typed_total")
+    made = totals_per_customer(records_to_table(records, list(RECORD_FIELDS)), out="record_total")
+    return sort_ascending(typed.join(made, "customerId", "full"), ["customerId"])
+
+
+CUSTOMER_TOTALS_COMPARED_SQL = f"""
+SELECT customerId, totalAmount AS typed_total, totalAmount AS record_total FROM ({CUSTOMER_TOTALS_FROM_FEED_SQL})
+ORDER BY customerId
+"""

@@ -9,6 +9,7 @@ time, which is what the plain jobs rely on.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,7 +125,7 @@ def purchase_countries_salted(spark: SparkSession, data_dir: str, salts: int = 1
 PURCHASE_COUNTRIES_SALTED_SQL = PURCHASE_COUNTRIES_SQL
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float) -> DataFrame:
+def hot_keys(df: DataFrame, key: str | Sequence[str], min_share: float) -> DataFrame:
     """The non-null keys holding at least ``min_share`` of all rows, as a small local table.
 
     At most ``1 / min_share`` keys can reach that share, so the result has a proven size bound
@@ -134,10 +135,11 @@ def hot_keys(df: DataFrame, key: str, min_share: float) -> DataFrame:
         raise ValueError("min_share must be in (0, 1]")
     bound = math.ceil(1 / min_share)
     total = df.select(F.count(F.lit(1))).scalar()
-    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = counts.filter(F.col("_rows") >= total * F.lit(min_share)).select(key)
+    keys = [key] if isinstance(key, str) else list(key)
+    counts = df.dropna(subset=keys).groupBy(keys).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = counts.filter(F.col("_rows") >= total * F.lit(min_share)).select(keys)
     rows = hot.limit(bound + 1).collect()
-    schema = df.select(key).schema
+    schema = df.select(keys).schema
     return df.sparkSession.createDataFrame(rows, schema)
 
 
@@ -265,23 +267,20 @@ WHERE r.star_rating >= 4.0
 """
 
 
-def purchases_with_pair_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each purchase with the row count and exact amount of its (customer, product) pair.
+def purchases_with_pair_totals(spark: SparkSession, data_dir: str, salts: int = 16, min_share: float = 0.001) -> DataFrame:
+    """Each purchase with the row count and amount of its (customer, product) pair.
 
-    The totals are grouped on both columns and joined back on both; the totals come out of
-    their aggregation already partitioned on the pair, so only the purchases are shuffled. A
-    window over the pair would need one shuffle less, but it would put all rows of a hot pair
-    into one task; with the join, adaptive execution splits a skewed partition of purchases
-    against the single totals row of its pair.
+    The totals are grouped on both columns and joined back on both. Pairs that hold at least
+    ``min_share`` of all purchases, of which there are few, are spread over ``salts`` tasks, each with
+    a copy of the pair's one row of totals.
     """
-    purchases = read_dataset(spark, data_dir, "purchases").select(
-        "order_id", "customer_id", "product_id", "amount"
-    ).filter(F.col("customer_id").isNotNull())
-    totals = purchases.groupBy("customer_id", "product_id").agg(
-        F.count(F.lit(1)).alias("pair_rows"), amount_sum("amount").alias("pair_amount")
-    )
-    joined = jn.join_composite_key(purchases, totals, ["customer_id", "product_id"])
-    return joined.select("order_id", "customer_id", "product_id", "amount", "pair_rows", "pair_amount")
+    pair = ["customer_id", "product_id"]
+    purchases = read_dataset(spark, data_dir, "purchases").select("order_id", *pair, "amount")
+    purchases = purchases.filter(F.col("customer_id").isNotNull())
+    totals = purchases.groupBy(*pair).agg(F.count(F.lit(1)).alias("pair_rows"), amount_sum("amount").alias("pair_amount"))
+    hot = hot_keys(purchases, pair, min_share)
+    joined = jn.join_salted(purchases, totals, pair, salts, hot_keys=hot)
+    return joined.select("order_id", *pair, "amount", "pair_rows", "pair_amount")
 
 
 PURCHASES_WITH_PAIR_TOTALS_SQL = """

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -37,19 +38,21 @@ def save_bucketed(
     buckets: int,
     bucket_by: Sequence[str],
     sort_by: Sequence[str] | None = None,
-    one_file_per_bucket: bool = False,
+    files_per_bucket: int = 4,
 ) -> None:
     """Overwrite catalog table ``name`` hash-bucketed on ``bucket_by`` and sorted in each bucket.
 
     Joins and aggregations on the bucket columns between tables with the same bucket count
-    then need no shuffle. Each writing task produces one file per bucket it holds rows of;
-    ``one_file_per_bucket`` first shuffles rows by bucket so each bucket is one file, which
-    puts a hot key's whole bucket into a single task.
+    then need no shuffle. Rows are dealt out by bucket first, each bucket to ``files_per_bucket``
+    tasks at most. So a hot key's bucket is written by several tasks, and there are never more than
+    ``buckets * files_per_bucket`` files, however many tasks the input has.
     """
     _check_replaceable(df.sparkSession, name)
     cols = list(bucket_by)
-    if one_file_per_bucket:
-        df = df.repartition(buckets, *cols)
+    # the bucket of a row, as Spark's writer works it out, and a share of the bucket by the whole row
+    bucket = F.pmod(F.hash(*cols), F.lit(buckets))
+    share = F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c in df.columns)), F.lit(files_per_bucket))
+    df = df.repartition(buckets * files_per_bucket, bucket, share)
     writer = df.write.mode("overwrite").format("parquet").option("path", path)
     writer = writer.bucketBy(buckets, cols[0], *cols[1:])
     if sort_by:

@@ -72,6 +72,28 @@ def parse_delimited(
     return records, rejects
 
 
+def store_parsed(
+    lines: DataFrame,
+    path: str,
+    header: str | None = ORDER_HEADER,
+    column: str = "line",
+    keys: Sequence[str] = ("file_name", "line_no"),
+    names: Sequence[str] = RECORD_FIELDS,
+    amount_field: str = "amount",
+) -> tuple[DataFrame, DataFrame]:
+    """Parse lines as ``parse_delimited`` does, but once for both results: they are written
+    together to the new folder ``path``, records to ``valid=true`` and malformed lines to
+    ``valid=false``, and read back from there."""
+    kept = lines if header is None else drop_header(lines, header, column)
+    parsed = _parse(kept.filter(has_visible_char(column)), column, list(keys), names, amount_field)
+    valid = F.col("_valid")
+    fields = [F.when(valid, F.col(n)).alias(n) for n in names]
+    both = parsed.select(*keys, *fields, F.when(~valid, F.col(column)).alias(column), valid.alias("valid"))
+    both.write.partitionBy("valid").parquet(path)
+    stored = lines.sparkSession.read.schema(both.schema).parquet(path)
+    return stored.where("valid").select(*keys, *names), stored.where("NOT valid").select(*keys, column)
+
+
 def records_to_table(records: DataFrame, order: Sequence[str], struct: str | None = None) -> DataFrame:
     """Turn records into a table with the chosen column order.
 

@@ -53,10 +53,17 @@ def read_csv_with_schema(
     schema: StructType | str,
     header: bool = True,
     timestamp_format: str = CSV_TIMESTAMP_FORMAT,
+    null: str = "",
 ) -> DataFrame:
-    """CSV under a declared schema: no inference pass, and types are what the caller says."""
+    """CSV under a declared schema: no inference pass, and types are what the caller says.
+
+    ``null`` is the text that stands for null. If it isn't empty, as in files of ``write_csv`` with
+    the same ``null``, empty strings stay empty and values may hold line breaks. Such a file is read
+    by one task, so keep its size bounded.
+    """
     return (
         spark.read.schema(schema)
+        .options(**({"nullValue": null, "multiLine": "true"} if null else {}))
         .option("header", header)
         .option("timestampFormat", timestamp_format)
         .option("mode", "FAILFAST")
@@ -69,10 +76,16 @@ def read_csv_strings(spark: SparkSession, path: str, header: bool = False) -> Da
     return spark.read.csv(path, header=header)
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists") -> None:
-    """Write CSV that reads back to the same values: spaces kept, null as an empty field,
-    an empty string as ``""``, timestamps to the microsecond with their offset."""
-    df.write.mode(mode).options(**_CSV_EXACT_WRITE).option("header", header).csv(path)
+def write_csv(
+    df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists", null: str = "", file_rows: int = 1_000_000
+) -> None:
+    """Write CSV that keeps spaces, and timestamps to the microsecond with their offset.
+
+    ``null`` is the text that stands for null. An empty string reads back as null unless ``null`` is
+    some other text that no value equals. Files have at most ``file_rows`` rows.
+    """
+    options = _CSV_EXACT_WRITE | ({"nullValue": null} if null else {})
+    df.write.mode(mode).options(**options).option("header", header).option("maxRecordsPerFile", file_rows).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -94,13 +107,17 @@ def read_columnar(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     return spark.read.format(fmt).load(path)
 
 
-def _filesystem(path: str):
-    import os
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The path as Spark's own writers take it: one without a scheme is in the default file system."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).makeQualified(target).toString()
+    return target.replace("file:/", "file:///", 1) if target.startswith("file:/") and not target.startswith("file://") else target
 
+
+def _filesystem(path: str):
     from pyarrow import fs as pafs
 
-    uri = path if "://" in path else "file://" + os.path.abspath(path)
-    return pafs.FileSystem.from_uri(uri)
+    return pafs.FileSystem.from_uri(path)
 
 
 def foreach_partition_to_files(
@@ -110,14 +127,15 @@ def foreach_partition_to_files(
 ) -> None:
     """Hand every row to ``render`` on the executors and write one text file per partition.
 
-    ``path`` (a local or shared file system folder) must not exist yet. Each task writes
+    ``path`` (a folder that all executors share, named as for Spark's own writers) must not exist
+    yet. Each task writes
     ``part-<partition>.txt`` under it. A retried or speculative attempt writes a temporary file
     first and then replaces its own partition's file, so every row appears exactly once however
     often a task runs, and nothing outside the new folder is touched.
     """
     from pyarrow import fs as pafs
 
-    target = path.rstrip("/")
+    target = _qualified(df.sparkSession, path.rstrip("/"))
     filesystem, base = _filesystem(target)
     if filesystem.get_file_info(base).type != pafs.FileType.NotFound:
         raise FileExistsError(f"{path} already exists; the callback sink writes a new folder")

@@ -10,7 +10,7 @@ from quarry.plans import categories, customers, extensions, feed, joins, layouts
 from tests.oracle import assert_same_rows
 
 MODULES = [orders, words, feed, joins, layouts, storage, topic, extensions, mart, categories, customers]
-ORDERED = {"shoppers_by_id", "receipts_by_amount", "largest_purchases", "country_revenue", "customer_totals_from_feed", "order_ids_by_customer", "words_with_frequency"}
+ORDERED = {"shoppers_by_id", "receipts_by_amount", "largest_purchases", "country_revenue", "customer_totals_from_feed", "order_ids_by_customer", "customer_totals_compared", "words_with_frequency"}
 
 
 def _pairs():

@@ -6,7 +6,7 @@ import pytest
 
 from quarry.session import scratch_dir, unique_name
 from quarry.sources.catalog import save_bucketed, save_table
-from quarry.sources.files import foreach_partition_to_files, read_text, write_parquet, write_text
+from quarry.sources.files import foreach_partition_to_files, read_csv_with_schema, read_text, write_csv, write_parquet, write_text
 
 
 def test_writers_refuse_existing_path(spark):
@@ -51,3 +51,31 @@ def test_callback_sink_needs_a_new_folder(spark):
     assert sorted(r.value for r in read_text(spark, path, "\n").collect()) == ["(a,1)", "(b,2)"]
     with pytest.raises(FileExistsError):
         foreach_partition_to_files(df, path, lambda r: "x")
+
+
+def test_callback_sink_takes_paths_as_spark_does(spark):
+    df = spark.createDataFrame([("a",)], "word string")
+    path = scratch_dir(spark, "callback-path").removeprefix("file:").replace("//", "/")
+    foreach_partition_to_files(df, f"file:{path}", lambda r: r["word"])
+    assert [r.value for r in read_text(spark, path).collect()] == ["a"]
+
+
+def test_csv_keeps_every_text(spark):
+    # Made-up values that CSV often loses.
+    texts = ["", None, " ", "a\nb", "a\r\nb\r", '"', '""', "\\", '\\"', ",", "é\t", "null", "x" * 9000]
+    df = spark.createDataFrame([(i, t, t) for i, t in enumerate(texts)], "id long, a string, b string")
+    path = scratch_dir(spark, "csv-texts")
+    write_csv(df, path, null="\x01", file_rows=5)
+    rows = read_csv_with_schema(spark, path, df.schema, null="\x01").orderBy("id").collect()
+    assert [(r.a, r.b) for r in rows] == [(t, t) for t in texts]
+
+
+def test_bucketed_tables_have_bounded_files(spark):
+    name = unique_name("bucketed")
+    df = spark.range(4000).selectExpr("if(id % 2 = 0, 1, id) AS k", "id AS v").repartition(40)
+    save_bucketed(df, name, scratch_dir(spark, name), 4, ["k"], files_per_bucket=3)
+    table = spark.table(name)
+    files = [f.rsplit("_", 1)[1].split(".")[0] for f in table.inputFiles()]
+    assert len(files) <= 12 and set(files) == {f"{b:05d}" for b in range(4)}
+    hot = table.where("k = 1").selectExpr("input_file_name() AS f").distinct().count()
+    assert hot == 3 and table.count() == 4000
