@@ -208,27 +208,29 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     Returns one row per input row: ``row`` (the input row, with any extra columns) and ``score``.
     A null or empty text is judged by the page view and the lack of words. Missing metadata is null.
+    Only the columns that the views read go to Python, and only scores come back.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("double")
+    def good(views: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
         weight = np.zeros(1 << _BUCKETS, np.float32)
         weight[model.buckets] = model.words[:-1]
         telling = np.zeros(1 << _BUCKETS, bool)
         telling[model.buckets] = True
-        for batch in batches:
-            for first, last, row, bucket, page, names in features(batch.column("view")):
+        for view in views:
+            scores = [np.zeros(0)]
+            for first, last, row, bucket, page, names in features(view):
                 use = telling[bucket]
                 seen = np.unique(row[use] << _BUCKETS | bucket[use])
                 words = np.bincount(seen >> _BUCKETS, weight[seen & ((1 << _BUCKETS) - 1)], last - first) + model.words[-1]
                 odds = model.combined(words, model.page_matrix(page, names) @ model.page)
-                good = 1 / (1 + np.exp(np.clip(odds, -50, 50)))
-                yield pa.RecordBatch.from_arrays([batch.column("row").slice(first, last - first), pa.array(good)], ["row", "score"])
+                scores.append(1 / (1 + np.exp(np.clip(odds, -50, 50))))
+            yield pa.array(np.concatenate(scores))
 
     view = F.struct(*((F.col(c) if c in docs.columns else F.lit(None)).cast(k).alias(c) for c, k in zip(_VIEW, ["string"] * 3 + ["long"])))
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), view.alias("view"))
-    return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, score double")
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), good(view).alias("score"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
