@@ -1,5 +1,5 @@
-"""Jobs over the order topic: streamed parsing, an exactly-once append sink, running totals
-per customer, and side counters on a batch read."""
+"""Jobs over streams of orders: parsing, an exactly-once append sink, running totals per customer,
+daily totals by event time, side counters on a batch read, and an order table kept up to date."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from quarry.operators.udfs import observe_counts
 from quarry.session import scratch_dir
 from quarry.sources.files import read_dataset
 from quarry.streaming import topic as tp
+from quarry.streaming.changes import apply_changes, record_changes
 
 TOPIC_TABLE = "order_topic"
 EVENT_COLUMNS = [
@@ -179,3 +180,36 @@ PRICED_EVENTS_WITH_COUNTERS_SQL = f"""
 SELECT partition, "offset", order_id, amount FROM ({ORDER_EVENTS_FROM_STREAM_SQL})
 WHERE amount IS NOT NULL
 """
+
+
+CHANGED = ["status", "amount"]
+
+
+def current_orders(
+    spark: SparkSession, data_dir: str, options: dict[str, str] | None = None, out: str | None = None
+) -> DataFrame:
+    """The orders with their newest status and amount, from the stream of order changes; deleted ones
+    are gone.
+
+    With ``out`` given, a further call goes on from the state saved there and reads only new changes.
+    """
+    out = out or scratch_dir(spark, "current-orders")
+    schema = "change_id bigint, order_id bigint, status string, amount double, deleted boolean, changed_ts timestamp"
+    changes = spark.readStream.schema(schema).options(**(options or {})).parquet(f"{data_dir.rstrip('/')}/[o]rder_changes.parquet")
+    record_changes(changes, out, "order_id", CHANGED, "changed_ts", "change_id", "deleted")
+    orders = read_dataset(spark, data_dir, "purchases").select("order_id", "customer_id", "product_id", *CHANGED)
+    orders = orders.dropDuplicates(["order_id"])
+    return apply_changes(orders, out, "order_id", CHANGED, "changed_ts", "deleted").withColumnRenamed("changed_ts", "last_change_ts")
+
+
+CURRENT_ORDERS_SQL = """
+WITH changes AS (
+  SELECT order_id, max(changed_ts) AS last_change_ts, bool_or(deleted) AS gone,
+         max_by(status, (changed_ts, change_id)) FILTER (status IS NOT NULL) AS new_status,
+         max_by(amount, (changed_ts, change_id)) FILTER (amount IS NOT NULL) AS new_amount
+  FROM order_changes GROUP BY order_id)
+SELECT order_id, customer_id, product_id, coalesce(new_status, status) AS status, coalesce(new_amount, amount) AS amount,
+       last_change_ts
+FROM (SELECT DISTINCT order_id, customer_id, product_id, status, amount FROM purchases) LEFT JOIN changes USING (order_id)
+WHERE gone IS NOT TRUE
+"""

@@ -6,10 +6,10 @@ import inspect
 
 import pytest
 
-from quarry.plans import categories, customers, extensions, feed, joins, layouts, mart, orders, storage, topic, words
+from quarry.plans import categories, customers, extensions, feed, joins, layouts, mart, orders, products, storage, topic, words
 from tests.oracle import assert_same_rows
 
-MODULES = [orders, words, feed, joins, layouts, storage, topic, extensions, mart, categories, customers]
+MODULES = [orders, words, feed, joins, layouts, storage, topic, extensions, mart, categories, customers, products]
 ORDERED = {"shoppers_by_id", "receipts_by_amount", "largest_purchases", "country_revenue", "customer_totals_from_feed", "order_ids_by_customer", "customer_totals_compared", "words_with_frequency"}
 
 
