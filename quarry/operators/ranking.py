@@ -27,16 +27,16 @@ def link_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     out = links.groupBy("a").agg(F.sum("weight").alias("out"))
     shares = stored(links.join(out, "a").select("a", "b", (F.col("weight") / F.col("out")).alias("share")), "link-shares")
     n = nodes.count()
-    scores = stored(nodes.select("id", F.lit(1.0 / max(n, 1)).alias("score")), "link-rank")
-    ends = stored(nodes.join(out, nodes["id"] == out["a"], "left_anti").select("id"), "link-ends")
-    while n:
-        lost = scores.join(ends, "id", "left_semi").agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
+    ends = F.col("a").isNull().alias("end")
+    scores = nodes.join(out, nodes["id"] == out["a"], "left").select("id", ends, F.lit(1.0 / max(n, 1)).alias("score"))
+    scores, change = stored(scores, "link-rank"), 1.0
+    lost = scores.agg(F.sum(F.when(F.col("end"), F.col("score")))).first()[0] or 0.0
+    while n and change > tolerance:
         got = scores.join(shares, F.col("id") == F.col("a")).groupBy("b").agg(F.sum(F.col("score") * F.col("share")).alias("got"))
         new = (1 - damping + damping * lost) / n + damping * F.coalesce("got", F.lit(0.0))
-        both = scores.join(got, F.col("id") == F.col("b"), "left").select("id", new.alias("score"), F.col("score").alias("before"))
+        moved = F.abs(F.col("score") - F.col("before")) / F.col("score")
+        both = scores.join(got, F.col("id") == F.col("b"), "left").select("id", "end", new.alias("score"), F.col("score").alias("before"))
         scores = stored(both, "link-rank")
-        change = scores.agg(F.max(F.abs(F.col("score") - F.col("before")) / F.col("score"))).first()[0]
-        scores = scores.select("id", "score")
-        if change <= tolerance:
-            break
+        change, lost = scores.agg(F.max(moved), F.coalesce(F.sum(F.when(F.col("end"), F.col("score"))), F.lit(0.0))).first()
+    scores = scores.select("id", "score")
     return scores
