@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,37 +36,52 @@ _BETWEEN = "|"
 
 class _Encoder:
     """Token ids of many texts. Texts are cut where no token can span: at spaces and line ends, and
-    before punctuation. Each distinct piece is encoded once while it stays in the cache."""
+    before punctuation. Each distinct piece is encoded once, if it came early enough to stay known."""
 
-    def __init__(self, vocabulary: str, cached: int = 400_000):
+    def __init__(self, vocabulary: str, id_bytes: int = 4, cached: int = 400_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.cached, self.known = Tokenizer.from_str(vocabulary), cached, {}
-        self.between = self.encoded([_BETWEEN])[0]
+        self.kind = np.dtype(f"<u{id_bytes}")
+        tokens = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.marks, self.word_ends = np.zeros((2, max(tokens.values(), default=0) + 1), bool)
+        between = self.encoded([_BETWEEN])[0]
+        self.marks[between] = len(between) == 1
+        if suffix := getattr(self.tokenizer.model, "end_of_word_suffix", None):
+            self.word_ends[[i for token, i in tokens.items() if token.endswith(suffix)]] = True
 
     def encoded(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [np.array(x.ids, self.kind) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def learn(self, pieces: list[str]) -> None:
-        """Put the ids of new pieces into the cache.
+    def together(self, pieces: list[str], joint: str, bounds: np.ndarray, own: int) -> tuple[dict[str, bytes], list[str]]:
+        """Encode a thousand pieces as one text, as a call for each costs more than its ids do.
 
-        A call for each piece costs more than its ids do, so a thousand are encoded as one text,
-        with a mark between them whose id shows where each ends. Pieces with that mark in them go
-        alone, as do all if the mark is not one id.
+        ``bounds`` tells which ids end a piece; they are its ``own`` last one (1) or a mark (0). Groups
+        in which their number is another than that of the pieces are returned undone.
         """
-        alone = pieces
-        if len(self.between) == 1:
-            alone = [x for x in pieces if _BETWEEN in x]
-            plain = [x for x in pieces if _BETWEEN not in x]
-            groups = [plain[i : i + 1000] for i in range(0, len(plain), 1000)]
-            for group, ids in zip(groups, self.encoded([f" {_BETWEEN} ".join([*group, ""]) for group in groups])):
-                ends = np.flatnonzero(ids == self.between[0])
-                if len(ends) != len(group):
-                    alone += group
-                    continue
-                text = ids.tobytes()
-                self.known.update((x, text[4 * a + 4 : 4 * b]) for x, a, b in zip(group, [-1, *ends[:-1].tolist()], ends.tolist()))
-        self.known.update(zip(alone, (x.tobytes() for x in self.encoded(alone))))
+        found, undone = {}, []
+        groups = [pieces[i : i + 1000] for i in range(0, len(pieces), 1000)]
+        for group, ids in zip(groups, self.encoded([joint.join([*group, ""]) for group in groups])):
+            ends = np.flatnonzero(bounds[ids])
+            if len(ends) != len(group):
+                undone += group
+                continue
+            text, width = ids.tobytes(), self.kind.itemsize
+            starts = [0, *((ends[:-1] + 1) * width).tolist()]
+            found.update((x, text[a:b]) for x, a, b in zip(group, starts, ((ends + own) * width).tolist()))
+        return found, undone
+
+    def learn(self, pieces: list[str]) -> dict[str, bytes]:
+        """The ids of new pieces. Pieces of letters alone are one word each, so the ids that end words
+        divide them; others get a mark between them."""
+        words = [x for x in pieces if x.isalpha()]
+        others = [x for x in pieces if not x.isalpha()]
+        found, undone = self.together(words, "\n", self.word_ends, 1)
+        others += undone
+        plain = [x for x in others if _BETWEEN not in x]
+        marked, undone = self.together(plain, f" {_BETWEEN} ", self.marks, 0)
+        alone = undone + [x for x in others if _BETWEEN in x]
+        return found | marked | dict(zip(alone, (x.tobytes() for x in self.encoded(alone))))
 
     def ids(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and each row's bounds among them."""
@@ -73,25 +89,37 @@ class _Encoder:
         start, stop, _ = rolling.words(data, np.union1d(bounds, breaks), _CUTS)
         rows = np.searchsorted(start, bounds)
         if not len(start):
-            return np.zeros(0, np.uint32), np.zeros(len(bounds), np.int64)
+            return np.zeros(0, self.kind), np.zeros(len(bounds), np.int64)
         ends = np.concatenate([[0], np.cumsum(stop - start)]).astype(np.int32)
         text = data[~_CUTS[data]].tobytes()
         pieces = pa.StringArray.from_buffers(len(start), pa.py_buffer(ends), pa.py_buffer(text)).dictionary_encode()
-        distinct = pieces.dictionary.to_pylist()
-        if len(self.known) > self.cached:
-            self.known.clear()
-        self.learn([x for x in distinct if x not in self.known])
-        found = [self.known[x] for x in distinct]
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        flat, first = np.frombuffer(b"".join(found), np.uint32), np.cumsum(sizes) - sizes
+        # no piece holds a line end, and one long string is much faster to take over than many
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(pieces.dictionary)], pa.int32()), pieces.dictionary), "\n")
+        distinct = joined[0].as_py().split("\n")
+        known = self.known
+        learned = self.learn([x for x in distinct if x not in known])
+        if len(known) + len(learned) <= self.cached:
+            known.update(learned)
+        found = [known.get(x) or learned.get(x, b"") for x in distinct]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // self.kind.itemsize
+        flat, first = np.frombuffer(b"".join(found), self.kind), np.cumsum(sizes) - sizes
         which = pieces.indices.to_numpy()
         count = sizes[which]
         ends = np.concatenate([[0], np.cumsum(count)])
         return flat[np.repeat(first[which] - ends[:-1], count) + np.arange(ends[-1])], ends[rows]
 
 
-def encode(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """``doc_id`` and ``ids`` (little-endian unsigned 32-bit numbers, ``end_id`` last) of each row.
+def id_bytes(tokenizer_file: str, end_id: int) -> int:
+    """How many bytes hold any id of a vocabulary: 2 or 4."""
+    from tokenizers import Tokenizer
+
+    ids = Tokenizer.from_file(tokenizer_file).get_vocab(with_added_tokens=True).values()
+    return 2 if max(end_id, *ids) < 1 << 16 else 4
+
+
+def encode(docs: DataFrame, tokenizer_file: str, end_id: int, width: int = 4) -> DataFrame:
+    """``doc_id`` and ``ids`` (little-endian unsigned numbers of ``width`` bytes, ``end_id`` last) of
+    each row. The width must hold all ids; see ``id_bytes``.
 
     A null text is empty and has the end id alone. The tokenizer file is read by the driver and
     sent with the tasks; its texts must split at white space.
@@ -101,13 +129,13 @@ def encode(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = _Encoder(vocabulary.value)
-        end = np.uint32(end_id).tobytes()
+        encoder = _Encoder(vocabulary.value, width)
+        end = np.array(end_id, encoder.kind).tobytes()
         for batch in batches:
-            for first, stop, data, bounds in rolling.slices(batch.column("text"), 2 << 20):
+            for first, stop, data, bounds in rolling.slices(batch.column("text"), 4 << 20):
                 ids, rows = encoder.ids(data, bounds)
                 ids = ids.tobytes()
-                texts = [ids[4 * a : 4 * b] + end for a, b in zip(rows[:-1], rows[1:])]
+                texts = [ids[width * a : width * b] + end for a, b in zip(rows[:-1], rows[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, stop - first), pa.array(texts, pa.binary())], ["doc_id", "ids"]
                 )
@@ -115,15 +143,23 @@ def encode(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     return tables.identified_texts(docs).mapInArrow(run, "doc_id long, ids binary")
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(0, np.int64)
-    for batch in batches:
-        for text in (b"".join(batch.column("ids").slice(i, 1000).to_pylist()) for i in range(0, batch.num_rows, 1000)):
-            part = np.bincount(np.frombuffer(text, np.uint32), minlength=len(total))
-            part[: len(total)] += total
-            total = part
-    ids = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(ids.astype(np.int64)), pa.array(total[ids])], ["id", "n"])
+def _count(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            for text in (b"".join(batch.column("ids").slice(i, 1000).to_pylist()) for i in range(0, batch.num_rows, 1000)):
+                part = np.bincount(np.frombuffer(text, f"<u{width}"), minlength=len(total))
+                part[: len(total)] += total
+                total = part
+        ids = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(ids.astype(np.int64)), pa.array(total[ids])], ["id", "n"])
+
+    return run
+
+
+def longest_code(n: int) -> int:
+    """The limit for codes of ``n`` ids: ``LONGEST_CODE``, or more where these don't have enough."""
+    return max(LONGEST_CODE, (max(n, 1) - 1).bit_length() + 1)
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST_CODE) -> np.ndarray:
@@ -157,29 +193,33 @@ def code_lengths(counts: np.ndarray, longest: int = LONGEST_CODE) -> np.ndarray:
     return out
 
 
-def canonical_codes(lengths: np.ndarray) -> np.ndarray:
-    """Codes in order of length, then of id; every code as its first 16 bits, left-aligned."""
+def canonical_codes(lengths: np.ndarray, longest: int = LONGEST_CODE) -> np.ndarray:
+    """Codes in order of length, then of id; every code as its first ``longest`` bits, left-aligned."""
     order = np.argsort(lengths, kind="stable")
-    steps = np.left_shift(1, LONGEST_CODE - lengths[order])
+    steps = np.left_shift(1, longest - lengths[order])
     codes = np.empty(len(lengths), np.int64)
     codes[order] = np.cumsum(steps) - steps
     return codes
 
 
-def pack(lengths: np.ndarray, codes: np.ndarray) -> tuple[bytes, np.ndarray]:
+def pack(lengths: np.ndarray, codes: np.ndarray, longest: int = LONGEST_CODE) -> tuple[bytes, np.ndarray]:
     """The codes of a sequence as one bit string, and the bit offset of each stretch."""
     ends = np.cumsum(lengths)
     at = ends - lengths
-    value = codes << (8 - (at & 7))
-    byte, size = at >> 3, (int(ends[-1]) >> 3) + 4 if len(ends) else 4
+    reach = (longest + 14) // 8  # bytes that a code can touch
+    value = codes << (8 * reach - longest - (at & 7))
+    byte, size = at >> 3, (int(ends[-1]) >> 3 if len(ends) else 0) + reach + 1
     out = np.zeros(size)
-    for i in range(3):  # codes share no bit, so that sums are unions
-        out += np.bincount(byte + i, (value >> (16 - 8 * i)) & 0xFF, size)
+    for i in range(reach):  # codes share no bit, so that sums are unions
+        out += np.bincount(byte + i, (value >> (8 * (reach - 1 - i))) & 0xFF, size)
     return out.astype(np.uint8).tobytes(), at[::STRETCH]
 
 
 def unpack(bits: bytes, marks: np.ndarray, n: int, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The ``n`` places in the table of codes that a bit string holds."""
+    """The ``n`` places in the table of codes that a bit string holds. ``symbols`` and ``sizes`` have
+    an entry for every way in which the next bits can go on, up to the longest code."""
+    longest = len(symbols).bit_length() - 1
+    reach = (longest + 14) // 8
     data = np.frombuffer(bits, np.uint8).astype(np.int64)
     out = np.zeros((STRETCH, len(marks)), np.int64)
     at = marks.copy()
@@ -187,22 +227,27 @@ def unpack(bits: bytes, marks: np.ndarray, n: int, symbols: np.ndarray, sizes: n
         live = len(marks) if i < (n - 1) % STRETCH + 1 else len(marks) - 1
         at = at[:live]
         byte = at >> 3
-        head = ((data[byte] << 16 | data[byte + 1] << 8 | data[byte + 2]) >> (8 - (at & 7))) & 0xFFFF
+        window = data[byte]
+        for k in range(1, reach):
+            window = window << 8 | data[byte + k]
+        head = (window >> (8 * reach - longest - (at & 7))) & ((1 << longest) - 1)
         out[i, :live] = symbols[head]
         at = at + sizes[head]
     return out.T.ravel()[:n]
 
 
-def write_files(tokens: DataFrame, path: str) -> None:
-    """Write the ids of ``encode`` to a new folder ``path``: tables ``codes`` and ``blocks``.
+def write_files(tokens: DataFrame, path: str, width: int = 4) -> None:
+    """Write the ids of ``encode``, of ``width`` bytes each, to a new folder ``path``: tables ``codes``
+    and ``blocks``. Codes are as long as the number of distinct ids asks for, 16 bits at first.
 
     Documents are in ascending id order (ids that are null first, equal ids by their tokens).
     """
     spark = tokens.sparkSession
-    counts = tokens.mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).orderBy("id").toArrow()
+    counts = tokens.mapInArrow(_count(width), "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).orderBy("id").toArrow()
     ids, n = counts["id"].to_numpy(), counts["n"].to_numpy()
-    lengths = code_lengths(n)
-    codes = canonical_codes(lengths)
+    longest = longest_code(len(ids))
+    lengths = code_lengths(n, longest)
+    codes = canonical_codes(lengths, longest)
     spark.createDataFrame(pa.table({"id": ids, "bits": lengths})).coalesce(1).write.parquet(f"{path}/codes")
     size_of, code_of = np.zeros((2, int(ids[-1]) + 1 if len(ids) else 1), np.int64)
     size_of[ids], code_of[ids] = lengths, codes
@@ -213,10 +258,10 @@ def write_files(tokens: DataFrame, path: str) -> None:
         shard, block = TaskContext.get().partitionId(), 0
         names = ["shard", "block", "doc_ids", "sizes", "bits", "marks"]
         for batch in batches:
-            for first, stop, data, bounds in rolling.slices(batch.column("ids"), 4 * _BLOCK_IDS):
-                found = data.view(np.uint32) if data.flags.aligned and data.ctypes.data % 4 == 0 else np.frombuffer(data.tobytes(), np.uint32)
-                bits, marks = pack(size_of[found], code_of[found])
-                row = [shard, block, batch.column("doc_id").slice(first, stop - first), np.diff(bounds) // 4, bits, marks]
+            for first, stop, data, bounds in rolling.slices(batch.column("ids"), width * _BLOCK_IDS):
+                found = np.frombuffer(data.tobytes(), f"<u{width}")
+                bits, marks = pack(size_of[found], code_of[found], longest)
+                row = [shard, block, batch.column("doc_id").slice(first, stop - first), np.diff(bounds) // width, bits, marks]
                 block += 1
                 kinds = [pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.int64())]
                 yield pa.RecordBatch.from_arrays(
@@ -230,13 +275,14 @@ def write_files(tokens: DataFrame, path: str) -> None:
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """Decode the files of ``write_files``: ``shard``, ``block``, ``place`` (row in the block),
-    ``doc_id`` and ``ids``, as encoded."""
+    ``doc_id`` and ``ids`` (little-endian unsigned 32-bit numbers)."""
     codes = spark.read.parquet(f"{path}/codes").orderBy("id").toArrow()
     ids, lengths = codes["id"].to_numpy(), codes["bits"].to_numpy()
     order = np.argsort(lengths, kind="stable")
-    symbols = np.zeros(1 << LONGEST_CODE, np.uint32)
-    sizes = np.ones(1 << LONGEST_CODE, np.int64)
-    width = np.left_shift(1, LONGEST_CODE - lengths[order])
+    longest = max(LONGEST_CODE, int(lengths.max(initial=1)))
+    symbols = np.zeros(1 << longest, np.uint32)
+    sizes = np.ones(1 << longest, np.int64)
+    width = np.left_shift(1, longest - lengths[order])
     filled = int(width.sum())
     symbols[:filled], sizes[:filled] = np.repeat(ids[order], width), np.repeat(lengths[order], width)
     book = spark.sparkContext.broadcast((symbols, sizes))
@@ -292,7 +338,8 @@ def token_file_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = tables.read(spark, data_dir, "documents")
     path = scratch_dir(spark, "token-files")
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    write_files(tables.stored(encode(docs, vocabulary, end_id=2), "token-ids"), path)
+    width = id_bytes(vocabulary, end_id=2)
+    write_files(tables.stored(encode(docs, vocabulary, end_id=2, width=width), "token-ids"), path, width)
     # digests, not the ids themselves, meet the starts
     digests = read_files(spark, path).select(
         "shard", "block", "place", "doc_id", F.expr("length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")

@@ -47,14 +47,24 @@ def test_bits_round_trip(n):
     assert (got == wanted).all()
 
 
-def test_files_hold_the_library_ids_in_order(spark):
+def test_more_ids_than_codes_of_16_bits(spark):
+    ids = np.random.default_rng(6).permutation(100_000).astype("<u4")
+    df = spark.createDataFrame([(1, ids[:70_000].tobytes()), (0, ids[60_000:].tobytes())], "doc_id long, ids binary")
+    path = scratch_dir(spark, "test-token-files")
+    token_files.write_files(df, path)
+    got = {r.doc_id: np.frombuffer(r.ids, "<u4") for r in token_files.read_files(spark, path).collect()}
+    assert (got[1] == ids[:70_000]).all() and (got[0] == ids[60_000:]).all()
+
+
+@pytest.mark.parametrize("width", [2, 4])
+def test_files_hold_the_library_ids_in_order(spark, width):
     rng = random.Random(2)
-    texts = [" ".join(rng.choice(["It's", "the", "Élan", "x1y22", "<|endoftext|>", "a\tb", "ça va", "日本語", "!!", "İI", "ΟΔΟΣ", "é"]) for _ in range(rng.randint(0, 60))) for _ in range(80)]
+    texts = [" ".join(rng.choice(["It's", "the", "Élan", "x1y22", "<|endoftext|>", "a|b", "İx", "ǅ", "ﬁn", "ª", "ʰx", "a\tb", "ça va", "日本語", "!!", "İI", "ΟΔΟΣ", "é"]) for _ in range(rng.randint(0, 60))) for _ in range(80)]
     texts += [None, "", " \n ", "word " * 3000, "́ a", "🙂🙂 x"]
     docs = [(i * 7 % 101, t) for i, t in enumerate(texts)]
     df = spark.createDataFrame([(i, t, "x") for i, t in docs], "doc_id long, text string, ids string").repartition(5)
     path = scratch_dir(spark, "test-token-files")
-    token_files.write_files(token_files.encode(df, VOCABULARY, 2), path)
+    token_files.write_files(token_files.encode(df, VOCABULARY, 2, width), path, width)
     found = token_files.with_starts(spark, path, token_files.read_files(spark, path)).orderBy("doc_id").collect()
     library, start = Tokenizer.from_file(VOCABULARY), 0
     for (doc_id, text), row in zip(sorted(docs), found, strict=True):
