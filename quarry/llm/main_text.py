@@ -12,6 +12,7 @@ import html
 import math
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -30,7 +31,13 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _SILENT = frozenset("script style noscript template svg iframe object textarea select".split())
 # Elements that an opening tag ends if it stands right in them, as authors leave out closing tags.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+# A comment, a declaration, a whole tag without another < in it, or the beginning of any other tag.
+_OPEN = re.compile(
+    r"<!--|<[!?]|<(/?)([a-zA-Z][^\s/>\"'<]*+)(?=[\s/>])((?:[^>\"'<]++|\"[^\"<]*+\"|'[^'<]*+')*+)>|</?[a-zA-Z]"
+)
+_NAME_END, _EDGE = re.compile(r"[\s/>]"), re.compile(r"[>\"']")
+# Elements nested deeper than this stand beside the one they are in, as in browsers.
+_DEEPEST = 100
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
 _WORD = re.compile(r"[a-z]+")
 
@@ -42,8 +49,41 @@ class Block:
     linked: int  # characters inside links
 
 
+class _Tags:
+    """Where tags end. Whatever was found out about a place is kept, so that a page full of tags that
+    are never closed takes no longer than others."""
+
+    def __init__(self, page: str):
+        self.page, self.next, self.after_quote = page, {_NAME_END: -1, _EDGE: -1}, {}
+
+    def first(self, what: re.Pattern, at: int) -> int:
+        """The first place from ``at`` on, which never falls, that has one of some characters."""
+        if self.next[what] < at:
+            found = what.search(self.page, at)
+            self.next[what] = found.start() if found else len(self.page)
+        return self.next[what]
+
+    def end(self, at: int) -> int:
+        """The place of the next > outside quotes, or the length of the page."""
+        page, n, passed = self.page, len(self.page), []
+        at = self.first(_EDGE, at)
+        while at < n and page[at] != ">":
+            if at in self.after_quote:
+                at = self.after_quote[at]
+                break
+            passed.append(at)
+            closing = page.find(page[at], at + 1)
+            found = _EDGE.search(page, closing + 1) if closing >= 0 else None
+            at = found.start() if found else n
+        self.after_quote.update(dict.fromkeys(passed, at))
+        return at
+
+
 def blocks(page: str) -> list[Block]:
-    """The leaf blocks of a page, in order, with references decoded and white space collapsed."""
+    """The leaf blocks of a page, in order, with references decoded and white space collapsed.
+
+    Tags without an end are text, and a comment without one takes up the rest of the page.
+    """
     out: list[Block] = []
     stack: list[tuple[str, str]] = []
     path: tuple[str, ...] = ()
@@ -58,24 +98,36 @@ def blocks(page: str) -> list[Block]:
                 out.append(Block(path, text, linked))
             parts, linked = [], 0
 
-    n = len(page)
+    n, tags, opened = len(page), _Tags(page), Counter()
     while at < n:
-        found = _TAG.search(page, at)
-        text = page[at : found.start() if found else n]
+        found, begin = _OPEN.search(page, at), at
+        while found and not found[2] and found[0][1] not in "!?":
+            named = found.end() - 1
+            name_end = tags.first(_NAME_END, named)
+            stop = tags.end(name_end)
+            if stop < n:
+                break
+            found = _OPEN.search(page, found.end())  # never closed, so it is text
+        text = page[begin : found.start() if found else n]
         if text:
             parts.append(text)
             linked += len(text) if links else 0
         if not found:
             break
-        at = found.end()
-        end, name, rest = found.groups()
-        if name is None:
+        if found[0][1] in "!?":
+            closing = "-->" if found[0] == "<!--" else ">"
+            stop = page.find(closing, found.end())
+            at = stop + len(closing) if stop >= 0 else n
             continue
+        if found[2]:
+            at, (end, name, rest) = found.end(), found.groups()
+        else:
+            at, end, name, rest = stop + 1, found[0][1] == "/", page[named:name_end], page[name_end:stop]
         name = name.lower()
         if name in _SILENT and not end:
             if not rest.endswith("/"):
-                stop = re.compile(f"</{re.escape(name)}[^>]*>", re.I).search(page, at)
-                at = stop.end() if stop else n
+                closing = re.compile(f"</{re.escape(name)}", re.I).search(page, at)
+                at = (page.find(">", closing.end()) + 1 if closing else 0) or n
             continue
         if name in _INLINE:
             if name == "a":
@@ -87,12 +139,15 @@ def blocks(page: str) -> list[Block]:
         close()
         links = 0
         if end:
-            if any(name == tag for tag, _ in stack):
-                while stack.pop()[0] != name:
-                    pass
+            while opened[name]:
+                last, _ = stack.pop()
+                opened[last] -= 1
+                if last == name:
+                    break
         elif name not in _VOID:
-            if stack and (stack[-1][0] == "p" or stack[-1][0] in _ENDS.get(name, ())):
-                stack.pop()
+            if stack and (stack[-1][0] == "p" or stack[-1][0] in _ENDS.get(name, ()) or len(stack) == _DEEPEST):
+                opened[stack.pop()[0]] -= 1
+            opened[name] += 1
             names = " ".join(" ".join(x) for x in _NAMED.findall(rest)) if rest else ""
             stack.append((name, " ".join([name, *_WORD.findall(names.lower())])))
         path = tuple(x for _, x in stack)

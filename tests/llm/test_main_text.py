@@ -2,6 +2,7 @@
 
 import itertools
 import re
+import time
 
 import pytest
 
@@ -34,6 +35,22 @@ def test_blocks():
     assert blocks("") == [] and [b.text for b in blocks("a < b <")] == ["a < b <"]
 
 
+def test_tags_with_quotes_and_without_end():
+    texts = lambda page: [b.text for b in blocks(page)]
+    assert texts("<p title='a>b' id=\"x'>\">c</p>d <q e") == ["c", "d <q e"]
+    assert texts("<p>a<div 'x>b</div>") == ["a<div 'x>b"]
+    assert texts("a<!x>b<!-- > -->c<?y") == ["abc"]
+    assert texts("<script>a</script") == [] and texts("<script>a</script >b") == ["b"]
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a", "<p x=\"", "<p '\"", "</script", "<div>a", "</x>", "<script>", "<!-", "<ul><li>a</x>"])
+def test_broken_markup_takes_no_longer(piece):
+    start = time.process_time()
+    for head in ("", "<script>", "<div>" * 50_000):
+        blocks(head + piece * (300_000 // len(piece)) + ">")
+    assert time.process_time() - start < 10
+
+
 def test_pages(spark, small_dir, model):
     pages = spark.read.parquet(f"{small_dir}/pages.parquet")
     found = main_text.extract(pages, model).collect()
