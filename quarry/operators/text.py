@@ -91,8 +91,14 @@ def normalized_words(lines: DataFrame, column: str = "line") -> DataFrame:
 
 
 def word_count_normalized(lines: DataFrame, column: str = "line") -> DataFrame:
-    """Counts of normalized words: whitespace split, lower-cased, stripped to a-z and 0-9."""
-    return normalized_words(lines, column).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    """Counts of normalized words: whitespace split, lower-cased, stripped to a-z and 0-9.
+
+    Tokens are counted as they stand, and only distinct ones are normalized and added up.
+    """
+    tokens = drop_blank(lines, column).select(F.explode(split_whitespace(column)).alias("t"))
+    counts = tokens.groupBy("t").agg(F.count(F.lit(1)).alias("count"))
+    words = counts.select(normalize_word("t").alias("word"), "count").filter(F.col("word") != F.lit(""))
+    return words.groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def words_by_frequency(counts: DataFrame) -> DataFrame:
