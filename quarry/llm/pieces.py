@@ -12,10 +12,13 @@ the library's. For a unigram model the path with the highest sum of scores survi
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
+import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,62 +52,119 @@ class Pieces:
         self.cuts = all(SPACE not in p.lstrip(SPACE) and "\n" not in p for p in self.ids)
         inner = {b for p in self.ids for a, b in zip(p, p[1:]) if a.isalpha()}
         self.marks = frozenset(",.;:!?") - inner  # no piece has them right after a letter
-        self.cached, self.known, self.pairs = cached, {}, {}
+        self.cost = {p: -self.score[i] for p, i in self.ids.items()}
+        self.letters = frozenset(p for p in self.ids if len(p) == 1)
+        self.finder = ahocorasick.Automaton()
+        for p in self.ids:
+            self.finder.add_word(p, (len(p), p))
+        self.finder.make_automaton()
+        self.cached, self.known, self.pairs, self.edges = cached, {}, {}, {}
+
+    def _merged(self, parts: list[str]) -> tuple[list[str], list[tuple[float, int, str]]]:
+        """What merging leaves of ``parts``, and each merge: its cost, its place and the text it made."""
+        steps = []
+        while True:
+            joins = [(self.cost[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.cost]
+            if not joins:
+                return parts, steps
+            cost, i = min(joins)
+            parts = [*parts[:i], parts[i] + parts[i + 1], *parts[i + 2 :]]
+            steps.append((cost, i, parts[i]))
+
+    def _edges(self, piece: str) -> tuple[list[tuple[str, float]], list[tuple[str, float]]] | None:
+        """What stands at the first and at the last place of a piece while it is merged from its
+        characters, each with the cost of the merge that ends it. None if the piece is not merged in
+        order of cost."""
+        if piece not in self.edges:
+            parts, steps = self._merged(list(piece))
+            costs = [cost for cost, _, _ in steps]
+            left, right, size = [(piece[0], math.inf)], [(piece[-1], math.inf)], len(piece)
+            for cost, i, text in steps:
+                size -= 1
+                for side, touched in ((left, i == 0), (right, i == size - 1)):
+                    if touched:
+                        side[-1] = (side[-1][0], cost)
+                        side.append((text, math.inf))
+            self.edges[piece] = (left, right) if len(parts) == 1 and costs == sorted(costs) else None
+        return self.edges[piece]
 
     def _fits(self, left: str, right: str) -> bool:
         """Whether merging the text of two pieces gives these two again."""
-        key = (left, right)
-        if key not in self.pairs:
-            if len(self.pairs) > self.cached:
-                self.pairs.clear()
-            parts = list(left + right)
-            while True:
-                joins = [(-self.score[self.ids[a + b]], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.ids]
-                if not joins:
-                    break
-                i = min(joins)[1]
-                parts[i : i + 2] = [parts[i] + parts[i + 1]]
-            self.pairs[key] = parts == [left, right]
-        return self.pairs[key]
+        if len(self.pairs) > self.cached:
+            self.pairs.clear()
+        a, b = self._edges(left), self._edges(right)
+        apart = self._stay_apart(a[1], b[0]) if a and b else self._merged(list(left + right))[0] == [left, right]
+        self.pairs[left, right] = apart
+        return apart
+
+    def _stay_apart(self, left: list[tuple[str, float]], right: list[tuple[str, float]]) -> bool:
+        """Whether no merge across the border of two pieces is ever cheaper than the next one within
+        them. Of equal merges the leftmost comes first."""
+        i = j = 0
+        while True:
+            (x, x_ends), (y, y_ends) = left[i], right[j]
+            across = self.cost.get(x + y, math.inf)
+            if across < x_ends and across <= y_ends and across < math.inf:
+                return False
+            if x_ends == y_ends == math.inf:
+                return True
+            if x_ends <= y_ends:
+                i += 1
+            else:
+                j += 1
 
     def search(self, text: str) -> Iterator[str]:
         """The pieces of a text; a character that is no piece comes alone."""
-        start_of = {0: None}  # by place: where the last piece before it starts
-        total, done = {0: 0.0}, 0
-        for end in range(1, len(text) + 1):
-            best = None
-            for start in range(max(done, end - self.longest), end):
-                piece = text[start:end]
-                if start not in start_of or not (piece in self.ids or end - start == 1):
-                    continue
-                if self.merges:
-                    before = start_of[start]
-                    if before is None or self._fits(text[before:start], piece):
-                        best = start
-                        break
-                else:
-                    score = total[start] + (self.score[self.ids[piece]] if piece in self.ids else -1e6)
-                    if best is None or score > total[end]:
-                        best, total[end] = start, score
-            if best is not None:
-                start_of[end] = best
-            if end % (4 * self.longest) == 0 or end == len(text):
+        done = 0
+        if not self.letters.issuperset(text):
+            for place, letter in enumerate(text):
+                if letter not in self.letters:
+                    yield from self._path(text[done:place])
+                    yield letter
+                    done = place + 1
+        yield from self._path(text[done:] if done else text)
+
+    def _path(self, text: str) -> Iterator[str]:
+        """The pieces of a text whose characters are all pieces."""
+        last = {0: ""}  # by place: the last piece before it
+        total, done, due = {0: 0.0}, 0, 4 * self.longest
+        pairs, merges, cost = self.pairs, self.merges, self.cost
+        for place, (size, piece) in self.finder.iter(text):
+            if place >= due:
                 # trace the live places back until they meet, always moving the last one
-                live = {p for p in start_of if p > end - self.longest} if end < len(text) else {end}
+                live = {p for p in last if p > place - self.longest}
                 while len(live) > 1:
-                    last = max(live)
-                    live.remove(last)
-                    live.add(start_of[last] if start_of[last] is not None else done)
-                meet, cuts = live.pop(), []
-                while meet > done:
-                    cuts.append(meet)
-                    meet = start_of[meet]
-                for cut in reversed(cuts):
-                    yield text[done:cut]
-                    done = cut
+                    p = max(live)
+                    live.remove(p)
+                    live.add(max(p - len(last[p]), done))
+                meet = live.pop()
+                yield from self._back(last, meet, done)
                 # the piece before the boundary stays, as the next one has to fit it
-                start_of = {p: s for p, s in start_of.items() if p >= done}
-                total = {p: s for p, s in total.items() if p >= done}
+                done, due = meet, place + 4 * self.longest
+                last = {p: x for p, x in last.items() if p >= done}
+                total = {p: x for p, x in total.items() if p >= done}
+            end = place + 1
+            if merges:
+                if end not in last:
+                    before = last.get(end - size)
+                    if before is not None:
+                        fits = not before or pairs.get((before, piece))
+                        if fits or fits is None and self._fits(before, piece):
+                            last[end] = piece
+            elif end - size in total:
+                value = total[end - size] - cost[piece]
+                if end not in total or value > total[end]:
+                    total[end], last[end] = value, piece
+        yield from self._back(last, len(text), done)
+
+    @staticmethod
+    def _back(last: dict[int, str], place: int, done: int) -> list[str]:
+        """The pieces between two places, found from the later one."""
+        found = []
+        while place > done:
+            found.append(last[place])
+            place -= len(last[place])
+        return found[::-1]
 
     def _of(self, part: str) -> list[int]:
         out = []
@@ -141,9 +201,15 @@ class Pieces:
         return out.replace(SPACE, " ")[len(self.prefix) :]
 
 
+@lru_cache(maxsize=1)
+def _loaded(model: bytes) -> Pieces:
+    """The model's pieces, kept with what was found before by the tasks of one Python worker."""
+    return Pieces(model)
+
+
 def _task(model: bytes, names: list[str], work: Callable[[Pieces, pa.RecordBatch], Iterator[list[pa.Array]]]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model)
+        pieces = _loaded(model)
         for batch in batches:
             for i in range(0, batch.num_rows, 200):
                 part = batch.slice(i, 200)
