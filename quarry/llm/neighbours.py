@@ -6,9 +6,13 @@ queue over the tree's nodes gives them. How many it visits is calibrated: for so
 neighbours are found by brute force over all vectors, and visits are widened until their leaves are
 reached often enough. Nearness is the cosine.
 
+Neighbouring leaves stand together on shelves of bounded size. A query first searches its leaves on
+the shelf of its nearest leaf. Other shelves then return only vectors that are at least as near as
+the last of the best ones found there, so most return none.
+
 Equal vectors are filed once, with the smallest ids that a result can need, so a vector that very
-many rows share costs no more than others. Large leaves, and the
-queries that meet in one, are split over several tasks.
+many rows share costs no more than others. Leaves larger than a shelf, and the queries that meet on
+one, are split over several tasks.
 """
 
 from __future__ import annotations
@@ -29,7 +33,8 @@ SAMPLE = 20_000
 LEAF = 400
 TRIALS = 200
 _CHUNK = 20_000
-_GROUP = ["leaf", "chunk", "block"]
+_GROUP = ["shelf", "chunk", "block"]
+_FOUND = "query_id long, score double, ids array<long>"
 
 
 def matrix(column: pa.Array) -> np.ndarray:
@@ -81,6 +86,21 @@ class Tree:
                 todo += [(child, rows[best == i]) for i, child in enumerate(self.children[node])]
         return out
 
+    def shelves(self, sizes: dict[int, int], most: int) -> dict[int, int]:
+        """The shelf of each leaf: leaves side by side in the tree, with up to ``most`` vectors
+        together unless a single leaf has more."""
+        out, shelf, room, todo = {}, 0, most, [0]
+        while todo:
+            node = todo.pop()
+            todo += self.children[node]
+            if not self.children[node]:
+                size = sizes.get(node, 0)
+                if size > room:
+                    shelf, room = shelf + 1, most
+                out[node] = shelf
+                room -= size
+        return out
+
     def visits(self, x: np.ndarray) -> Iterator[Iterator[int]]:
         """For each query, all leaves, best bin first."""
 
@@ -152,15 +172,50 @@ def _calibrated(tree: Tree, trials: np.ndarray, true: pa.Table, recall: float) -
     return int(np.sort(places)[min(int(np.ceil(recall * len(places))), len(places)) - 1])
 
 
-def _dealt(routed: DataFrame, filed: DataFrame, most: int = _CHUNK) -> tuple[DataFrame, DataFrame]:
-    """Split each leaf's vectors into chunks and its queries into blocks of about ``most`` rows, and
+def _dealt(routed: DataFrame, filed: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """Split each shelf's vectors into chunks and its queries into blocks of about ``most`` rows, and
     copy both so that every block meets every chunk once."""
-    count = lambda rows, name: rows.groupBy("leaf").agg(F.ceil(F.count("*") / most).alias(name))
-    sizes = count(filed, "chunks").join(count(routed, "blocks"), "leaf")
+    count = lambda rows, name: rows.groupBy("shelf").agg(F.ceil(F.count("*") / most).alias(name))
+    sizes = count(filed, "chunks").join(count(routed, "blocks"), "shelf")
     each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    routed = routed.join(sizes, "leaf").withColumn("block", F.pmod(F.xxhash64("query_id"), "blocks")).withColumn("chunk", each("chunks"))
-    filed = filed.join(sizes, "leaf").withColumn("chunk", F.pmod(F.xxhash64("v"), "chunks")).withColumn("block", each("blocks"))
-    return routed.select(*_GROUP, "query_id", "q"), filed.select(*_GROUP, "v", "ids")
+    routed = routed.join(sizes, "shelf").withColumn("block", F.pmod(F.xxhash64("query_id"), "blocks")).withColumn("chunk", each("chunks"))
+    filed = filed.join(sizes, "shelf").withColumn("chunk", F.pmod(F.xxhash64("v"), "chunks")).withColumn("block", each("blocks"))
+    return routed.select(*_GROUP, "query_id", "q", "leaves", "bound"), filed.select(*_GROUP, "leaf", "v", "ids")
+
+
+def _best(query: np.ndarray, score: np.ndarray, bound: np.ndarray, most: int) -> np.ndarray:
+    """Places of each query's ``most`` best scores that reach its bound, and of all that tie with them."""
+    order = np.lexsort((-score, query))
+    query, score = query[order], score[order]
+    first = np.flatnonzero(np.append(True, query[1:] != query[:-1])) if len(query) else query
+    sizes = np.diff(np.append(first, len(query)))
+    least = np.maximum(score[first + np.minimum(sizes, most) - 1], bound[query[first]]) if len(query) else score
+    return order[score >= np.repeat(least, sizes) - 1e-12]
+
+
+def _compared(routed: DataFrame, filed: DataFrame, k: int) -> DataFrame:
+    """For each query, the best ``k`` candidates of the leaves it visits on each shelf, if they reach its bound."""
+
+    def compare(queries: pa.Table, vectors: pa.Table) -> pa.Table:
+        x, y = matrix(queries["q"].combine_chunks()), matrix(vectors["v"].combine_chunks())
+        visits, leaf = queries["leaves"].combine_chunks(), vectors["leaf"].to_numpy()
+        asked = np.repeat(np.arange(len(x)), visits.value_lengths().to_numpy(zero_copy_only=False)) if len(x) else np.zeros(0, np.int64)
+        wanted = visits.flatten().to_numpy(zero_copy_only=False)
+        query, near, score = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
+        for node in np.intersect1d(leaf, wanted):
+            own, members = asked[wanted == node], np.flatnonzero(leaf == node)
+            for q, (n, s) in zip(own, _nearest(x[own], y[members], k + 1)):
+                query.append(np.full(len(n), q))
+                near.append(members[n])
+                score.append(s)
+        query, near, score = map(np.concatenate, (query, near, score))
+        kept = _best(query, score, queries["bound"].to_numpy(), k + 1)
+        ids = vectors["ids"].take(pa.array(near[kept]))
+        return pa.table({"query_id": queries["query_id"].take(pa.array(query[kept])), "score": pa.array(score[kept]), "ids": ids})
+
+    routed, filed = _dealt(routed, filed, _CHUNK)
+    found = routed.groupBy(*_GROUP).cogroup(filed.groupBy(*_GROUP)).applyInArrow(compare, _FOUND)
+    return found.select("query_id", "score", F.explode("ids").alias("vec_id")).where("vec_id <> query_id")
 
 
 def search(rows: DataFrame, queries: DataFrame, k: int = 5, recall: float = 0.97) -> DataFrame:
@@ -188,32 +243,34 @@ def search(rows: DataFrame, queries: DataFrame, k: int = 5, recall: float = 0.97
             leaf = pa.array(shared.value.leaf_of(matrix(batch.column("v"))))
             yield pa.RecordBatch.from_arrays([leaf, *batch.columns], ["leaf", "v", "ids"])
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            walks = shared.value.visits(matrix(batch.column("v")))
-            leaves = [[leaf for leaf, _ in zip(walk, range(visits))] for walk in walks]
-            yield pa.RecordBatch.from_arrays([batch.column("vec_id"), batch.column("v"), pa.array(leaves, pa.list_(pa.int64()))], ["query_id", "q", "leaves"])
-
     filed = tables.stored(distinct.mapInArrow(file, "leaf long, v array<double>, ids array<long>"), "filed-vectors")
-    routed = asked.mapInArrow(route, "query_id long, q array<double>, leaves array<long>").select("query_id", "q", F.explode("leaves").alias("leaf"))
-    routed, filed = _dealt(tables.stored(routed, "routed-queries"), filed)
+    # one row for each leaf of a tree whose size the sample bounds
+    shelves = tree.shelves({row["leaf"]: row["count"] for row in filed.groupBy("leaf").count().collect()}, _CHUNK)
 
-    def compare(queries: pa.Table, vectors: pa.Table) -> pa.Table:
-        if not len(queries) or not len(vectors):
-            return pa.table({"query_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64()), "ids": pa.array([], pa.list_(pa.int64()))})
-        found = list(_nearest(matrix(queries["q"].combine_chunks()), matrix(vectors["v"].combine_chunks()), k + 1))
-        query = np.repeat(np.arange(len(found)), [len(n) for n, _ in found])
-        near = pa.array(np.concatenate([n for n, _ in found]))
-        score = pa.array(np.concatenate([s for _, s in found]))
-        return pa.table({"query_id": queries["query_id"].take(pa.array(query)), "score": score, "ids": vectors["ids"].take(near)})
-
-    found = (
-        routed.groupBy(*_GROUP)
-        .cogroup(filed.groupBy(*_GROUP))
-        .applyInArrow(compare, "query_id long, score double, ids array<long>")
-        .select("query_id", "score", F.explode("ids").alias("vec_id"))
-        .where("vec_id <> query_id")
-    )
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at, shelf, leaves, home = [], [], [], []
+            for i, walk in enumerate(shared.value.visits(matrix(batch.column("v")))):
+                by_shelf = {}
+                for leaf, _ in zip(walk, range(visits)):
+                    by_shelf.setdefault(shelves[leaf], []).append(leaf)
+                at += [i] * len(by_shelf)
+                shelf += by_shelf
+                leaves += by_shelf.values()
+                home += [n == 0 for n in range(len(by_shelf))]
+            columns = [c.take(pa.array(at, pa.int64())) for c in (batch.column("vec_id"), batch.column("v"))]
+            columns += [pa.array(shelf, pa.int64()), pa.array(leaves, pa.list_(pa.int64())), pa.array(home, pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, ["query_id", "q", "shelf", "leaves", "home"])
+
+    routed = tables.stored(asked.mapInArrow(route, "query_id long, q array<double>, shelf long, leaves array<long>, home boolean"), "routed-queries")
+    places = [(leaf, shelf) for leaf, shelf in shelves.items()]
+    filed = filed.join(F.broadcast(rows.sparkSession.createDataFrame(places, "leaf long, shelf long")), "leaf")
+    first = _compared(routed.where("home").withColumn("bound", F.lit(-2.0)), filed, k)
+    first = tables.stored(first.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), "first-neighbours")
+    nth = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    bounds = first.withColumn("n", F.row_number().over(nth)).where(F.col("n") == k).select("query_id", F.col("score").alias("bound"))
+    others = routed.where("NOT home").join(bounds, "query_id", "left").withColumn("bound", F.coalesce("bound", F.lit(-2.0)))
+    found = first.unionByName(_compared(others, filed, k).select(*first.columns))
     found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

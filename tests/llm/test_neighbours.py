@@ -1,6 +1,7 @@
 """Recall and exact scores against brute force, and odd vectors."""
 
 import numpy as np
+import pytest
 
 from quarry.llm import neighbours
 
@@ -15,8 +16,10 @@ def brute_force(ids, x, queries, k):
     return out
 
 
-def test_recall_and_order(spark, monkeypatch):
+@pytest.mark.parametrize("shelf", [20_000, 300])
+def test_recall_and_order(spark, monkeypatch, shelf):
     monkeypatch.setattr(neighbours, "LEAF", 40)
+    monkeypatch.setattr(neighbours, "_CHUNK", shelf)
     rng = np.random.default_rng(1)
     x = rng.normal(size=(30, 16))[rng.integers(0, 30, 2500)] + 0.5 * rng.normal(size=(2500, 16))
     x[1000:1300] = x[50]  # one very common vector
@@ -35,11 +38,11 @@ def test_recall_and_order(spark, monkeypatch):
             assert abs(r.score - a @ b / np.linalg.norm(a) / np.linalg.norm(b)) < 1e-12
 
 
-def test_queries_of_one_leaf_are_split(spark):
-    routed = spark.range(1000).selectExpr("id AS query_id", "array(1D) AS q", "3L AS leaf")
-    filed = spark.range(300).selectExpr("3L AS leaf", "array(double(id)) AS v", "array(id) AS ids")
+def test_queries_of_one_shelf_are_split(spark):
+    routed = spark.range(1000).selectExpr("id AS query_id", "array(1D) AS q", "3L AS shelf", "array(5L) AS leaves", "-2D AS bound")
+    filed = spark.range(300).selectExpr("3L AS shelf", "5L AS leaf", "array(double(id)) AS v", "array(id) AS ids")
     queries, vectors = neighbours._dealt(routed, filed, 100)
-    group = ["leaf", "chunk", "block"]
+    group = ["shelf", "chunk", "block"]
     assert max(r["count"] for side in (queries, vectors) for r in side.groupBy(group).count().collect()) < 200
     met = queries.join(vectors, group).select("query_id", "ids")
     assert met.count() == met.distinct().count() == 300_000
