@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.ranking import link_rank
 from quarry.operators.sequence import with_next
-from quarry.plans.products import product_rank, product_ratings
+from quarry.plans.products import bought_together, product_rank, product_ratings
 from quarry.plans.topic import current_orders
 from quarry.session import scratch_dir
 from tests.oracle import assert_same_rows, duckdb_rows
@@ -80,3 +80,30 @@ def test_changes_in_parts_and_any_order(spark, odd_dir):
         part.repartition(3).write.mode("append").parquet(f"{folder}/order_changes.parquet")
         got = current_orders(spark, folder, {"maxFilesPerTrigger": "2"}, out)
     assert assert_same_rows(got, odd_dir, CURRENT_ORDERS_SQL) > 100
+
+
+@pytest.mark.parametrize("least", [1, 3])
+def test_bought_together_equals_a_count_of_all_pairs(spark, least):
+    rng = np.random.default_rng(6)
+    rows = [(int(c), int(d), int(p)) for c, d, p in zip(rng.integers(0, 12, 400), rng.integers(0, 3, 400), rng.integers(0, 15, 400))]
+    rows += [(c, d, p) for c in (50, 51, 52) for d in (0, 1) for p in range(c - 50, 25)]  # these buy nearly everything
+    rows += rows[:40] + [(None, 0, p) for p in range(15)] + [(60, 1, 3)]
+    orders = [(c, NOON + dt.timedelta(days=d), p) for c, d, p in rows]
+    got = bought_together(spark.createDataFrame(orders, "customer_id long, order_ts timestamp, product_id long"), least).collect()
+
+    baskets = {}
+    for c, d, p in rows:
+        if c is not None:
+            baskets.setdefault((c, d), set()).add(p)
+    true = {}
+    for key, basket in baskets.items():
+        for pair in itertools.permutations(basket, 2):
+            true.setdefault(pair, []).append(key)
+    true = {pair: keys for pair, keys in true.items() if len({c for c, _ in keys}) >= least}
+    held = lambda p: sum(p in basket for basket in baskets.values())
+    assert len(got) == len(true)
+    for r in got:
+        keys = true[r.product_id, r.other_product_id]
+        assert (r.customers, r.baskets) == (len({c for c, _ in keys}), len(keys))
+        assert r.confidence == pytest.approx(len(keys) / held(r.product_id))
+        assert r.lift == pytest.approx(r.confidence / (held(r.other_product_id) / len(baskets)))
