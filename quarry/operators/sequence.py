@@ -21,4 +21,4 @@ def with_next(events: DataFrame, key: str, period: Column, order: Sequence[str],
     later = firsts.select(key, "_period", F.lead("_first").over(Window.partitionBy(key).orderBy("_period")).alias("_later"))
     line = Window.partitionBy(key, "_period").orderBy(*order)
     found = F.coalesce(F.lead(F.struct(value)).over(line), F.col("_later"))[value]
-    return events.join(later, [key, "_period"]).withColumn(name, found).drop("_period", "_later")
+    return events.join(later.hint("merge"), [key, "_period"]).withColumn(name, found).drop("_period", "_later")

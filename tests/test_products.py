@@ -8,6 +8,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import link_rank
@@ -38,6 +39,18 @@ def test_link_rank_solves_the_equations(spark):
     assert link_rank(nodes.limit(0), spark.createDataFrame([], "a long, b long, weight long")).count() == 0
 
 
+def test_link_rank_broadcasts_no_nodes(spark, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def written(self, path, *args, **kwargs):
+        plans.append(self._df._jdf.queryExecution().executedPlan().toString())
+        write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", written)
+    link_rank(spark.range(3).select("id"), spark.createDataFrame([(0, 1, 1), (1, 0, 1)], "a long, b long, weight long"), tolerance=0.5)
+    assert len(plans) > 2 and not any("Broadcast" in p for p in plans)
+
+
 def test_next_event(spark):
     hours = [(1, 0, "a"), (1, 1, "b"), (1, 1, "c"), (1, 30, "d"), (1, 99, None), (1, 200, "f"), (2, 5, "g")]
     df = spark.createDataFrame([(k, i, h, v) for i, (k, h, v) in enumerate(hours)], "k int, i int, h int, v string")
