@@ -10,8 +10,10 @@ all bands fail together for one pair in 20 million.
 
 Large buckets are not expanded into pairs. Every bucket has a leader, its most connected member. A
 document is first compared on full sets with at most two of its buckets' leaders, if the sketches
-are alike. Only members that are still apart from most of their bucket are then compared with the
-rest of it, again after a look at the sketches.
+are alike. Where members are still apart from the rest of their bucket, sketches are compared within
+tasks and join the documents that may be linked into groups. Each group is then compared on full sets,
+again within tasks. A task returns at most one row for each document it has, not one for each pair;
+a group that is too large for a task is dealt out so that any two blocks of it meet.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ PLACES, BANDS = 128, 32
 # 0.8 agree in 102 on average, and in fewer than 70 once in over 10**10 cases.
 _LEAST_PLACES = 70
 _PAIRS = "a long, b long, places long"
+# Documents of a group, and shingles in them, that make up a block. A task holds two blocks at a time.
+_BLOCK_DOCS, _BLOCK_SHINGLES = 1000, 1 << 20
 _SALTS = np.random.default_rng(9).integers(0, 1 << 63, 2 * PLACES, dtype=np.uint64)
 
 
@@ -129,11 +133,95 @@ def _linked(similarity: int, shingle: int) -> Callable[[Iterator[pa.RecordBatch]
                     [len(np.intersect1d(x[at[k] : at[k + 1]], y[to[k] : to[k + 1]], assume_unique=True)) for k in range(part.num_rows)]
                 )
                 union = np.diff(at) + np.diff(to) - common
-                yield part.select(["a", "b"]).filter(pa.array(100 * common >= similarity * union))
+                yield part.select(["a", "b"]).filter(pa.array((100 * common >= similarity * union) & (common > 0)))
 
     return run
 
 
+def _dealt(rows: DataFrame, group: str, blocks: Column) -> DataFrame:
+    """Rows of each group side by side under one ``pair``, or under one for any two of its ``blocks``."""
+    mine, other = F.pmod(F.xxhash64("id"), "blocks"), F.col("other")
+    rows = rows.withColumn("blocks", blocks.cast("long"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    rows = rows.withColumn("pair", F.xxhash64(group, F.least(mine, other), F.greatest(mine, other))).drop("blocks", "other", group)
+    return rows.repartition("pair").sortWithinPartitions("pair")
+
+
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each ``pair``, which may go on in the next batch."""
+    held, last = [], None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        pair = batch.column("pair").to_numpy()
+        if held and pair[0] != last:
+            yield pa.Table.from_batches(held).combine_chunks()
+            held = []
+        cuts = [0, *(np.flatnonzero(pair[1:] != pair[:-1]) + 1).tolist()]
+        for a, b in zip(cuts, cuts[1:]):
+            yield pa.Table.from_batches([*held, batch.slice(a, b - a)]).combine_chunks()
+            held = []
+        held.append(batch.slice(cuts[-1]))
+        last = pair[-1]
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def _joined(close: Callable[[pa.Table, np.ndarray], Iterator[np.ndarray]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Join rows of different parts that are ``close``: each such row's id, and one id for all that
+    are joined. ``close`` tells for each of the given rows which rows of the group are."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _groups(batches):
+            ids = group["id"].to_numpy()
+            _, part = np.unique(group["part"].to_numpy(), return_inverse=True)
+            apart = np.flatnonzero(part != np.bincount(part).argmax())
+            if not len(apart):
+                continue
+            root, met = np.arange(len(ids)), np.zeros(len(ids), bool)
+            for i, near in zip(apart, close(group, apart)):
+                near = near & (part != part[i])
+                if near.any():
+                    near[i] = True
+                    met |= near
+                    joined = np.zeros(len(ids), bool)
+                    joined[root[near]] = True
+                    root[joined[root]] = i
+            if met.any():
+                yield pa.RecordBatch.from_arrays([pa.array(ids[met]), pa.array(ids[root[met]])], ["a", "b"])
+
+    return run
+
+
+def _close_sketches(group: pa.Table, rows: np.ndarray) -> Iterator[np.ndarray]:
+    places = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(-1, PLACES).T.copy()
+    for i in rows:
+        yield (places == places[:, i : i + 1]).sum(axis=0, dtype=np.uint8) >= _LEAST_PLACES
+
+
+def _close_sets(similarity: int, shingle: int) -> Callable[[pa.Table, np.ndarray], Iterator[np.ndarray]]:
+    def close(group: pa.Table, rows: np.ndarray) -> Iterator[np.ndarray]:
+        _, _, data, bounds = next(rolling.slices(group["text"].chunk(0), 1 << 40))
+        values, ends = shingles(data, bounds, shingle)
+        size = np.diff(ends)
+        _, column, count = np.unique(values, return_inverse=True, return_counts=True)
+        shared = count[column] > 1
+        column, row = (np.cumsum(count > 1) - 1)[column[shared]], np.repeat(np.arange(len(size)), size)[shared]
+        order = np.argsort(column, kind="stable")
+        column, row = column[order], row[order]
+        common = np.zeros((len(rows), len(size)))
+        width = min(int((count > 1).sum()), 1024)
+        for low in range(0, int(column[-1]) + 1 if len(column) else 0, width or 1):
+            a, b = np.searchsorted(column, [low, low + width])
+            has = np.zeros((len(size), width), np.float32)
+            has[row[a:b], column[a:b] - low] = 1
+            common += has[rows] @ has.T
+        for i, both in zip(rows, common):
+            yield (100 * both >= similarity * (size[i] + size - both)) & (both > 0)
+
+    return close
+
+
 def _ordered(a: str, b: str) -> tuple[Column, Column]:
     return F.least(a, b).alias("a"), F.greatest(a, b).alias("b")
 
@@ -167,7 +255,7 @@ def near_duplicates(docs: DataFrame, similarity: int = 80, shingle: int = 5) ->
     rows = all_rows.where("doc_id IS NOT NULL AND n_shingles > 0")
     marks = ["mark1", "mark2"]
     classes = tables.stored(
-        rows.groupBy(*marks).agg(F.min("doc_id").alias("id"), F.min_by(F.struct("bands", "sketch"), "doc_id").alias("of")), "set-classes"
+        rows.groupBy(*marks).agg(F.min("doc_id").alias("id"), F.min_by(F.struct("bands", "sketch", "n_shingles"), "doc_id").alias("of")), "set-classes"
     )
     members = classes.select("id", F.explode("of.bands").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
@@ -185,16 +273,20 @@ def near_duplicates(docs: DataFrame, similarity: int = 80, shingle: int = 5) ->
     ).select("a", F.explode("b").alias("b"))
     links = _confirmed(first.select(*_ordered("a", "b")), texts, similarity, shingle)
 
-    # members that are apart from the largest part of their bucket
-    parts = members.join(components(links), "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("part"))
-    counts = parts.groupBy("bucket", "part").agg(F.count("*").alias("n"))
-    largest = counts.groupBy("bucket").agg(F.max_by("part", F.struct("n", "part")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
-    parts = tables.stored(parts.join(largest, "bucket").join(classes.select("id", "of.sketch"), "id"), "bucket-parts")
-    side = lambda c: parts.select("bucket", F.col("id").alias(c), F.col("part").alias(f"part_{c}"), F.col("sketch").alias(f"sketch_{c}"))
-    apart = side("a").join(parts.select("bucket", "largest").distinct(), "bucket").where("part_a <> largest")
-    rest = apart.join(side("b"), "bucket").where("part_a <> part_b").select("a", "b", "sketch_a", "sketch_b")
-    alike = rest.mapInArrow(_alike, _PAIRS).select(*_ordered("a", "b"))
-    links = links.unionByName(_confirmed(alike, texts, similarity, shingle))
+    # buckets whose members are still in several parts
+    known = tables.stored(components(links), "near-parts")
+    part = F.coalesce("component", "id").alias("part")
+    parts = members.join(known, "id", "left").select("bucket", "size", "id", part)
+    several = parts.groupBy("bucket").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most").select("bucket")
+    parts = parts.join(several, "bucket").join(classes.select("id", "of.sketch"), "id")
+    alike = _dealt(parts, "bucket", F.ceil(F.col("size") / _BLOCK_DOCS)).mapInArrow(_joined(_close_sketches), "a long, b long")
+    groups = tables.stored(components(alike).withColumnRenamed("component", "group"), "alike-groups")
+    sizes = groups.join(classes.select("id", "of.n_shingles"), "id").groupBy("group").agg(
+        F.ceil(F.greatest(F.count("*") / _BLOCK_DOCS, F.sum("n_shingles") / _BLOCK_SHINGLES)).alias("size")
+    )
+    groups = groups.join(sizes, "group").join(known, "id", "left").select("group", "size", "id", part)
+    apart = _dealt(groups.join(texts.withColumnRenamed("doc_id", "id"), "id"), "group", F.col("size"))
+    links = links.unionByName(apart.mapInArrow(_joined(_close_sets(similarity, shingle)), "a long, b long"))
 
     same = rows.join(classes.select(*marks, "id"), marks).select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
     found = components(links.unionByName(same)).withColumnRenamed("id", "doc_id")

@@ -4,8 +4,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from quarry.llm import minhash_dedup
 from quarry.llm.components import components
 from quarry.llm.minhash_dedup import near_duplicates, one_of_each, sketch
 
@@ -82,3 +84,16 @@ def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)]
     found = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {**{i: 0 for i in range(41)}, 100: 100, 101: 100}
+
+
+def test_a_large_group_is_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(minhash_dedup, "_BLOCK_DOCS", 7)
+    test_components_equal_those_of_all_pairs(spark, 4)
+
+
+def test_rows_grow_with_documents_and_not_with_pairs():
+    """40 made-up sketches that are all alike join into one group with a row for each."""
+    n = 40
+    batch = pa.RecordBatch.from_pydict({"id": range(n), "part": range(n), "pair": [1] * n, "sketch": [bytes(128)] * n})
+    found = pa.Table.from_batches(minhash_dedup._joined(minhash_dedup._close_sketches)(iter([batch.slice(0, 15), batch.slice(15)])))
+    assert found["a"].to_pylist() == list(range(n)) and len(set(found["b"].to_pylist())) == 1
