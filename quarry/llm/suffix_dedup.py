@@ -176,7 +176,11 @@ def remove_repeats(docs: DataFrame, length: int = 50, as_text: bool = False) ->
     gives an empty result.
     """
     whole_rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col("doc_id").cast("long").alias("id"))
-    runs = repeated_runs(docs, length).groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("start", "passages", "whole")).alias("runs"))
+    # stored, so that the shuffles that found the runs leave the disk before the whole texts are shuffled
+    runs = tables.stored(
+        repeated_runs(docs, length).groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("start", "passages", "whole")).alias("runs")),
+        "repeated-runs",
+    )
     kind = whole_rows.schema["row"].dataType.simpleString()
     return (
         whole_rows.join(runs, "id", "left")

@@ -56,3 +56,10 @@ def test_removes_what_the_rule_says(spark, length):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_runs_are_complete_before_whole_texts_are_shuffled(spark):
+    df = spark.createDataFrame([(1, "a" * 60, "x", 1), (2, "a" * 60, "x", 1)], SCHEMA)
+    found = remove_repeats(df)
+    assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.row.doc_id, r.n_removed) for r in found.collect()) == [(1, 0), (2, 60)]
