@@ -16,11 +16,11 @@ import math
 import os
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import tables
@@ -54,12 +54,17 @@ class Pieces:
         self.marks = frozenset(",.;:!?") - inner  # no piece has them right after a letter
         self.cost = {p: -self.score[i] for p, i in self.ids.items()}
         self.letters = frozenset(p for p in self.ids if len(p) == 1)
-        self.finder = ahocorasick.Automaton()
-        for p in self.ids:
-            self.finder.add_word(p, (len(p), p))
-        self.finder.make_automaton()
         self.cached, self.known, self.pairs, self.edges = cached, {}, {}, {}
 
+    @cached_property
+    def finder(self) -> ahocorasick.Automaton:
+        """Finds all pieces in a text; decoding does without."""
+        finder = ahocorasick.Automaton()
+        for p in self.ids:
+            finder.add_word(p, (len(p), p))
+        finder.make_automaton()
+        return finder
+
     def _merged(self, parts: list[str]) -> tuple[list[str], list[tuple[float, int, str]]]:
         """What merging leaves of ``parts``, and each merge: its cost, its place and the text it made."""
         steps = []
@@ -201,53 +206,46 @@ class Pieces:
         return out.replace(SPACE, " ")[len(self.prefix) :]
 
 
-@lru_cache(maxsize=1)
-def _loaded(model: bytes) -> Pieces:
-    """The model's pieces, kept with what was found before by the tasks of one Python worker."""
-    return Pieces(model)
-
+def _by_rows(model_file: str, kind: str, work: Callable[[Pieces, pa.Array], pa.Array]) -> Callable[[Column], Column]:
+    """A column function that applies ``work`` to a few rows at a time. The driver reads the model
+    file and sends it with the tasks; of each row only the given column goes to Python. Each task
+    has its own ``Pieces``, so that a worker waiting for its next task holds no cached texts."""
+    with open(model_file, "rb") as file:
+        model = file.read()
 
-def _task(model: bytes, names: list[str], work: Callable[[Pieces, pa.RecordBatch], Iterator[list[pa.Array]]]):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _loaded(model)
-        for batch in batches:
-            for i in range(0, batch.num_rows, 200):
-                part = batch.slice(i, 200)
-                yield pa.RecordBatch.from_arrays(work(pieces, part), names)
+    @F.arrow_udf(kind)
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pieces = Pieces(model)
+        for column in columns:
+            for i in range(0, len(column), 200):
+                yield work(pieces, column.slice(i, 200))
+            del column
+            pa.default_memory_pool().release_unused()  # Arrow would keep a whole batch's memory
 
-    return run
+    return run.asNondeterministic()  # else Spark may encode once for the ids and again for decoding
 
 
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
     """The piece ids of every whole text.
 
     Returns one row per input row: ``row`` (the input row, with any extra columns) and ``ids``. A
-    null or empty text has no ids. The driver reads the model file and sends it with the tasks.
+    null or empty text has no ids.
     """
-    with open(model_file, "rb") as file:
-        model = file.read()
 
-    def work(pieces: Pieces, batch: pa.RecordBatch) -> list[pa.Array]:
-        texts = batch.column("row").field("text").to_pylist()
-        return [batch.column("row"), pa.array([pieces.encode(t) for t in texts], pa.list_(pa.int32()))]
+    def work(pieces: Pieces, texts: pa.Array) -> pa.Array:
+        return pa.array([pieces.encode(t) for t in texts.to_pylist()], pa.list_(pa.int32()))
 
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
-    return rows.mapInArrow(_task(model, ["row", "ids"], work), f"row {rows.schema['row'].dataType.simpleString()}, ids array<int>")
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    return docs.select(row, _by_rows(model_file, "array<int>", work)("text").alias("ids"))
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     """Add ``decoded``, the text that ``ids`` stand for, to rows of ``encode``."""
-    with open(model_file, "rb") as file:
-        model = file.read()
 
-    def work(pieces: Pieces, batch: pa.RecordBatch) -> list[pa.Array]:
-        texts = [pieces.decode(ids) for ids in batch.column("ids").to_pylist()]
-        return [batch.column("row"), batch.column("ids"), pa.array(texts, pa.string())]
+    def work(pieces: Pieces, ids: pa.Array) -> pa.Array:
+        return pa.array([pieces.decode(x) for x in ids.to_pylist()], pa.string())
 
-    kind = encoded.schema["row"].dataType.simpleString()
-    return encoded.select("row", "ids").mapInArrow(
-        _task(model, ["row", "ids", "decoded"], work), f"row {kind}, ids array<int>, decoded string"
-    )
+    return encoded.select("row", "ids", _by_rows(model_file, "string", work)("ids").alias("decoded"))
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ _BUCKETS = 20  # bits of a word's code that tell words apart
 _STEM = 6  # bytes of a word's beginning, which stands for its inflected and compound forms
 _BINS = 12
 _NAMES = 64
+_SLICE = 1 << 18  # bytes of text at a time; working arrays take some 50 times as much
 _VIEW = ["text", "source", "lang", "n_chars"]
 
 
@@ -65,7 +66,7 @@ def features(batch: pa.RecordBatch | pa.StructArray) -> Iterator[tuple[int, int,
     column = batch.field if isinstance(batch, pa.StructArray) else batch.column
     names = np.column_stack([_names(column("source"), 1), _names(column("lang"), 2)])
     n_chars = np.log1p(np.maximum(column("n_chars").fill_null(0).to_numpy(zero_copy_only=False), 0.0))
-    for first, last, data, bounds in rolling.slices(column("text")):
+    for first, last, data, bounds in rolling.slices(column("text"), _SLICE):
         start, stop, rows = rolling.words(data, bounds, rolling.SYMBOLS)
         ranges = rolling.Ranges(rolling.byte_codes(rolling.lower_ascii(data)))
         codes = ranges.of(start, stop)
@@ -228,6 +229,8 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                 odds = model.combined(words, model.page_matrix(page, names) @ model.page)
                 scores.append(1 / (1 + np.exp(np.clip(odds, -50, 50))))
             yield pa.array(np.concatenate(scores))
+            del view
+            pa.default_memory_pool().release_unused()  # Arrow would keep a whole batch's memory
 
     view = F.struct(*((F.col(c) if c in docs.columns else F.lit(None)).cast(k).alias(c) for c, k in zip(_VIEW, ["string"] * 3 + ["long"])))
     return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), good(view).alias("score"))

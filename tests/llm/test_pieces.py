@@ -45,3 +45,9 @@ def test_real_texts_and_odd_rows(spark, small_dir, library):
     assert len(rows) == docs.count()
     for row in rows:
         assert row.ids == library.encode(row.row.text or "") and row.decoded == (row.row.text or "")
+
+
+def test_texts_are_encoded_once_and_other_columns_stay_out_of_python(spark):
+    docs = spark.createDataFrame([("a b", b"x")], "text string, other binary")
+    plan = pieces.decode(pieces.encode(docs, MODEL), MODEL).select("row.other", "ids", "decoded")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 2 and "MapInArrow" not in plan and plan.count("run(text") == 1

@@ -1,7 +1,9 @@
 """Accuracy on documents that were not labelled for training, and odd rows."""
 
 import os
+import tracemalloc
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from quarry.llm import quality
@@ -28,3 +30,15 @@ def test_odd_rows(spark):
     found = quality.score(docs, quality.fit(docs, labels)).collect()
     assert len(found) == 4 and all(r.score > 0.5 for r in found)
     assert quality.score(docs.limit(0), quality.Model()).count() == 0
+
+
+def test_working_memory_is_small_beside_a_batch():
+    batch = pa.RecordBatch.from_pydict({"text": ["some words of a text " * 200] * 1000, "source": ["s"] * 1000, "lang": ["en"] * 1000, "n_chars": [4200] * 1000})
+    assert [x[1] for x in quality.features(batch)][-1] == 1000
+    tracemalloc.start()
+    try:
+        for _ in quality.features(batch):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 30e6
+    finally:
+        tracemalloc.stop()
